@@ -127,3 +127,77 @@ def publish_messages(listings: DataFrame) -> DataFrame:
         "feed",
         "seq",
     )
+
+
+# DuckDB statement stating the same results, over tables registered as views
+# under their names.  It decodes with DuckDB's own JSON functions, so it
+# checks the strict decoding independently.
+
+def _duck_integer(member: str) -> str:
+    return (
+        f"(json_type(e, '$.{member}') IN ('BIGINT', 'UBIGINT') "
+        f"AND TRY_CAST(json_extract_string(e, '$.{member}') AS BIGINT) IS NOT NULL)"
+    )
+
+
+def _duck_string(member: str) -> str:
+    return f"(json_type(e, '$.{member}') = 'VARCHAR')"
+
+
+DUCK_LISTING_CHECK = " AND ".join(
+    ["json_type(e) = 'OBJECT'"]
+    + [_duck_integer(f) for f in LISTING_FIELDS if f not in ("owner", "ownerRealm", "timeLeft")]
+    + [_duck_string(f) for f in ("owner", "ownerRealm", "timeLeft")]
+)
+
+DUCK_KEY_TO_ITEM = (
+    "CASE WHEN octet_length(key) = 8 THEN CAST(CAST(CAST(('0x' || hex(key)) AS UBIGINT) AS HUGEINT) "
+    "- CASE WHEN CAST(('0x' || hex(key)) AS UBIGINT) >= 9223372036854775808 "
+    "THEN 18446744073709551616 ELSE 0 END AS BIGINT) END"
+)
+
+DECODED_MESSAGES_SQL = f"""
+SELECT topic, partition, "offset", item, timestamp, j,
+       CASE WHEN j IS NULL THEN 'malformed_json'
+            WHEN NOT (json_type(j) = 'ARRAY'
+                      AND coalesce(list_bool_and(list_transform(json_extract(j, '$[*]'),
+                              lambda e: coalesce({DUCK_LISTING_CHECK}, false))), true))
+                 THEN 'schema_mismatch'
+            WHEN json_array_length(j) = 0 THEN 'empty_message'
+       END AS reject_reason
+FROM (
+  SELECT topic, partition, "offset", timestamp, {DUCK_KEY_TO_ITEM} AS item,
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS j
+  FROM messages
+  QUALIFY row_number() OVER (PARTITION BY topic, partition, "offset" ORDER BY "offset") = 1
+)
+"""
+
+VALID_MESSAGES_SQL = f"""
+SELECT partition, "offset", item, timestamp, CAST(json_array_length(j) AS INTEGER) AS n_listings
+FROM ({DECODED_MESSAGES_SQL}) WHERE reject_reason IS NULL
+"""
+
+MESSAGE_KEY_VALUE_SQL = f"""
+SELECT {DUCK_KEY_TO_ITEM} AS item, decode(value) AS text, timestamp AS event_ts, "offset" AS seq, partition
+FROM messages
+QUALIFY row_number() OVER (PARTITION BY topic, partition, "offset" ORDER BY "offset") = 1
+"""
+
+DEDUP_MESSAGES_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp
+FROM messages
+QUALIFY row_number() OVER (PARTITION BY key, timestamp, value ORDER BY partition, "offset") = 1
+"""
+
+LATE_MESSAGES_SQL = f"""
+SELECT partition, "offset", item, timestamp, lag_us // 1000000 AS lag_seconds
+FROM (
+  SELECT partition, "offset", {DUCK_KEY_TO_ITEM} AS item, timestamp,
+         max(epoch_us(timestamp)) OVER (PARTITION BY topic, partition ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_us(timestamp) AS lag_us
+  FROM messages
+  QUALIFY row_number() OVER (PARTITION BY topic, partition, "offset" ORDER BY "offset") = 1
+)
+WHERE lag_us > 0
+"""

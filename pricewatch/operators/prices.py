@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewatch.operators.messages import DECODED_MESSAGES_SQL
 from pricewatch.sources.tables import distinct_listings
 
 
@@ -42,3 +43,23 @@ def mean_buyout_listings(listings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("buyout").alias("__total")
     )
     return agg.select("feed", "seq", "event_ts", "item", "n", F.expr("__total div n").alias("price"))
+
+
+# DuckDB statements stating the same prices (tables registered as views).
+MESSAGE_PRICES_SQL = f"""
+SELECT item, timestamp AS event_ts, "offset" AS seq, partition,
+       CAST(CASE WHEN total >= 0 THEN total // n ELSE -((-total) // n) END AS BIGINT) AS price
+FROM (
+  SELECT item, timestamp, "offset", partition, json_array_length(j) AS n,
+         CAST(list_sum(list_transform(json_extract(j, '$[*]'),
+              lambda e: CAST(json_extract_string(e, '$.buyout') AS BIGINT))) AS BIGINT) AS total
+  FROM ({DECODED_MESSAGES_SQL}) WHERE reject_reason IS NULL
+)
+"""
+
+LISTING_PRICES_SQL = """
+SELECT feed, seq, event_ts, item, count(*) AS n,
+       CAST(CASE WHEN sum(buyout) >= 0 THEN sum(buyout) // count(*) ELSE -((-sum(buyout)) // count(*)) END AS BIGINT) AS price
+FROM (SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY feed, seq, pos ORDER BY pos) = 1)
+GROUP BY feed, seq, event_ts, item
+"""

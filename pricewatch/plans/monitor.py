@@ -9,7 +9,7 @@ from pricewatch import config
 from pricewatch.functions.arithmetic import change_percent, price_change
 from pricewatch.operators import alerts as AL
 from pricewatch.operators.messages import decode_messages
-from pricewatch.operators.prices import mean_buyout, mean_buyout_listings
+from pricewatch.operators.prices import LISTING_PRICES_SQL, MESSAGE_PRICES_SQL, mean_buyout, mean_buyout_listings
 from pricewatch.operators.windows import window_stats, with_window_mean
 from pricewatch.schemas import NOTIFICATION_COLUMNS
 from pricewatch.sources import sinks
@@ -119,3 +119,72 @@ def write_notifications_es(docs: DataFrame, resource: str = config.NOTIFICATION_
 def read_notifications(spark: SparkSession, path: str) -> DataFrame:
     cols = ("doc_id",) + tuple(c for c in NOTIFICATION_COLUMNS if c != "doc_id")
     return spark.read.parquet(path).select(*cols)
+
+
+# DuckDB statements stating what the monitor returns, over the tables
+# registered as views.  They place each price in every window it belongs to
+# (the direct definition), so they check the pane plan independently.
+
+def _duck_window_stats(prices_sql: str, keys: str, order: str, slide_us: int, k: int) -> str:
+    return f"""
+WITH prices AS ({prices_sql}),
+placed AS (
+  SELECT *, (epoch_us(event_ts) // {slide_us} + unnest(range(1, {k + 1}))) * {slide_us} AS end_us
+  FROM prices
+)
+SELECT {keys}, make_timestamp(end_us) AS window_end, CAST(sum(price) AS BIGINT) AS total,
+       count(*) AS n, arg_max(price, row({order})) AS lastAvg,
+       CAST(trunc(CAST(sum(price) AS DOUBLE) / CAST(count(*) AS DOUBLE)) AS BIGINT) AS accumAvg
+FROM placed GROUP BY {keys}, end_us
+"""
+
+
+def _duck_changes(stats_sql: str) -> str:
+    return f"""
+SELECT *, CASE WHEN accumAvg <> 0 THEN CAST(lastAvg AS DOUBLE) / CAST(accumAvg AS DOUBLE) - 1.0
+               WHEN lastAvg > 0 THEN CAST('inf' AS DOUBLE) END AS change
+FROM ({stats_sql})
+"""
+
+
+def _duck_feed(stats_sql: str, threshold: float) -> str:
+    return f"""
+WITH ch AS ({_duck_changes(stats_sql)})
+SELECT item, CAST(NULL AS INTEGER) AS percentageIncrease, CAST(NULL AS VARCHAR) AS slope, accumAvg, lastAvg,
+       '{config.SUMMARY_TYPE}' AS notificationType, window_end AS timeStamp
+FROM ch
+UNION ALL
+SELECT item, CAST(trunc(least(abs(change) * 100.0, 2147483647.0)) AS INTEGER) AS percentageIncrease,
+       CASE WHEN change < 0 THEN '{config.SLOPE_DOWN}' ELSE '{config.SLOPE_UP}' END AS slope,
+       accumAvg, lastAvg, '{config.ALERT_TYPE}' AS notificationType, window_end AS timeStamp
+FROM ch WHERE abs(change) > CAST({threshold} AS DOUBLE)
+"""
+
+
+_MSG_ORDER_SQL = "epoch_us(event_ts), seq, partition"
+_LST_ORDER_SQL = "epoch_us(event_ts), seq, feed"
+
+WINDOW_STATS_SQL = _duck_window_stats(MESSAGE_PRICES_SQL, "item", _MSG_ORDER_SQL, 300_000_000, 36)
+LONG_WINDOW_STATS_SQL = _duck_window_stats(MESSAGE_PRICES_SQL, "item", _MSG_ORDER_SQL, 300_000_000, 2016)
+HOURLY_ITEM_STATS_SQL = _duck_window_stats(MESSAGE_PRICES_SQL, "item", _MSG_ORDER_SQL, 3_600_000_000, 1)
+WINDOW_STATS_BY_FEED_SQL = _duck_window_stats(LISTING_PRICES_SQL, "feed, item", _LST_ORDER_SQL, 300_000_000, 36)
+NOTIFICATION_FEED_SQL = _duck_feed(WINDOW_STATS_SQL, config.THRESHOLD)
+PRICE_CHANGE_SQL = f"""
+SELECT item, window_end AS timeStamp, accumAvg, lastAvg, change FROM ({_duck_changes(WINDOW_STATS_SQL)})
+"""
+MONITOR_LISTINGS_SQL = f"""
+WITH ch AS ({_duck_changes(_duck_window_stats(LISTING_PRICES_SQL, "item", _LST_ORDER_SQL, 300_000_000, 36))})
+SELECT item, window_end AS timeStamp, accumAvg, lastAvg,
+       CASE WHEN abs(change) > CAST({config.THRESHOLD} AS DOUBLE)
+            THEN CASE WHEN change < 0 THEN '{config.SLOPE_DOWN}' ELSE '{config.SLOPE_UP}' END END AS slope,
+       CASE WHEN abs(change) > CAST({config.THRESHOLD} AS DOUBLE)
+            THEN CAST(trunc(least(abs(change) * 100.0, 2147483647.0)) AS INTEGER) END AS percentageIncrease,
+       CASE WHEN abs(change) > CAST({config.THRESHOLD} AS DOUBLE)
+            THEN '{config.ALERT_TYPE}' ELSE '{config.SUMMARY_TYPE}' END AS notificationType
+FROM ch
+"""
+WEEKLY_PRICE_ALERTS_SQL = f"""
+SELECT item, percentageIncrease, slope, accumAvg, lastAvg, notificationType, timeStamp
+FROM ({_duck_feed(LONG_WINDOW_STATS_SQL, config.LONG_THRESHOLD)})
+WHERE notificationType = '{config.ALERT_TYPE}'
+"""
