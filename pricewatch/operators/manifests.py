@@ -92,3 +92,65 @@ def feed_update_gaps(manifests: DataFrame, fresh: DataFrame) -> DataFrame:
         ((F.col("lastModified") - F.col("prev_lm")) / 1000).cast("bigint").alias("gap_seconds"),
         (F.col("rank") - F.col("prev_rank") - 1).alias("polls_between"),
     )
+
+
+# DuckDB statements stating the same results (tables registered as views).
+# They decode with DuckDB's JSON functions and use plain window functions.
+DUCK_FILE_CHECK = (
+    "json_type(e) = 'OBJECT' AND json_type(e, '$.url') = 'VARCHAR' "
+    "AND json_type(e, '$.lastModified') IN ('BIGINT', 'UBIGINT') "
+    "AND TRY_CAST(json_extract_string(e, '$.lastModified') AS BIGINT) IS NOT NULL"
+)
+
+DECODED_MANIFESTS_SQL = f"""
+SELECT feed, seq, received_at, j,
+       CASE WHEN j IS NULL THEN 'malformed_json'
+            WHEN NOT (json_type(j) = 'OBJECT' AND coalesce(json_type(j, '$.files') = 'ARRAY', false)
+                      AND coalesce(list_bool_and(list_transform(json_extract(j, '$.files[*]'),
+                              lambda e: coalesce({DUCK_FILE_CHECK}, false))), true))
+                 THEN 'schema_mismatch'
+       END AS reject_reason
+FROM (
+  SELECT feed, seq, received_at, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS j
+  FROM polls
+  QUALIFY row_number() OVER (PARTITION BY feed, seq ORDER BY seq) = 1
+)
+"""
+
+FIRST_MANIFEST_FILE_SQL = f"""
+SELECT feed, seq, received_at, json_extract_string(j, '$.files[0].url') AS url,
+       CAST(json_extract_string(j, '$.files[0].lastModified') AS BIGINT) AS lastModified
+FROM ({DECODED_MANIFESTS_SQL})
+WHERE reject_reason IS NULL AND json_array_length(j, '$.files') > 0
+"""
+
+FRESH_SNAPSHOTS_SQL = f"""
+SELECT feed, seq, received_at, url, lastModified
+FROM (
+  SELECT *, max(lastModified) OVER (PARTITION BY feed ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM ({FIRST_MANIFEST_FILE_SQL})
+)
+WHERE lastModified > greatest(coalesce(mark, 0), 0)
+"""
+
+ALLOWED_URLS_SQL = f"""
+SELECT f.feed, f.seq, f.url, f.lastModified
+FROM ({FRESH_SNAPSHOTS_SQL}) f JOIN feeds ON f.feed = feeds.feed
+WHERE contains(f.url, feeds.allowed)
+"""
+
+FEED_UPDATE_GAPS_SQL = f"""
+WITH ranked AS (
+  SELECT feed, seq, row_number() OVER (PARTITION BY feed ORDER BY seq) AS rk
+  FROM (SELECT DISTINCT feed, seq FROM polls)
+),
+accepted AS (
+  SELECT f.feed, f.seq, f.lastModified, r.rk FROM ({FRESH_SNAPSHOTS_SQL}) f JOIN ranked r USING (feed, seq)
+)
+SELECT feed, seq, lastModified,
+       (lastModified - lag(lastModified) OVER w) // 1000 AS gap_seconds,
+       rk - lag(rk) OVER w - 1 AS polls_between
+FROM accepted
+WINDOW w AS (PARTITION BY feed ORDER BY seq)
+"""

@@ -140,3 +140,101 @@ def reject_counts(poll_rejects: DataFrame, message_rejects: DataFrame) -> DataFr
         F.col("topic").alias("source"), utc_date(F.col("timestamp")).alias("day"), F.col("reject_reason").alias("reason")
     )
     return polls.unionByName(msgs).groupBy("source", "day", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+# DuckDB statements stating the reports' results (tables registered as views).
+def _duck_alerts() -> str:
+    from pricewatch.plans.monitor import NOTIFICATION_FEED_SQL
+
+    return f"SELECT * FROM ({NOTIFICATION_FEED_SQL}) WHERE notificationType = '{config.ALERT_TYPE}'"
+
+
+ALERT_COUNTS_DAILY_SQL = f"""
+SELECT item, CAST(timeStamp AS DATE) AS day, slope, count(*) AS alerts, max(percentageIncrease) AS max_percent
+FROM ({_duck_alerts()}) GROUP BY item, CAST(timeStamp AS DATE), slope
+"""
+
+TOP_VOLATILE_ITEMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, item) AS INTEGER) AS rank, item, alerts, drops, rises
+FROM (
+  SELECT item, count(*) AS alerts, count(*) FILTER (WHERE slope = '{config.SLOPE_DOWN}') AS drops,
+         count(*) FILTER (WHERE slope = '{config.SLOPE_UP}') AS rises
+  FROM ({_duck_alerts()}) GROUP BY item
+)
+ORDER BY alerts DESC, item LIMIT 20
+"""
+
+ALERT_EPISODES_SQL = f"""
+SELECT item, slope, min(timeStamp) AS first_ts, max(timeStamp) AS last_ts, count(*) AS slides,
+       max(percentageIncrease) AS peak_percent
+FROM (
+  SELECT *, sum(CASE WHEN prev_us = epoch_us(timeStamp) - 300000000 THEN 0 ELSE 1 END)
+            OVER (PARTITION BY item, slope ORDER BY timeStamp) AS episode
+  FROM (SELECT *, lag(epoch_us(timeStamp)) OVER (PARTITION BY item, slope ORDER BY timeStamp) AS prev_us
+        FROM ({_duck_alerts()}))
+)
+GROUP BY item, slope, episode
+"""
+
+ALERT_ONSETS_SQL = f"""
+WITH a AS ({_duck_alerts()})
+SELECT item, slope, percentageIncrease, accumAvg, lastAvg, timeStamp FROM a
+WHERE NOT EXISTS (
+  SELECT 1 FROM a p WHERE p.item = a.item AND p.slope = a.slope
+    AND epoch_us(p.timeStamp) = epoch_us(a.timeStamp) - 300000000
+)
+"""
+
+
+def _duck_message_prices() -> str:
+    from pricewatch.operators.prices import MESSAGE_PRICES_SQL
+
+    return MESSAGE_PRICES_SQL
+
+
+def _duck_listing_prices() -> str:
+    from pricewatch.operators.prices import LISTING_PRICES_SQL
+
+    return LISTING_PRICES_SQL
+
+
+LATEST_ITEM_PRICES_SQL = f"""
+SELECT item, arg_max(price, row(epoch_us(event_ts), seq, partition)) AS price,
+       arg_max(event_ts, row(epoch_us(event_ts), seq, partition)) AS event_ts, count(*) AS messages
+FROM ({_duck_message_prices()}) GROUP BY item
+"""
+
+ITEM_DAILY_PRICES_SQL = f"""
+SELECT item, CAST(event_ts AS DATE) AS day, count(*) AS messages, min(price) AS min_price, max(price) AS max_price,
+       avg(CAST(price AS DOUBLE)) AS mean_price, CAST(sum(n) AS BIGINT) AS listings
+FROM ({_duck_listing_prices()}) GROUP BY item, CAST(event_ts AS DATE)
+"""
+
+SNAPSHOT_PROFILE_SQL = """
+SELECT feed, seq, max(event_ts) AS event_ts, count(*) AS listings, count(DISTINCT item) AS items,
+       count(DISTINCT (owner, ownerRealm)) AS sellers, CAST(sum(buyout) AS BIGINT) AS buyout_total,
+       count(*) FILTER (WHERE buyout = 0) AS no_buyout
+FROM (SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY feed, seq, pos ORDER BY pos) = 1)
+GROUP BY feed, seq
+"""
+
+
+def _duck_reject_counts() -> str:
+    from pricewatch.operators.messages import DECODED_MESSAGES_SQL
+    from pricewatch.plans.ingest import _duck_ingest
+
+    polls = _duck_ingest(
+        "SELECT r.feed AS source, CAST(p.received_at AS DATE) AS day, r.reason FROM rejects r "
+        "JOIN (SELECT DISTINCT feed, seq, received_at FROM polls) p ON r.feed = p.feed AND r.seq = p.seq"
+    )
+    return f"""
+SELECT source, day, reason, count(*) AS rejects FROM (
+  {polls}
+  UNION ALL
+  SELECT topic AS source, CAST(timestamp AS DATE) AS day, reject_reason AS reason
+  FROM ({DECODED_MESSAGES_SQL}) WHERE reject_reason IS NOT NULL
+) GROUP BY source, day, reason
+"""
+
+
+REJECT_COUNTS_SQL = _duck_reject_counts()

@@ -45,3 +45,46 @@ def flatten_listings(decoded: DataFrame, keys: tuple[str, ...] = ("url", "lastMo
     return exploded.select(
         *keys, "event_ts", F.col("pos").cast("int").alias("pos"), *[F.col("a")[f].alias(f) for f in LISTING_FIELDS]
     )
+
+
+# DuckDB statements stating the same results (tables registered as views).
+def _duck_snapshot_ok(j: str) -> str:
+    from pricewatch.operators.messages import DUCK_LISTING_CHECK
+
+    realm_check = "json_type(e) = 'OBJECT' AND json_type(e, '$.name') = 'VARCHAR' AND json_type(e, '$.slug') = 'VARCHAR'"
+    return (
+        f"(json_type({j}) = 'OBJECT' "
+        f"AND coalesce(json_type({j}, '$.realms') = 'ARRAY', false) "
+        f"AND coalesce(json_type({j}, '$.auctions') = 'ARRAY', false) "
+        f"AND coalesce(list_bool_and(list_transform(json_extract({j}, '$.realms[*]'), lambda e: coalesce({realm_check}, false))), true) "
+        f"AND coalesce(list_bool_and(list_transform(json_extract({j}, '$.auctions[*]'), lambda e: coalesce({DUCK_LISTING_CHECK}, false))), true))"
+    )
+
+
+DUCK_SNAPSHOT_OK = _duck_snapshot_ok("j")
+
+DUCK_LISTING_VALUES = ", ".join(
+    f"json_extract_string(e, '$.{f}') AS {f}" if f in ("owner", "ownerRealm", "timeLeft")
+    else f"CAST(json_extract_string(e, '$.{f}') AS BIGINT) AS {f}"
+    for f in LISTING_FIELDS
+)
+
+DECODED_SNAPSHOTS_SQL = f"""
+SELECT url, lastModified, j,
+       CASE WHEN j IS NULL THEN 'malformed_json' WHEN NOT {DUCK_SNAPSHOT_OK} THEN 'schema_mismatch' END AS reject_reason
+FROM (
+  SELECT url, lastModified, CASE WHEN json_valid(body) THEN body END AS j
+  FROM bodies
+  QUALIFY row_number() OVER (PARTITION BY url, lastModified ORDER BY url) = 1
+)
+"""
+
+FLATTEN_LISTINGS_SQL = f"""
+SELECT url, lastModified, make_timestamp(lastModified * 1000) AS event_ts, CAST(pos AS INTEGER) AS pos,
+       {DUCK_LISTING_VALUES}
+FROM (
+  SELECT url, lastModified, unnest(l) AS e, unnest(range(len(l))) AS pos
+  FROM (SELECT url, lastModified, json_extract(j, '$.auctions[*]') AS l
+        FROM ({DECODED_SNAPSHOTS_SQL}) WHERE reject_reason IS NULL)
+)
+"""

@@ -164,3 +164,49 @@ def listings_dir(out_dir: str) -> str:
 
 def rejects_dir(out_dir: str) -> str:
     return os.path.join(out_dir, "rejects")
+
+
+# DuckDB statements stating the ingest's results (tables registered as views).
+def _duck_ingest(select: str) -> str:
+    from pricewatch.operators.manifests import DECODED_MANIFESTS_SQL, FRESH_SNAPSHOTS_SQL
+    from pricewatch.operators.snapshots import DUCK_LISTING_VALUES, DUCK_SNAPSHOT_OK
+
+    return f"""
+WITH decoded AS ({DECODED_MANIFESTS_SQL}),
+fresh AS ({FRESH_SNAPSHOTS_SQL}),
+checked AS (
+  SELECT fresh.*, coalesce(contains(fresh.url, feeds.allowed), false) AS ok
+  FROM fresh LEFT JOIN feeds ON fresh.feed = feeds.feed
+),
+docs AS (SELECT url, lastModified, any_value(body) AS body FROM bodies GROUP BY url, lastModified),
+judged AS (
+  SELECT c.feed, c.seq, c.received_at, c.url, c.lastModified, j,
+         CASE WHEN d.body IS NULL THEN 'snapshot_missing'
+              WHEN j IS NULL THEN 'malformed_json'
+              WHEN NOT {DUCK_SNAPSHOT_OK} THEN 'schema_mismatch' END AS reason
+  FROM checked c LEFT JOIN docs d ON c.url = d.url AND c.lastModified = d.lastModified,
+       LATERAL (SELECT CASE WHEN d.body IS NOT NULL AND json_valid(d.body) THEN d.body END AS j)
+  WHERE c.ok
+),
+rejects AS (
+  SELECT feed, seq, reject_reason AS reason, CAST(NULL AS VARCHAR) AS url, CAST(NULL AS BIGINT) AS lastModified
+  FROM decoded WHERE reject_reason IS NOT NULL
+  UNION ALL
+  SELECT feed, seq, 'url_refused', url, lastModified FROM checked WHERE NOT ok
+  UNION ALL
+  SELECT feed, seq, reason, url, lastModified FROM judged WHERE reason IS NOT NULL
+),
+listings AS (
+  SELECT feed, seq, make_timestamp(lastModified * 1000) AS event_ts, CAST(pos AS INTEGER) AS pos,
+         {DUCK_LISTING_VALUES}
+  FROM (
+    SELECT feed, seq, lastModified, unnest(l) AS e, unnest(range(len(l))) AS pos
+    FROM (SELECT feed, seq, lastModified, json_extract(j, '$.auctions[*]') AS l FROM judged WHERE reason IS NULL)
+  )
+)
+{select}
+"""
+
+
+REJECTED_DOCUMENTS_SQL = _duck_ingest("SELECT * FROM rejects")
+INGEST_SNAPSHOTS_SQL = _duck_ingest("SELECT * FROM listings")
