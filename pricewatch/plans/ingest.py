@@ -44,7 +44,7 @@ class IngestResult:
     snapshots: DataFrame
 
 
-def _rejects(df: DataFrame, reason, with_file: bool = True) -> DataFrame:
+def reject_rows(df: DataFrame, reason, with_file: bool = True) -> DataFrame:
     return df.select(
         "feed",
         "seq",
@@ -70,12 +70,12 @@ def judge_snapshots(accepted: DataFrame, bodies: DataFrame) -> DataFrame:
 def ingest(polls: DataFrame, bodies: DataFrame, feeds: DataFrame) -> IngestResult:
     """Build the listings and rejects of a set of polls (lazy DataFrames)."""
     decoded = M.decode_manifests(scan_manifests(polls))
-    manifest_rejects = _rejects(decoded.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"), False)
+    manifest_rejects = reject_rows(decoded.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"), False)
     fresh = M.fresh_snapshots(M.first_manifest_file(decoded))
     checked = M.check_urls(fresh, feeds)
-    refused = _rejects(checked.where(~F.col("allowed_ok")), F.lit(URL_REFUSED))
+    refused = reject_rows(checked.where(~F.col("allowed_ok")), F.lit(URL_REFUSED))
     judged = judge_snapshots(checked.where("allowed_ok").drop("allowed_ok"), bodies)
-    snapshot_rejects = _rejects(judged.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"))
+    snapshot_rejects = reject_rows(judged.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"))
     listings = S.flatten_listings(judged, keys=("feed", "seq")).select(*LISTING_COLUMNS)
     rejects = manifest_rejects.unionByName(refused).unionByName(snapshot_rejects)
     return IngestResult(listings=listings, rejects=rejects, snapshots=judged)
