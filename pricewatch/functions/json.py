@@ -113,6 +113,19 @@ def decode_snapshot(variant_col: str) -> tuple[Column, Column, Column]:
     return realms, auctions, reason
 
 
+def evaluate_once(df, keep: list[str], outputs: dict[str, Column]):
+    """Project decoded ``outputs`` so that later filters cannot duplicate the parse.
+
+    Catalyst pushes a filter such as ``reject_reason IS NULL`` below the
+    projection that computes it, inlining the parse and the checks into the
+    filter, so each document would be parsed and validated twice.  Emitting
+    the outputs through a one-row generator stops that: predicates on
+    generated columns stay above the generator.
+    """
+    row = F.struct(*[c.alias(name) for name, c in outputs.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def encode_listings(auctions: Column) -> Column:
     """Compact JSON text of an array of listing structs, fields in wire order."""
     return F.to_json(auctions)

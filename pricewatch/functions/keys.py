@@ -30,13 +30,12 @@ def millis_to_ts(millis: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
-    micros = F.unix_micros(ts)
-    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact floor division of a BIGINT column by a positive constant."""
-    return ((value - F.pmod(value, F.lit(divisor))) / divisor).cast("bigint")
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
 def notification_doc_id(item: Column, time_stamp: Column, notification_type: Column) -> Column:

@@ -25,7 +25,7 @@ def decode_manifests(manifests: DataFrame) -> DataFrame:
     parsed = manifests.withColumn("__v", J.parse(F.col("body")))
     files, reason = J.decode_manifest("__v")
     keep = [c for c in manifests.columns if c != "body"]
-    return parsed.select(*keep, files.alias("files"), reason.alias("reject_reason"))
+    return J.evaluate_once(parsed, keep, {"files": files, "reject_reason": reason})
 
 
 def first_manifest_file(decoded: DataFrame) -> DataFrame:

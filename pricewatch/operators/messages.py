@@ -36,17 +36,15 @@ def decode_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
     (plus ``topic``); ``auctions`` is NULL unless the message is valid.
     """
     records = distinct_messages(messages) if distinct else messages
-    parsed = records.withColumn("__v", J.parse(F.col("value").cast("string")))
+    parsed = records.withColumn("__v", J.parse(F.col("value").cast("string"))).select(
+        "partition", "offset", key_to_item(F.col("key")).alias("item"), "timestamp", "topic", "__v"
+    )
     auctions, reason = J.decode_listing_array("__v")
-    return parsed.select(
-        "partition",
-        "offset",
-        key_to_item(F.col("key")).alias("item"),
-        "timestamp",
-        auctions.alias("auctions"),
-        reason.alias("reject_reason"),
-        "topic",
+    decoded = J.evaluate_once(
+        parsed, ["partition", "offset", "item", "timestamp", "topic"],
+        {"auctions": auctions, "reject_reason": reason},
     )
+    return decoded.select("partition", "offset", "item", "timestamp", "auctions", "reject_reason", "topic")
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:
@@ -99,7 +97,9 @@ def group_by_item(listings: DataFrame) -> DataFrame:
     listings as structs of the 11 fields sorted by ``pos``.  A group is one
     item of one snapshot, so its size is bounded by the snapshot.
     """
-    rows = distinct_listings(listings)
+    # One shuffle by snapshot serves the removal of landed copies and the
+    # grouping by item; a group never exceeds one snapshot document.
+    rows = distinct_listings(listings.repartition("feed", "seq"))
     listing = F.struct(*[F.col(f) for f in LISTING_FIELDS])
     grouped = rows.groupBy("feed", "seq", "event_ts", "item").agg(
         F.array_sort(F.collect_list(F.struct(F.col("pos"), listing.alias("l")))).alias("__sorted")

@@ -16,7 +16,7 @@ from pricewatch.sources.tables import distinct_listings
 
 
 def mean_buyout(decoded: DataFrame) -> DataFrame:
-    """One price per valid decoded message: ``item, event_ts, seq, price`` (and ``partition``).
+    """One price per valid decoded message: ``item, event_ts, seq, price`` (and ``partition``, ``topic``).
 
     The mean is taken on the message's own array, so no shuffle is needed.
     """
@@ -26,10 +26,23 @@ def mean_buyout(decoded: DataFrame) -> DataFrame:
         "item",
         F.col("timestamp").alias("event_ts"),
         F.col("offset").alias("seq"),
-        total.alias("__total"),
-        F.size("auctions").alias("__n"),
+        F.call_function("div", total, F.size("auctions").cast("bigint")).alias("price"),
         "partition",
-    ).select("item", "event_ts", "seq", F.expr("__total div __n").alias("price"), "partition")
+        "topic",
+    )
+
+
+def message_prices(messages: DataFrame) -> DataFrame:
+    """Prices of every valid message of a topic, each record position once.
+
+    Each record is decoded and priced where it lies (no shuffle), and the
+    copies of a record read twice are dropped afterwards, on the small price
+    rows: the large JSON values never cross the network.
+    """
+    from pricewatch.operators.messages import decode_messages
+
+    priced = mean_buyout(decode_messages(messages, distinct=False))
+    return priced.dropDuplicates(["topic", "partition", "seq"])
 
 
 def mean_buyout_listings(listings: DataFrame) -> DataFrame:
@@ -38,7 +51,10 @@ def mean_buyout_listings(listings: DataFrame) -> DataFrame:
     Output: ``feed, seq, event_ts, item, n, price``.  Equals ``mean_buyout`` over
     the messages that would be published from these listings.
     """
-    rows = distinct_listings(listings)
+    # One shuffle by snapshot serves both the removal of landed copies and
+    # the per-message aggregate (both group within a snapshot); a group is
+    # bounded by one snapshot document.
+    rows = distinct_listings(listings.repartition("feed", "seq"))
     agg = rows.groupBy("feed", "seq", "event_ts", "item").agg(
         F.count(F.lit(1)).alias("n"), F.sum("buyout").alias("__total")
     )

@@ -15,7 +15,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     parsed = snapshots.withColumn("__v", J.parse(F.col("body")))
     realms, auctions, reason = J.decode_snapshot("__v")
     keep = [c for c in snapshots.columns if c != "body"]
-    return parsed.select(*keep, realms.alias("realms"), auctions.alias("auctions"), reason.alias("reject_reason"))
+    return J.evaluate_once(parsed, keep, {"realms": realms, "auctions": auctions, "reject_reason": reason})
 
 
 def resolve_snapshots(accepted: DataFrame, snapshots: DataFrame, how: str = "inner") -> DataFrame:

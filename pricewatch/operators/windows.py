@@ -69,18 +69,22 @@ def stats_from_panes(
             "n",
             F.col("latest").alias("lastAvg"),
         )
-    adds = panes.select(*keys, F.col("pane").alias("q"), "total", "n", "latest", F.lit(1).alias("__kind"))
-    drops = panes.select(
-        *keys,
+    # Each pane yields its add and its drop in one pass (no union, so the
+    # input is computed once).
+    add = F.struct(
+        F.col("pane").alias("q"), F.col("total"), F.col("n"), F.col("latest"), F.lit(1).alias("__kind")
+    )
+    drop = F.struct(
         (F.col("pane") + k).alias("q"),
         (-F.col("total")).alias("total"),
         (-F.col("n")).alias("n"),
         F.lit(None).cast("bigint").alias("latest"),
         F.lit(0).alias("__kind"),
     )
+    events = panes.select(*keys, F.inline(F.array(add, drop)))
     ordered = Window.partitionBy(*keys).orderBy("q", "__kind")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = adds.unionByName(drops).select(
+    steps = events.select(
         *keys,
         "q",
         F.sum("total").over(running).alias("total"),

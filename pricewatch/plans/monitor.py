@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pricewatch import config
 from pricewatch.functions.arithmetic import change_percent, price_change
 from pricewatch.operators import alerts as AL
-from pricewatch.operators.messages import decode_messages
-from pricewatch.operators.prices import LISTING_PRICES_SQL, MESSAGE_PRICES_SQL, mean_buyout, mean_buyout_listings
+from pricewatch.operators.prices import LISTING_PRICES_SQL, MESSAGE_PRICES_SQL, mean_buyout_listings
+from pricewatch.operators.prices import message_prices as prices_of_messages
 from pricewatch.operators.windows import window_stats, with_window_mean
 from pricewatch.schemas import NOTIFICATION_COLUMNS
 from pricewatch.sources import sinks
@@ -23,7 +23,7 @@ LISTING_ORDER = ("event_ts", "seq", "feed")
 
 def message_prices(messages: DataFrame) -> DataFrame:
     """One price per valid distinct message: ``item, event_ts, seq, price, partition``."""
-    return mean_buyout(decode_messages(messages))
+    return prices_of_messages(messages)
 
 
 def message_window_stats(
