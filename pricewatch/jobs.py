@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ from pricewatch.plans import monitor as MON
 from pricewatch.schemas import LISTING_COLUMNS
 from pricewatch.sources import tables
 from pricewatch.sources.paths import run_dir
-from pricewatch.sources.topic import read_topic_files, write_topic_files
+from pricewatch.functions.keys import key_to_item
+from pricewatch.sources.topic import header, read_topic_files, write_topic_files
 
 # ---------------------------------------------------------------- ingest ----
 
@@ -128,26 +130,37 @@ def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MSG.publish_messages(tables.read_listings(spark, tables_dir))
 
 
+def _published_back(spark: SparkSession, folder: str) -> DataFrame:
+    back = read_topic_files(spark, folder, with_headers=True)
+    return back.select(
+        "key", "value", "timestamp",
+        key_to_item(F.col("key")).alias("item"),
+        header("feed").alias("feed"),
+        header("seq").cast("bigint").alias("seq"),
+    )
+
+
 def write_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish to a topic folder twice (the second write replaces the first) and read back."""
     out = run_dir(spark, "write_messages")
     records = publish_messages(spark, tables_dir)
     for _ in range(2):
-        write_topic_files(records.select("key", "value", "timestamp"), out, batch_id=0)
-    back = read_topic_files(spark, out)
-    keyed = records.select("key", "timestamp", "value", "item", "feed", "seq")
-    return back.join(keyed, ["key", "timestamp", "value"], "inner").select(
-        "key", "value", "timestamp", "item", "feed", "seq"
-    )
+        write_topic_files(records, out, batch_id=0, headers=("feed", "seq"))
+    return _published_back(spark, out)
 
 
 def load_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, write the rejects, publish the item messages to a topic folder and read them back."""
     out = run_dir(spark, "load_topic")
     result = _ingest(spark, tables_dir)
-    records = MSG.publish_messages(result.listings)
-    I.write_rejects(result.rejects, I.rejects_dir(out))
-    write_topic_files(records.select("key", "value", "timestamp"), os.path.join(out, "topic"), batch_id=0)
-    return records
+    judged = result.snapshots.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        I.write_rejects(result.rejects, I.rejects_dir(out))
+        records = MSG.publish_messages(result.listings)
+        write_topic_files(records, os.path.join(out, "topic"), batch_id=0, headers=("feed", "seq"))
+    finally:
+        judged.unpersist()
+    return _published_back(spark, os.path.join(out, "topic"))
 
 
 # --------------------------------------------------------------- messages ---

@@ -117,36 +117,51 @@ FROM (
 )
 """
 
-FIRST_MANIFEST_FILE_SQL = f"""
+FIRST_FILES_SQL = f"""
 SELECT feed, seq, received_at, json_extract_string(j, '$.files[0].url') AS url,
        CAST(json_extract_string(j, '$.files[0].lastModified') AS BIGINT) AS lastModified
 FROM ({DECODED_MANIFESTS_SQL})
 WHERE reject_reason IS NULL AND json_array_length(j, '$.files') > 0
 """
 
-FRESH_SNAPSHOTS_SQL = f"""
+FRESH_FIRST_FILES_SQL = f"""
 SELECT feed, seq, received_at, url, lastModified
 FROM (
   SELECT *, max(lastModified) OVER (PARTITION BY feed ORDER BY seq
              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
-  FROM ({FIRST_MANIFEST_FILE_SQL})
+  FROM ({FIRST_FILES_SQL})
 )
 WHERE lastModified > greatest(coalesce(mark, 0), 0)
 """
 
+FIRST_MANIFEST_FILE_SQL = f"SELECT feed, seq, url, lastModified FROM ({FIRST_FILES_SQL})"
+FRESH_SNAPSHOTS_SQL = f"SELECT feed, seq, url, lastModified FROM ({FRESH_FIRST_FILES_SQL})"
+
+SCAN_MANIFESTS_SQL = """
+SELECT feed, seq, received_at, body FROM polls
+QUALIFY row_number() OVER (PARTITION BY feed, seq ORDER BY seq) = 1
+"""
+
 ALLOWED_URLS_SQL = f"""
 SELECT f.feed, f.seq, f.url, f.lastModified
-FROM ({FRESH_SNAPSHOTS_SQL}) f JOIN feeds ON f.feed = feeds.feed
+FROM ({FRESH_FIRST_FILES_SQL}) f JOIN feeds ON f.feed = feeds.feed
 WHERE contains(f.url, feeds.allowed)
 """
 
+RESOLVE_SNAPSHOTS_SQL = f"""
+SELECT a.feed, a.seq, a.url, a.lastModified, d.body
+FROM ({ALLOWED_URLS_SQL}) a
+JOIN (SELECT url, lastModified, any_value(body) AS body FROM bodies GROUP BY url, lastModified) d
+  ON a.url = d.url AND a.lastModified = d.lastModified
+"""
+
 FEED_UPDATE_GAPS_SQL = f"""
 WITH ranked AS (
   SELECT feed, seq, row_number() OVER (PARTITION BY feed ORDER BY seq) AS rk
   FROM (SELECT DISTINCT feed, seq FROM polls)
 ),
 accepted AS (
-  SELECT f.feed, f.seq, f.lastModified, r.rk FROM ({FRESH_SNAPSHOTS_SQL}) f JOIN ranked r USING (feed, seq)
+  SELECT f.feed, f.seq, f.lastModified, r.rk FROM ({FRESH_FIRST_FILES_SQL}) f JOIN ranked r USING (feed, seq)
 )
 SELECT feed, seq, lastModified,
        (lastModified - lag(lastModified) OVER w) // 1000 AS gap_seconds,

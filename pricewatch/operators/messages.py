@@ -184,6 +184,11 @@ FROM messages
 QUALIFY row_number() OVER (PARTITION BY topic, partition, "offset" ORDER BY "offset") = 1
 """
 
+READ_MESSAGES_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp FROM messages
+QUALIFY row_number() OVER (PARTITION BY topic, partition, "offset" ORDER BY "offset") = 1
+"""
+
 DEDUP_MESSAGES_SQL = """
 SELECT key, value, topic, partition, "offset", timestamp
 FROM messages

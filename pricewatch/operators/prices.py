@@ -73,6 +73,8 @@ FROM (
 )
 """
 
+MEAN_BUYOUT_SQL = f"SELECT item, event_ts, seq, price FROM ({MESSAGE_PRICES_SQL})"
+
 LISTING_PRICES_SQL = """
 SELECT feed, seq, event_ts, item, count(*) AS n,
        CAST(CASE WHEN sum(buyout) >= 0 THEN sum(buyout) // count(*) ELSE -((-sum(buyout)) // count(*)) END AS BIGINT) AS price

@@ -221,9 +221,9 @@ GROUP BY feed, seq
 
 def _duck_reject_counts() -> str:
     from pricewatch.operators.messages import DECODED_MESSAGES_SQL
-    from pricewatch.plans.ingest import _duck_ingest
+    from pricewatch.plans.ingest import ingest_sql
 
-    polls = _duck_ingest(
+    polls = ingest_sql(
         "SELECT r.feed AS source, CAST(p.received_at AS DATE) AS day, r.reason FROM rejects r "
         "JOIN (SELECT DISTINCT feed, seq, received_at FROM polls) p ON r.feed = p.feed AND r.seq = p.seq"
     )

@@ -69,6 +69,11 @@ DUCK_LISTING_VALUES = ", ".join(
     for f in LISTING_FIELDS
 )
 
+SCAN_SNAPSHOTS_SQL = """
+SELECT url, lastModified, body FROM bodies
+QUALIFY row_number() OVER (PARTITION BY url, lastModified ORDER BY url) = 1
+"""
+
 DECODED_SNAPSHOTS_SQL = f"""
 SELECT url, lastModified, j,
        CASE WHEN j IS NULL THEN 'malformed_json' WHEN NOT {DUCK_SNAPSHOT_OK} THEN 'schema_mismatch' END AS reject_reason

@@ -167,18 +167,22 @@ def rejects_dir(out_dir: str) -> str:
 
 
 # DuckDB statements stating the ingest's results (tables registered as views).
-def _duck_ingest(select: str) -> str:
-    from pricewatch.operators.manifests import DECODED_MANIFESTS_SQL, FRESH_SNAPSHOTS_SQL
+def ingest_sql(select: str, bodies: str = "bodies") -> str:
+    """The ingest as one DuckDB statement ending in ``select`` over ``listings`` or ``rejects``.
+
+    ``bodies`` names the relation of landed documents to look snapshots up in.
+    """
+    from pricewatch.operators.manifests import DECODED_MANIFESTS_SQL, FRESH_FIRST_FILES_SQL
     from pricewatch.operators.snapshots import DUCK_LISTING_VALUES, DUCK_SNAPSHOT_OK
 
     return f"""
 WITH decoded AS ({DECODED_MANIFESTS_SQL}),
-fresh AS ({FRESH_SNAPSHOTS_SQL}),
+fresh AS ({FRESH_FIRST_FILES_SQL}),
 checked AS (
   SELECT fresh.*, coalesce(contains(fresh.url, feeds.allowed), false) AS ok
   FROM fresh LEFT JOIN feeds ON fresh.feed = feeds.feed
 ),
-docs AS (SELECT url, lastModified, any_value(body) AS body FROM bodies GROUP BY url, lastModified),
+docs AS (SELECT url, lastModified, any_value(body) AS body FROM {bodies} GROUP BY url, lastModified),
 judged AS (
   SELECT c.feed, c.seq, c.received_at, c.url, c.lastModified, j,
          CASE WHEN d.body IS NULL THEN 'snapshot_missing'
@@ -208,5 +212,9 @@ listings AS (
 """
 
 
-REJECTED_DOCUMENTS_SQL = _duck_ingest("SELECT * FROM rejects")
-INGEST_SNAPSHOTS_SQL = _duck_ingest("SELECT * FROM listings")
+REJECTED_DOCUMENTS_SQL = ingest_sql("SELECT * FROM rejects")
+ARCHIVE_LISTINGS_SQL = """
+SELECT *, CAST(event_ts AS DATE) AS event_date FROM listings
+QUALIFY row_number() OVER (PARTITION BY feed, seq, pos ORDER BY pos) = 1
+"""
+INGEST_SNAPSHOTS_SQL = ingest_sql("SELECT * FROM listings")

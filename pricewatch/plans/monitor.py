@@ -164,13 +164,47 @@ FROM ch WHERE abs(change) > CAST({threshold} AS DOUBLE)
 _MSG_ORDER_SQL = "epoch_us(event_ts), seq, partition"
 _LST_ORDER_SQL = "epoch_us(event_ts), seq, feed"
 
-WINDOW_STATS_SQL = _duck_window_stats(MESSAGE_PRICES_SQL, "item", _MSG_ORDER_SQL, 300_000_000, 36)
+_STATS_SQL = _duck_window_stats(MESSAGE_PRICES_SQL, "item", _MSG_ORDER_SQL, 300_000_000, 36)
+WINDOW_STATS_SQL = f"SELECT item, window_end, total, n, lastAvg FROM ({_STATS_SQL})"
+SLIDING_SUM_SQL = f"SELECT item, window_end, total FROM ({_STATS_SQL})"
+SLIDING_COUNT_SQL = f"SELECT item, window_end, n FROM ({_STATS_SQL})"
+SLIDING_LATEST_SQL = f"SELECT item, window_end, lastAvg FROM ({_STATS_SQL})"
+WINDOW_MEAN_SQL = f"SELECT item, window_end, accumAvg FROM ({_STATS_SQL})"
+WINDOW_SUMMARIES_SQL = f"""
+SELECT item, accumAvg, lastAvg, '{config.SUMMARY_TYPE}' AS notificationType, window_end AS timeStamp FROM ({_STATS_SQL})
+"""
+NOTIFICATION_TIME_SQL = f"""
+SELECT item, window_end - INTERVAL 180 MINUTE AS window_start, window_end AS timeStamp FROM ({_STATS_SQL})
+"""
 LONG_WINDOW_STATS_SQL = _duck_window_stats(MESSAGE_PRICES_SQL, "item", _MSG_ORDER_SQL, 300_000_000, 2016)
 HOURLY_ITEM_STATS_SQL = _duck_window_stats(MESSAGE_PRICES_SQL, "item", _MSG_ORDER_SQL, 3_600_000_000, 1)
 WINDOW_STATS_BY_FEED_SQL = _duck_window_stats(LISTING_PRICES_SQL, "feed, item", _LST_ORDER_SQL, 300_000_000, 36)
-NOTIFICATION_FEED_SQL = _duck_feed(WINDOW_STATS_SQL, config.THRESHOLD)
+NOTIFICATION_FEED_SQL = _duck_feed(_STATS_SQL, config.THRESHOLD)
+_DOC_ID_SQL = (
+    "sha256(concat_ws('|', CAST(item AS VARCHAR), CAST(epoch_us(timeStamp) AS VARCHAR), notificationType))"
+)
+NOTIFICATION_DOCS_SQL = f"""
+SELECT item, percentageIncrease, slope, accumAvg, lastAvg, notificationType, timeStamp, {_DOC_ID_SQL} AS doc_id
+FROM ({NOTIFICATION_FEED_SQL})
+"""
+WRITTEN_NOTIFICATIONS_SQL = f"""
+SELECT {_DOC_ID_SQL} AS doc_id, item, percentageIncrease, slope, accumAvg, lastAvg, notificationType, timeStamp
+FROM ({NOTIFICATION_FEED_SQL})
+"""
 PRICE_CHANGE_SQL = f"""
-SELECT item, window_end AS timeStamp, accumAvg, lastAvg, change FROM ({_duck_changes(WINDOW_STATS_SQL)})
+SELECT item, window_end AS timeStamp, accumAvg, lastAvg, change FROM ({_duck_changes(_STATS_SQL)})
+"""
+CHANGE_PERCENT_SQL = f"""
+SELECT item, window_end AS timeStamp, CAST(trunc(least(abs(change) * 100.0, 2147483647.0)) AS INTEGER) AS percentageIncrease
+FROM ({_duck_changes(_STATS_SQL)}) WHERE change IS NOT NULL
+"""
+PRICE_DROP_ALERTS_SQL = f"""
+SELECT item, percentageIncrease, slope, accumAvg, lastAvg, notificationType, timeStamp
+FROM ({NOTIFICATION_FEED_SQL}) WHERE slope = '{config.SLOPE_DOWN}'
+"""
+PRICE_RISE_ALERTS_SQL = f"""
+SELECT item, percentageIncrease, slope, accumAvg, lastAvg, notificationType, timeStamp
+FROM ({NOTIFICATION_FEED_SQL}) WHERE slope = '{config.SLOPE_UP}'
 """
 MONITOR_LISTINGS_SQL = f"""
 WITH ch AS ({_duck_changes(_duck_window_stats(LISTING_PRICES_SQL, "item", _LST_ORDER_SQL, 300_000_000, 36))})

@@ -99,6 +99,7 @@ def write_topic_files(
     batch_id: int,
     partitions: int = 12,
     topic: str = config.TOPIC,
+    headers: tuple[str, ...] = (),
 ) -> str:
     """Write one batch of records to a topic folder, idempotently.
 
@@ -106,10 +107,14 @@ def write_topic_files(
     item's records share a partition.  Offsets are unique and rise in write
     order without funnelling a partition through one task: each Spark task
     numbers its own rows (``monotonically_increasing_id``, below 2**42 for up to
-    512 write tasks) above a base of ``batch_id * 2**42``.  A batch overwrites
-    its own sub-folder, so writing it again leaves one copy.
+    512 write tasks) above a base of ``batch_id * 2**42``.  Columns named in
+    ``headers`` travel as record headers (UTF-8 text), as on the topic.  A
+    batch overwrites its own sub-folder, so writing it again leaves one copy.
     """
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
+    header_col = F.array(*[
+        F.struct(F.lit(h).alias("key"), F.encode(F.col(h).cast("string"), "UTF-8").alias("value")) for h in headers
+    ]) if headers else F.lit(None).cast("array<struct<key:string,value:binary>>")
     out = records.select(
         "key",
         "value",
@@ -117,12 +122,21 @@ def write_topic_files(
         part.alias("partition"),
         (F.lit(batch_id).cast("bigint") * F.lit(1 << 42) + F.monotonically_increasing_id()).alias("offset"),
         "timestamp",
+        header_col.alias("headers"),
     )
     path = os.path.join(folder, f"batch={batch_id}")
     out.write.mode("overwrite").parquet(path)
     return path
 
 
-def read_topic_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_topic_files(spark: SparkSession, folder: str, with_headers: bool = False) -> DataFrame:
     """Read back a topic folder written by ``write_topic_files``."""
-    return spark.read.schema(schemas.MESSAGES).parquet(os.path.join(folder, "batch=*"))
+    df = spark.read.parquet(os.path.join(folder, "batch=*"))
+    cols = list(schemas.MESSAGE_COLUMNS) + (["headers"] if with_headers else [])
+    return df.select(*cols)
+
+
+def header(name: str) -> "F.Column":
+    """The text of a record header, NULL when absent."""
+    found = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
+    return F.decode(F.get(found, 0)["value"], "UTF-8")

@@ -13,6 +13,22 @@ from .conftest import data_dir
 from .oracle import same_rows
 
 CASES = {
+    "scan_manifests": (jobs.scan_manifests, manifests.SCAN_MANIFESTS_SQL),
+    "scan_snapshots": (jobs.scan_snapshots, snapshots.SCAN_SNAPSHOTS_SQL),
+    "resolve_snapshots": (jobs.resolve_snapshots, manifests.RESOLVE_SNAPSHOTS_SQL),
+    "archive_listings": (jobs.archive_listings, ingest.ARCHIVE_LISTINGS_SQL),
+    "read_messages": (jobs.read_messages, messages.READ_MESSAGES_SQL),
+    "mean_buyout": (jobs.mean_buyout, prices.MEAN_BUYOUT_SQL),
+    "sliding_sum": (jobs.sliding_sum, monitor.SLIDING_SUM_SQL),
+    "sliding_count": (jobs.sliding_count, monitor.SLIDING_COUNT_SQL),
+    "sliding_latest": (jobs.sliding_latest, monitor.SLIDING_LATEST_SQL),
+    "window_mean": (jobs.window_mean, monitor.WINDOW_MEAN_SQL),
+    "window_summaries": (jobs.window_summaries, monitor.WINDOW_SUMMARIES_SQL),
+    "notification_time": (jobs.notification_time, monitor.NOTIFICATION_TIME_SQL),
+    "change_percent": (jobs.change_percent, monitor.CHANGE_PERCENT_SQL),
+    "price_drop_alerts": (jobs.price_drop_alerts, monitor.PRICE_DROP_ALERTS_SQL),
+    "price_rise_alerts": (jobs.price_rise_alerts, monitor.PRICE_RISE_ALERTS_SQL),
+    "write_notifications": (jobs.write_notifications, monitor.WRITTEN_NOTIFICATIONS_SQL),
     "message_key_value": (jobs.message_key_value, messages.MESSAGE_KEY_VALUE_SQL),
     "valid_messages": (jobs.valid_messages, messages.VALID_MESSAGES_SQL),
     "dedup_messages": (jobs.dedup_messages, messages.DEDUP_MESSAGES_SQL),
@@ -22,7 +38,7 @@ CASES = {
     "hourly_item_stats": (jobs.hourly_item_stats, monitor.HOURLY_ITEM_STATS_SQL),
     "window_stats_by_feed": (jobs.window_stats_by_feed, monitor.WINDOW_STATS_BY_FEED_SQL),
     "long_window_stats": (jobs.long_window_stats, monitor.LONG_WINDOW_STATS_SQL),
-    "notification_feed": (jobs.notification_feed, monitor.NOTIFICATION_FEED_SQL),
+    "notification_feed": (jobs.notification_feed, monitor.NOTIFICATION_DOCS_SQL),
     "monitor_messages_batch": (jobs.monitor_messages_batch, monitor.NOTIFICATION_FEED_SQL),
     "price_change": (jobs.price_change, monitor.PRICE_CHANGE_SQL),
     "monitor_listings": (jobs.monitor_listings, monitor.MONITOR_LISTINGS_SQL),
@@ -45,7 +61,7 @@ CASES = {
     "fresh_snapshots_stream": (stream_jobs.fresh_snapshots_stream, manifests.FRESH_SNAPSHOTS_SQL),
     "ingest_snapshots_stream": (stream_jobs.ingest_snapshots_stream, ingest.INGEST_SNAPSHOTS_SQL),
     "window_stats_stream": (stream_jobs.window_stats_stream, monitor.WINDOW_STATS_SQL),
-    "price_monitor": (stream_jobs.price_monitor, monitor.NOTIFICATION_FEED_SQL),
+    "price_monitor": (stream_jobs.price_monitor, monitor.NOTIFICATION_DOCS_SQL),
     "long_window_stream": (stream_jobs.long_window_stream, monitor.LONG_WINDOW_STATS_SQL),
 }
 
@@ -58,3 +74,12 @@ def test_job_matches_statement(spark, name, scale):
     job, sql = CASES[name]
     ok, detail = same_rows(job(spark, data_dir(scale)), data_dir(scale), sql)
     assert ok, detail
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_statement_has_the_job_columns(spark, name):
+    from .oracle import duck
+
+    job, sql = CASES[name]
+    cols, _ = duck(data_dir("sf0.001"), f"SELECT * FROM ({sql}) LIMIT 0")
+    assert cols == job(spark, data_dir("sf0.001")).columns
