@@ -55,27 +55,36 @@ def _dump(panes: dict[str, np.ndarray]) -> bytes:
 
 
 def _merge(panes: dict[str, np.ndarray], prices: pd.DataFrame, slide_us: int) -> dict[str, np.ndarray]:
-    """Fold new prices into the per-pane statistics."""
+    """Fold new prices into the per-pane statistics (numpy only; called per item and batch)."""
     ts = prices["event_us"].to_numpy(dtype="int64")
-    new = pd.DataFrame({
+    price = prices["price"].to_numpy(dtype="int64")
+    new = {
         "pane": np.floor_divide(ts, slide_us),
-        "total": prices["price"].to_numpy(dtype="int64"),
-        "n": np.ones(len(prices), dtype="int64"),
+        "total": price,
+        "n": np.ones(len(ts), dtype="int64"),
         "ts": ts,
         "seq": prices["seq"].to_numpy(dtype="int64"),
         "part": prices["partition"].to_numpy(dtype="int64"),
-        "latest": prices["price"].to_numpy(dtype="int64"),
-    })
-    both = pd.concat([pd.DataFrame(panes), new], ignore_index=True)
-    ordered = both.sort_values(["pane", "ts", "seq", "part"], kind="stable")
-    grouped = ordered.groupby("pane", sort=True)
-    merged = grouped.agg(total=("total", "sum"), n=("n", "sum"), ts=("ts", "last"), seq=("seq", "last"),
-                         part=("part", "last"), latest=("latest", "last")).reset_index()
-    return {f: merged[f].to_numpy(dtype="int64") for f in _FIELDS}
+        "latest": price,
+    }
+    both = {f: np.concatenate((panes[f], new[f])) for f in _FIELDS}
+    # Sort by pane, then by the latest-price order; the last row of a pane is its latest.
+    order = np.lexsort((both["part"], both["seq"], both["ts"], both["pane"]))
+    both = {f: v[order] for f, v in both.items()}
+    starts = np.flatnonzero(np.concatenate(([True], both["pane"][1:] != both["pane"][:-1])))
+    ends = np.concatenate((starts[1:], [len(order)])) - 1
+    merged = {f: both[f][ends] for f in ("pane", "ts", "seq", "part", "latest")}
+    merged["total"] = np.add.reduceat(both["total"], starts)
+    merged["n"] = np.add.reduceat(both["n"], starts)
+    return merged
 
 
 def _windows(panes: dict[str, np.ndarray], first: int, last: int, k: int) -> pd.DataFrame:
     """Window rows for last-pane indexes ``first..last`` that hold at least one price."""
+    if len(panes["pane"]):
+        # No window after the last pane's k-th holds a price; a far watermark
+        # (such as a flush) must not widen the dense range.
+        last = min(last, int(panes["pane"].max()) + k - 1)
     if last < first or len(panes["pane"]) == 0:
         return pd.DataFrame(columns=["j", "total", "n", "latest"])
     lo = min(int(panes["pane"].min()), first - k + 1)
