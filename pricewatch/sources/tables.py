@@ -71,3 +71,35 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Topic records with records read twice removed."""
     return messages.dropDuplicates(["topic", "partition", "offset"])
+
+
+def scan_manifest_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """Manifest responses landed as raw files under ``feed=<name>/seq=<n>/``.
+
+    Each file is one poll's response, read whole (``wholetext``), so a body
+    spanning lines stays one value; the feed and poll number come from the
+    partition folders and ``received_at`` is the file's modification time.
+    With ``stream=True`` new files are picked up as they land.
+    """
+    from pyspark.sql import functions as F
+
+    schema = "value string, feed string, seq bigint"
+    if stream:
+        raw = spark.readStream.schema(schema).text(folder, wholetext=True)
+    else:
+        raw = spark.read.schema(schema).text(folder, wholetext=True)
+    return raw.select(
+        "feed", "seq", F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("body")
+    )
+
+
+def scan_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot documents landed as raw files under ``url=<escaped url>/lastModified=<ms>/``.
+
+    The layout is the one ``partitionBy("url", "lastModified")`` writes (the URL
+    escaped in the folder name).  Each document is read whole, byte for byte.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.schema("value string, url string, lastModified bigint").text(folder, wholetext=True)
+    return raw.select("url", "lastModified", F.col("value").alias("body"))

@@ -52,3 +52,32 @@ def notification_stream(
 ) -> DataFrame:
     """The notification feed of a record stream: summaries and alerts with ``doc_id``."""
     return AL.notification_feed(window_stats_stream(stream_prices(records, delay), window, slide), threshold)
+
+
+def start_monitor(
+    records: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    trigger: str = "30 seconds",
+    window: str = config.WINDOW,
+    slide: str = config.SLIDE,
+    threshold: float = config.THRESHOLD,
+    delay: str = "0 seconds",
+):
+    """Start the live monitor: a micro-batch every ``trigger``, documents appended per batch.
+
+    ``records`` is a stream with the topic's record schema, for example
+    ``sources.topic.stream_topic(spark, servers)``.  Each micro-batch writes
+    its documents to ``sink_path/batch_id=N``; a replayed batch replaces its
+    own folder, so documents are never duplicated, and offsets and window
+    state live in ``checkpoint``.
+    """
+    from pricewatch.streaming.replay import batch_writer
+
+    docs = notification_stream(records, window, slide, threshold, delay)
+    return (
+        docs.writeStream.foreachBatch(batch_writer(sink_path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=trigger)
+        .start()
+    )
