@@ -351,6 +351,14 @@ def approx_distinct_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_distinct_sellers(tables.read_listings(spark, tables_dir))
 
 
+def price_spread_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.price_spread_daily(mean_buyout_listings(spark, tables_dir))
+
+
+def seller_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.seller_concentration(tables.read_listings(spark, tables_dir))
+
+
 def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls = _ingest(spark, tables_dir).rejects
     msgs = MSG.decode_messages(tables.read_messages(spark, tables_dir))

@@ -131,6 +131,43 @@ def approx_distinct_sellers(listings: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
+def price_spread_daily(listing_prices: DataFrame) -> DataFrame:
+    """Per item and UTC day: lowest and highest message price and the spread between them.
+
+    ``spread_percent`` is the spread as a truncated percentage of the lowest
+    price (NULL when the lowest price is 0).  A wide daily spread marks items
+    whose mean is a poor baseline, for tuning the alert threshold per item.
+    """
+    daily = listing_prices.withColumn("day", utc_date(F.col("event_ts")))
+    agg = daily.groupBy("item", "day").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    )
+    spread = F.col("max_price") - F.col("min_price")
+    percent = F.when(
+        F.col("min_price") > 0,
+        F.least(spread.cast("double") * F.lit(100.0) / F.col("min_price").cast("double"), F.lit(2147483647.0)).cast("int"),
+    )
+    return agg.select("item", "day", "messages", "min_price", "max_price", spread.alias("spread"), percent.alias("spread_percent"))
+
+
+def seller_concentration(listings: DataFrame) -> DataFrame:
+    """Per item and UTC day: listings, distinct sellers and the largest seller's share.
+
+    A seller holding most of an item's listings can move its price alone.
+    Counting runs in two partial aggregates (per seller, then per item and
+    day), so the hot item's day is combined map-side at both levels.
+    """
+    rows = distinct_listings(listings).withColumn("day", utc_date(F.col("event_ts")))
+    per_seller = rows.groupBy("item", "day", "owner", "ownerRealm").agg(F.count(F.lit(1)).alias("c"))
+    agg = per_seller.groupBy("item", "day").agg(
+        F.sum("c").alias("listings"), F.count(F.lit(1)).alias("sellers"), F.max("c").alias("top_seller_listings")
+    )
+    return agg.select(
+        "item", "day", "listings", "sellers", "top_seller_listings",
+        (F.col("top_seller_listings").cast("double") / F.col("listings").cast("double")).alias("top_share"),
+    )
+
+
 def reject_counts(poll_rejects: DataFrame, message_rejects: DataFrame) -> DataFrame:
     """Daily rejects per source (feed or topic) and reason."""
     polls = poll_rejects.select(
@@ -219,6 +256,28 @@ GROUP BY feed, seq
 """
 
 
+PRICE_SPREAD_DAILY_SQL = f"""
+SELECT item, day, messages, min_price, max_price, max_price - min_price AS spread,
+       CASE WHEN min_price > 0 THEN CAST(trunc(least(CAST(max_price - min_price AS DOUBLE) * 100.0
+            / CAST(min_price AS DOUBLE), 2147483647.0)) AS INTEGER) END AS spread_percent
+FROM (
+  SELECT item, CAST(event_ts AS DATE) AS day, count(*) AS messages, min(price) AS min_price, max(price) AS max_price
+  FROM ({_duck_listing_prices()}) GROUP BY item, CAST(event_ts AS DATE)
+)
+"""
+
+SELLER_CONCENTRATION_SQL = """
+SELECT item, day, CAST(sum(c) AS BIGINT) AS listings, count(*) AS sellers, max(c) AS top_seller_listings,
+       CAST(max(c) AS DOUBLE) / CAST(sum(c) AS DOUBLE) AS top_share
+FROM (
+  SELECT item, CAST(event_ts AS DATE) AS day, owner, ownerRealm, count(*) AS c
+  FROM (SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY feed, seq, pos ORDER BY pos) = 1)
+  GROUP BY item, CAST(event_ts AS DATE), owner, ownerRealm
+)
+GROUP BY item, day
+"""
+
+
 def _duck_reject_counts() -> str:
     from pricewatch.operators.messages import DECODED_MESSAGES_SQL
     from pricewatch.plans.ingest import ingest_sql

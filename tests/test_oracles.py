@@ -58,6 +58,8 @@ CASES = {
     "item_daily_prices": (jobs.item_daily_prices, reports.ITEM_DAILY_PRICES_SQL),
     "snapshot_profile": (jobs.snapshot_profile, reports.SNAPSHOT_PROFILE_SQL),
     "reject_counts": (jobs.reject_counts, reports.REJECT_COUNTS_SQL),
+    "price_spread_daily": (jobs.price_spread_daily, reports.PRICE_SPREAD_DAILY_SQL),
+    "seller_concentration": (jobs.seller_concentration, reports.SELLER_CONCENTRATION_SQL),
     "fresh_snapshots_stream": (stream_jobs.fresh_snapshots_stream, manifests.FRESH_SNAPSHOTS_SQL),
     "ingest_snapshots_stream": (stream_jobs.ingest_snapshots_stream, ingest.INGEST_SNAPSHOTS_SQL),
     "window_stats_stream": (stream_jobs.window_stats_stream, monitor.WINDOW_STATS_SQL),
