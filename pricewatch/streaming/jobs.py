@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewatch import schemas
 from pricewatch.sources import tables
-from pricewatch.sources.paths import run_dir
+from pricewatch.sources.paths import run_dir, ship_package
 from pricewatch.streaming import ingest as SI
 from pricewatch.streaming import long_window as LW
 from pricewatch.streaming import monitor as SM
@@ -39,6 +39,7 @@ def _land_polls_in_two(spark: SparkSession, tables_dir: str, landing: str) -> No
 
 
 def fresh_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     out = run_dir(spark, "fresh_snapshots_stream")
     landing, sink, ckpt = (os.path.join(out, p) for p in ("landing", "fresh", "checkpoint"))
     _land_polls_in_two(spark, tables_dir, landing)
@@ -51,6 +52,7 @@ def fresh_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     out = run_dir(spark, "ingest_snapshots_stream")
     landing, ckpt = os.path.join(out, "landing"), os.path.join(out, "checkpoint")
     listings, rejects = os.path.join(out, "listings"), os.path.join(out, "rejects")
@@ -64,6 +66,7 @@ def ingest_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     out = run_dir(spark, "window_stats_stream")
     sink, ckpt = os.path.join(out, "stats"), os.path.join(out, "checkpoint")
 
@@ -76,6 +79,7 @@ def window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     out = run_dir(spark, "price_monitor")
     sink, ckpt = os.path.join(out, "notifications"), os.path.join(out, "checkpoint")
 
@@ -88,6 +92,7 @@ def price_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def long_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     out = run_dir(spark, "long_window_stream")
     panes, windows = os.path.join(out, "panes"), os.path.join(out, "windows")
     ckpt = os.path.join(out, "checkpoint")

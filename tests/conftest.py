@@ -26,11 +26,12 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", shared)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
+    # Jobs write under the session's shared folder; give the tests one only when none is set.
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.conf.set("spark.checkpoint.dir", shared)
         session.sparkContext.setCheckpointDir(shared)
     yield session
     session.stop()
