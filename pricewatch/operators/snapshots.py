@@ -27,7 +27,11 @@ def resolve_snapshots(accepted: DataFrame, snapshots: DataFrame, how: str = "inn
     with ``body`` NULL.
     """
     docs = snapshots.select("url", "lastModified", "body")
-    return accepted.join(docs, on=["url", "lastModified"], how=how).dropDuplicates(["feed", "seq"])
+    joined = accepted.join(docs, on=["url", "lastModified"], how=how)
+    # A poll names one file, so its copies agree on url and version too;
+    # dropping them by all four keys reuses the join's partitioning and the
+    # documents are shuffled only once.
+    return joined.dropDuplicates(["url", "lastModified", "feed", "seq"])
 
 
 def flatten_listings(decoded: DataFrame, keys: tuple[str, ...] = ("url", "lastModified")) -> DataFrame:
