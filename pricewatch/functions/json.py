@@ -57,9 +57,26 @@ FILE_OK = _all_members("x", ("lastModified",), ("url",))
 REALM_OK = _all_members("x", (), ("name", "slug"))
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL for NULL or unparsable text."""
-    return F.try_parse_json(text)
+# Spark's JSON parser stops after the first complete value and ignores what
+# follows, so "[1] x" or "{...}}" would parse.  The text is therefore parsed
+# inside a guard array, [text, "\u0000end"]: the document is whole only when
+# the guard is the second and last element.
+_GUARD = "\u0000end"
+_GUARD_JSON = '"\\u0000end"'
+
+
+def with_parsed(df, text: Column, name: str = "__v"):
+    """Add column ``name``: the text parsed into a VARIANT, NULL unless it is one whole JSON value.
+
+    The text is parsed once; a NULL, unparsable or trailing-garbage text gives NULL.
+    """
+    wrapped = df.withColumn("__w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _GUARD_JSON + "]"))))
+    whole = F.coalesce(
+        (F.expr("try_variant_get(__w, '$[1]', 'string')") == F.lit(_GUARD))
+        & F.expr("try_variant_get(__w, '$[2]', 'variant') IS NULL"),
+        F.lit(False),
+    )
+    return wrapped.withColumn(name, F.when(whole, F.expr("try_variant_get(__w, '$[0]', 'variant')"))).drop("__w")
 
 
 def _array(var_col: str, path: str) -> str:

@@ -22,7 +22,7 @@ def decode_manifests(manifests: DataFrame) -> DataFrame:
     Input: one row per poll (``feed, seq, body`` and any other columns, which
     are kept).  An empty file list is valid.
     """
-    parsed = manifests.withColumn("__v", J.parse(F.col("body")))
+    parsed = J.with_parsed(manifests, F.col("body"))
     files, reason = J.decode_manifest("__v")
     keep = [c for c in manifests.columns if c != "body"]
     return J.evaluate_once(parsed, keep, {"files": files, "reject_reason": reason})

@@ -36,7 +36,7 @@ def decode_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
     (plus ``topic``); ``auctions`` is NULL unless the message is valid.
     """
     records = distinct_messages(messages) if distinct else messages
-    parsed = records.withColumn("__v", J.parse(F.col("value").cast("string"))).select(
+    parsed = J.with_parsed(records, F.col("value").cast("string")).select(
         "partition", "offset", key_to_item(F.col("key")).alias("item"), "timestamp", "topic", "__v"
     )
     auctions, reason = J.decode_listing_array("__v")

@@ -12,7 +12,7 @@ from pricewatch.schemas import LISTING_FIELDS
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Strictly decode each document, all or nothing: ``realms``, ``auctions``, ``reject_reason``."""
-    parsed = snapshots.withColumn("__v", J.parse(F.col("body")))
+    parsed = J.with_parsed(snapshots, F.col("body"))
     realms, auctions, reason = J.decode_snapshot("__v")
     keep = [c for c in snapshots.columns if c != "body"]
     return J.evaluate_once(parsed, keep, {"realms": realms, "auctions": auctions, "reject_reason": reason})

@@ -64,6 +64,11 @@ MESSAGE_CASES = [
     (GOOD.replace('"buyout": 219997', '"buyout": 9223372036854775808'), "schema_mismatch"),
     (GOOD.replace('"buyout"', '"Buyout"'), "schema_mismatch"),
     ("[{", "malformed_json"),
+    (GOOD + " x", "malformed_json"),
+    (GOOD + GOOD, "malformed_json"),
+    (GOOD + "]", "malformed_json"),
+    (GOOD[1:-1] + "]", "malformed_json"),
+    (" " + GOOD + "\n", None),
     (GOOD.replace('"', "'"), "malformed_json"),
     (None, "malformed_json"),
 ]
@@ -106,6 +111,8 @@ MANIFEST = '{"files":[{"url":"https://h/auction-data/abc/auctions.json","lastMod
         (MANIFEST.replace('"url"', '"URL"'), "schema_mismatch", None),
         ("[" + MANIFEST + "]", "schema_mismatch", None),
         ('{"files":[{', "malformed_json", None),
+        (MANIFEST + "}", "malformed_json", None),
+        ("null", "schema_mismatch", None),
         (None, "malformed_json", None),
     ],
 )
@@ -135,6 +142,7 @@ SNAPSHOT = """{
         ('{"realms": [], "auctions": []}', None),
         ("{}", "schema_mismatch"),
         (SNAPSHOT[:40], "malformed_json"),
+        (SNAPSHOT + SNAPSHOT, "malformed_json"),
     ],
 )
 def test_snapshot_decoding(spark, body, reason):
