@@ -127,6 +127,13 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish one keyed message per item and snapshot to a topic folder and read the records back."""
+    out = run_dir(spark, "publish_messages")
+    write_topic_files(_records(spark, tables_dir), out, batch_id=0, headers=("feed", "seq"))
+    return _published_back(spark, out)
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MSG.publish_messages(tables.read_listings(spark, tables_dir))
 
 
@@ -143,7 +150,7 @@ def _published_back(spark: SparkSession, folder: str) -> DataFrame:
 def write_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish to a topic folder twice (the second write replaces the first) and read back."""
     out = run_dir(spark, "write_messages")
-    records = publish_messages(spark, tables_dir)
+    records = _records(spark, tables_dir)
     for _ in range(2):
         write_topic_files(records, out, batch_id=0, headers=("feed", "seq"))
     return _published_back(spark, out)

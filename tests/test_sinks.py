@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from pricewatch import jobs
+from pricewatch.operators import messages as MSG
 from pricewatch.plans import monitor as MON
 from pricewatch.sources import tables
 from pricewatch.sources.topic import read_topic_files, write_topic_files
@@ -42,7 +43,7 @@ def test_archive_rewrite_gives_the_same_rows(spark):
 
 
 def test_topic_folder_write_is_idempotent_per_batch(spark, scratch):
-    records = jobs.publish_messages(spark, data_dir("sf0.001")).select("key", "value", "timestamp")
+    records = MSG.publish_messages(tables.read_listings(spark, data_dir("sf0.001"))).select("key", "value", "timestamp")
     folder = os.path.join(scratch, "topic")
     write_topic_files(records, folder, batch_id=3)
     write_topic_files(records, folder, batch_id=3)
@@ -51,3 +52,12 @@ def test_topic_folder_write_is_idempotent_per_batch(spark, scratch):
     assert back.select("topic", "partition", "offset").distinct().count() == back.count()
     per_item = back.groupBy("key").agg(F.countDistinct("partition").alias("p"))
     assert per_item.where("p > 1").count() == 0
+
+
+def test_published_records_read_back_exactly(spark):
+    from collections import Counter
+
+    computed = MSG.publish_messages(tables.read_listings(spark, data_dir("odd")))
+    back = jobs.publish_messages(spark, data_dir("odd"))
+    assert back.columns == computed.columns
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, computed.collect()))
