@@ -32,10 +32,12 @@ from pricewatch.streaming.replay import (
 def _land_polls_in_two(spark: SparkSession, tables_dir: str, landing: str) -> None:
     """Land polls as two files, earlier and later seq, so they arrive in two micro-batches."""
     polls = tables.read_polls(spark, tables_dir)
-    split = polls.agg(F.percentile_approx("seq", 0.5).alias("m"))
-    staged = polls.crossJoin(F.broadcast(split))
-    land(staged.where(F.col("seq") <= F.col("m")).drop("m").coalesce(1), landing)
-    land(staged.where(F.col("seq") > F.col("m")).drop("m").coalesce(1), landing)
+    middle = polls.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    if middle is None:
+        land(polls.coalesce(1), landing)
+        return
+    land(polls.where(F.col("seq") <= F.lit(middle)).coalesce(1), landing)
+    land(polls.where(F.col("seq") > F.lit(middle)).coalesce(1), landing)
 
 
 def fresh_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
