@@ -29,24 +29,23 @@ from pricewatch.streaming.replay import (
 )
 
 
-def _land_polls_in_two(spark: SparkSession, tables_dir: str, landing: str) -> None:
-    """Land polls as two files, earlier and later seq, so they arrive in two micro-batches."""
+def _poll_halves(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    """Polls split at the median seq: earlier polls land first, later ones after a restart."""
     polls = tables.read_polls(spark, tables_dir)
     middle = polls.agg(F.percentile_approx("seq", 0.5)).first()[0]
     if middle is None:
-        land(polls.coalesce(1), landing)
-        return
-    land(polls.where(F.col("seq") <= F.lit(middle)).coalesce(1), landing)
-    land(polls.where(F.col("seq") > F.lit(middle)).coalesce(1), landing)
+        return [polls]
+    return [polls.where(F.col("seq") <= F.lit(middle)), polls.where(F.col("seq") > F.lit(middle))]
 
 
 def fresh_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     out = run_dir(spark, "fresh_snapshots_stream")
     landing, sink, ckpt = (os.path.join(out, p) for p in ("landing", "fresh", "checkpoint"))
-    _land_polls_in_two(spark, tables_dir, landing)
-    for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
-        polls = spark.readStream.schema(schemas.POLLS).option("maxFilesPerTrigger", "1").parquet(landing)
+    # Each half is processed by its own run, which restarts from the checkpoint.
+    for half in _poll_halves(spark, tables_dir):
+        land(half, landing)
+        polls = spark.readStream.schema(schemas.POLLS).parquet(landing)
         judged = judge_polls(SI.decoded_first_files(polls))
         fresh = judged.where("fresh").select("feed", "seq", "url", "lastModified")
         run_available_now(fresh.writeStream.foreachBatch(batch_writer(sink)).option("checkpointLocation", ckpt))
@@ -58,11 +57,11 @@ def ingest_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "ingest_snapshots_stream")
     landing, ckpt = os.path.join(out, "landing"), os.path.join(out, "checkpoint")
     listings, rejects = os.path.join(out, "listings"), os.path.join(out, "rejects")
-    _land_polls_in_two(spark, tables_dir, landing)
     feeds = tables.read_feeds(spark, tables_dir)
     bodies = tables.read_bodies(spark, tables_dir)
-    for _ in range(2):
-        polls = spark.readStream.schema(schemas.POLLS).option("maxFilesPerTrigger", "1").parquet(landing)
+    for half in _poll_halves(spark, tables_dir):
+        land(half, landing)
+        polls = spark.readStream.schema(schemas.POLLS).parquet(landing)
         run_available_now(SI.start_ingest(polls, feeds, bodies, listings, rejects, ckpt))
     return SI.read_stream_listings(spark, listings)
 
