@@ -26,6 +26,7 @@ from pricewatch.streaming.replay import (
     read_batches,
     replay_messages,
     run_available_now,
+    use_rocksdb_state,
 )
 
 
@@ -40,6 +41,7 @@ def _poll_halves(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
 
 def fresh_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
+    use_rocksdb_state(spark)
     out = run_dir(spark, "fresh_snapshots_stream")
     landing, sink, ckpt = (os.path.join(out, p) for p in ("landing", "fresh", "checkpoint"))
     # Each half is processed by its own run, which restarts from the checkpoint.
@@ -54,6 +56,7 @@ def fresh_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
+    use_rocksdb_state(spark)
     out = run_dir(spark, "ingest_snapshots_stream")
     landing, ckpt = os.path.join(out, "landing"), os.path.join(out, "checkpoint")
     listings, rejects = os.path.join(out, "listings"), os.path.join(out, "rejects")
@@ -68,6 +71,7 @@ def ingest_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
+    use_rocksdb_state(spark)
     out = run_dir(spark, "window_stats_stream")
     sink, ckpt = os.path.join(out, "stats"), os.path.join(out, "checkpoint")
 
@@ -81,6 +85,7 @@ def window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
+    use_rocksdb_state(spark)
     out = run_dir(spark, "price_monitor")
     sink, ckpt = os.path.join(out, "notifications"), os.path.join(out, "checkpoint")
 
@@ -94,6 +99,7 @@ def price_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def long_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
+    use_rocksdb_state(spark)
     out = run_dir(spark, "long_window_stream")
     panes, windows = os.path.join(out, "panes"), os.path.join(out, "windows")
     ckpt = os.path.join(out, "checkpoint")

@@ -72,8 +72,9 @@ def start_monitor(
     own folder, so documents are never duplicated, and offsets and window
     state live in ``checkpoint``.
     """
-    from pricewatch.streaming.replay import batch_writer
+    from pricewatch.streaming.replay import batch_writer, use_rocksdb_state
 
+    use_rocksdb_state(records.sparkSession)
     docs = notification_stream(records, window, slide, threshold, delay)
     return (
         docs.writeStream.foreachBatch(batch_writer(sink_path))

@@ -30,6 +30,23 @@ SENTINEL_VALUE = (
 )
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names another state store.
+
+    Window and deduplication state grows with items and windows; RocksDB keeps
+    it off the JVM heap and commits incrementally.  A checkpoint keeps the
+    provider it was created with, so a restarted query is unaffected.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current in (None, "", DEFAULT_PROVIDER):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def land(df: DataFrame, folder: str) -> None:
     """Append rows to a stream's source folder as new files."""
     df.write.mode("append").parquet(folder)
