@@ -160,13 +160,13 @@ def load_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, write the rejects, publish the item messages to a topic folder and read them back."""
     out = run_dir(spark, "load_topic")
     result = _ingest(spark, tables_dir)
-    judged = result.snapshots.persist(StorageLevel.MEMORY_AND_DISK)
+    assessed = result.snapshots.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         I.write_rejects(result.rejects, I.rejects_dir(out))
         records = MSG.publish_messages(result.listings)
         write_topic_files(records, os.path.join(out, "topic"), batch_id=0, headers=("feed", "seq"))
     finally:
-        judged.unpersist()
+        assessed.unpersist()
     return _published_back(spark, os.path.join(out, "topic"))
 
 

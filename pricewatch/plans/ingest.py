@@ -55,7 +55,7 @@ def reject_rows(df: DataFrame, reason, with_file: bool = True) -> DataFrame:
     )
 
 
-def judge_snapshots(accepted: DataFrame, bodies: DataFrame) -> DataFrame:
+def assess_snapshots(accepted: DataFrame, bodies: DataFrame) -> DataFrame:
     """Look up and decode the document of each accepted file.
 
     Output: the accepted columns plus ``auctions`` and ``reject_reason``
@@ -74,11 +74,11 @@ def ingest(polls: DataFrame, bodies: DataFrame, feeds: DataFrame) -> IngestResul
     fresh = M.fresh_snapshots(M.first_manifest_file(decoded))
     checked = M.check_urls(fresh, feeds)
     refused = reject_rows(checked.where(~F.col("allowed_ok")), F.lit(URL_REFUSED))
-    judged = judge_snapshots(checked.where("allowed_ok").drop("allowed_ok"), bodies)
-    snapshot_rejects = reject_rows(judged.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"))
-    listings = S.flatten_listings(judged, keys=("feed", "seq")).select(*LISTING_COLUMNS)
+    assessed = assess_snapshots(checked.where("allowed_ok").drop("allowed_ok"), bodies)
+    snapshot_rejects = reject_rows(assessed.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"))
+    listings = S.flatten_listings(assessed, keys=("feed", "seq")).select(*LISTING_COLUMNS)
     rejects = manifest_rejects.unionByName(refused).unionByName(snapshot_rejects)
-    return IngestResult(listings=listings, rejects=rejects, snapshots=judged)
+    return IngestResult(listings=listings, rejects=rejects, snapshots=assessed)
 
 
 def write_listings(listings: DataFrame, path: str) -> None:
@@ -94,17 +94,17 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 def run_ingest(polls: DataFrame, bodies: DataFrame, feeds: DataFrame, listings_path: str, rejects_path: str) -> None:
     """Run the ingest and write both tables.
 
-    The judged snapshots feed both outputs, so they are persisted once; both
+    The assessed snapshots feed both outputs, so they are persisted once; both
     writes find the persisted plan fragment in the cache.  A lost executor
     recomputes its blocks from lineage.
     """
     result = ingest(polls, bodies, feeds)
-    judged = result.snapshots.persist(StorageLevel.MEMORY_AND_DISK)
+    assessed = result.snapshots.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_listings(result.listings, listings_path)
         write_rejects(result.rejects, rejects_path)
     finally:
-        judged.unpersist()
+        assessed.unpersist()
 
 
 def read_listings_table(spark: SparkSession, path: str) -> DataFrame:
@@ -120,8 +120,8 @@ def recover_snapshots(rejects: DataFrame, bodies: DataFrame) -> tuple[DataFrame,
     missing = rejects.where(F.col("reason") == SNAPSHOT_MISSING).select(
         "feed", "seq", "url", "lastModified", "received_at"
     ).dropDuplicates(["feed", "seq"])
-    judged = judge_snapshots(missing, scan_snapshots(bodies))
-    good = judged.where(F.col("reject_reason").isNull())
+    assessed = assess_snapshots(missing, scan_snapshots(bodies))
+    good = assessed.where(F.col("reject_reason").isNull())
     listings = S.flatten_listings(good, keys=("feed", "seq")).select(*LISTING_COLUMNS)
     return listings, good.select("feed", "seq")
 
@@ -183,7 +183,7 @@ checked AS (
   FROM fresh LEFT JOIN feeds ON fresh.feed = feeds.feed
 ),
 docs AS (SELECT url, lastModified, any_value(body) AS body FROM {bodies} GROUP BY url, lastModified),
-judged AS (
+assessed AS (
   SELECT c.feed, c.seq, c.received_at, c.url, c.lastModified, j,
          CASE WHEN d.body IS NULL THEN 'snapshot_missing'
               WHEN j IS NULL THEN 'malformed_json'
@@ -198,14 +198,14 @@ rejects AS (
   UNION ALL
   SELECT feed, seq, 'url_refused', url, lastModified FROM checked WHERE NOT ok
   UNION ALL
-  SELECT feed, seq, reason, url, lastModified FROM judged WHERE reason IS NOT NULL
+  SELECT feed, seq, reason, url, lastModified FROM assessed WHERE reason IS NOT NULL
 ),
 listings AS (
   SELECT feed, seq, make_timestamp(lastModified * 1000) AS event_ts, CAST(pos AS INTEGER) AS pos,
          {DUCK_LISTING_VALUES}
   FROM (
     SELECT feed, seq, lastModified, unnest(l) AS e, unnest(range(len(l))) AS pos
-    FROM (SELECT feed, seq, lastModified, json_extract(j, '$.auctions[*]') AS l FROM judged WHERE reason IS NULL)
+    FROM (SELECT feed, seq, lastModified, json_extract(j, '$.auctions[*]') AS l FROM assessed WHERE reason IS NULL)
   )
 )
 {select}

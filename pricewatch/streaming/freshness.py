@@ -3,8 +3,8 @@
 Each feed keeps one number in the checkpointed state store: the largest
 first-file version seen so far (starting at 0).  Within a micro-batch a
 feed's polls are taken in ``seq`` order.  A poll arriving after a larger
-``seq`` of its feed was processed is judged against the current mark.  A
-landed copy of a poll that was already judged cannot pass again, since its
+``seq`` of its feed was processed is assessed against the current mark.  A
+landed copy of a poll that was already assessed cannot pass again, since its
 version is at most the mark.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-JUDGED_SCHEMA = (
+ASSESSED_SCHEMA = (
     "feed string, seq long, received_at timestamp, url string, lastModified long, "
     "reject_reason string, fresh boolean"
 )
@@ -26,8 +26,8 @@ MARK_SCHEMA = "mark long"
 NO_VERSION = -(1 << 63)
 
 
-def judge_feed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Judge one feed's decoded polls of a micro-batch against its mark, then move the mark."""
+def assess_feed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Assess one feed's decoded polls of a micro-batch against its mark, then move the mark."""
     mark = int(state.get[0]) if state.exists else 0
     polls = pd.concat(list(batches), ignore_index=True)
     polls = polls.drop_duplicates(subset=["seq"]).sort_values("seq", kind="stable").reset_index(drop=True)
@@ -42,7 +42,7 @@ def judge_feed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     yield polls[["feed", "seq", "received_at", "url", "lastModified", "reject_reason", "fresh"]]
 
 
-def judge_polls(decoded_first: DataFrame) -> DataFrame:
+def assess_polls(decoded_first: DataFrame) -> DataFrame:
     """Apply the per-feed mark to a stream of decoded polls.
 
     Input columns: ``feed, seq, received_at, url, lastModified, reject_reason``
@@ -56,7 +56,7 @@ def judge_polls(decoded_first: DataFrame) -> DataFrame:
         F.col("lastModified").isNotNull().alias("has_file"),
         "reject_reason",
     )
-    judged = staged.groupBy("feed").applyInPandasWithState(
-        judge_feed, JUDGED_SCHEMA, MARK_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    assessed = staged.groupBy("feed").applyInPandasWithState(
+        assess_feed, ASSESSED_SCHEMA, MARK_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return judged.withColumn("lastModified", F.when(F.col("url").isNotNull(), F.col("lastModified")))
+    return assessed.withColumn("lastModified", F.when(F.col("url").isNotNull(), F.col("lastModified")))

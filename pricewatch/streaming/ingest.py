@@ -4,8 +4,8 @@ Polls stream in; bodies and feeds are lookups that land before the polls
 naming them.  Per micro-batch:
 
 1. manifests are decoded (stateless) and their first file taken;
-2. each feed's polls are judged against its freshness mark, kept in the
-   checkpointed state store (``freshness.judge_polls``);
+2. each feed's polls are assessed against its freshness mark, kept in the
+   checkpointed state store (``freshness.assess_polls``);
 3. in ``foreachBatch``, fresh files are checked against the feed's allowed
    text, looked up among the bodies by URL and version, decoded strictly and
    flattened; listings and rejects are written to ``batch_id=N`` folders, so
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pricewatch.functions.keys import utc_date
 from pricewatch.operators import manifests as M
 from pricewatch.operators import snapshots as S
-from pricewatch.plans.ingest import URL_REFUSED, reject_rows, judge_snapshots
+from pricewatch.plans.ingest import URL_REFUSED, reject_rows, assess_snapshots
 from pricewatch.schemas import LISTING_COLUMNS
-from pricewatch.streaming.freshness import judge_polls
+from pricewatch.streaming.freshness import assess_polls
 
 
 def decoded_first_files(polls: DataFrame) -> DataFrame:
@@ -42,17 +42,17 @@ def decoded_first_files(polls: DataFrame) -> DataFrame:
 def ingest_batch(
     feeds: DataFrame, bodies: DataFrame, listings_path: str, rejects_path: str
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` step: resolve, decode and write one micro-batch of judged polls."""
+    """The ``foreachBatch`` step: resolve, decode and write one micro-batch of assessed polls."""
 
-    def run(judged: DataFrame, batch_id: int) -> None:
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    def run(assessed: DataFrame, batch_id: int) -> None:
+        assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fresh = judged.where("fresh").select("feed", "seq", "received_at", "url", "lastModified")
+            fresh = assessed.where("fresh").select("feed", "seq", "received_at", "url", "lastModified")
             checked = M.check_urls(fresh, feeds)
-            snaps = judge_snapshots(checked.where("allowed_ok").drop("allowed_ok"), bodies)
+            snaps = assess_snapshots(checked.where("allowed_ok").drop("allowed_ok"), bodies)
             listings = S.flatten_listings(snaps, keys=("feed", "seq")).select(*LISTING_COLUMNS)
             rejects = (
-                reject_rows(judged.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"), False)
+                reject_rows(assessed.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"), False)
                 .unionByName(reject_rows(checked.where(~F.col("allowed_ok")), F.lit(URL_REFUSED)))
                 .unionByName(reject_rows(snaps.where(F.col("reject_reason").isNotNull()), F.col("reject_reason")))
             )
@@ -64,7 +64,7 @@ def ingest_batch(
             )
             rejects.write.mode("overwrite").parquet(os.path.join(rejects_path, batch))
         finally:
-            judged.unpersist()
+            assessed.unpersist()
 
     return run
 
@@ -78,9 +78,9 @@ def start_ingest(
     checkpoint: str,
 ):
     """The stream writer of the continuous ingest (not yet started)."""
-    judged = judge_polls(decoded_first_files(polls_stream))
+    assessed = assess_polls(decoded_first_files(polls_stream))
     return (
-        judged.writeStream.foreachBatch(ingest_batch(feeds, bodies, listings_path, rejects_path))
+        assessed.writeStream.foreachBatch(ingest_batch(feeds, bodies, listings_path, rejects_path))
         .option("checkpointLocation", checkpoint)
     )
 

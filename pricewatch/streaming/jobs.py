@@ -19,7 +19,7 @@ from pricewatch.sources.paths import run_dir, ship_package
 from pricewatch.streaming import ingest as SI
 from pricewatch.streaming import long_window as LW
 from pricewatch.streaming import monitor as SM
-from pricewatch.streaming.freshness import judge_polls
+from pricewatch.streaming.freshness import assess_polls
 from pricewatch.streaming.replay import (
     batch_writer,
     land,
@@ -48,8 +48,8 @@ def fresh_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     for half in _poll_halves(spark, tables_dir):
         land(half, landing)
         polls = spark.readStream.schema(schemas.POLLS).parquet(landing)
-        judged = judge_polls(SI.decoded_first_files(polls))
-        fresh = judged.where("fresh").select("feed", "seq", "url", "lastModified")
+        assessed = assess_polls(SI.decoded_first_files(polls))
+        fresh = assessed.where("fresh").select("feed", "seq", "url", "lastModified")
         run_available_now(fresh.writeStream.foreachBatch(batch_writer(sink)).option("checkpointLocation", ckpt))
     return read_batches(spark, sink).select("feed", "seq", "url", "lastModified")
 

@@ -14,7 +14,7 @@ from pricewatch.operators.manifests import decode_manifests, first_manifest_file
 from pricewatch.operators.windows import window_stats
 from pricewatch.streaming import long_window as LW
 from pricewatch.streaming import monitor as SM
-from pricewatch.streaming.freshness import judge_polls
+from pricewatch.streaming.freshness import assess_polls
 from pricewatch.streaming.ingest import decoded_first_files
 from pricewatch.streaming.replay import batch_writer, land, read_batches, run_available_now, sentinel_message
 
@@ -114,7 +114,7 @@ def test_freshness_state_survives_restart(spark, scratch):
 
     def run():
         polls = spark.readStream.schema(schemas.POLLS).parquet(landing)
-        fresh = judge_polls(decoded_first_files(polls)).where("fresh").select("feed", "seq", "lastModified")
+        fresh = assess_polls(decoded_first_files(polls)).where("fresh").select("feed", "seq", "lastModified")
         run_available_now(fresh.writeStream.foreachBatch(batch_writer(sink)).option("checkpointLocation", ckpt))
 
     land(spark.createDataFrame(rows[:4], schemas.POLLS), landing)
