@@ -245,19 +245,23 @@ def _areas(signed: DataFrame, percent: int, work: Workspace) -> DataFrame:
 
     Similar documents always share an area, so only areas need comparing.
     """
-    postings = signed.where("class is not null").select("class", "n", "matches", F.explode("prefix").alias("shingle"))
+    sizes = signed.where("class is not null").groupBy("class").agg(F.first("n").alias("n"), F.first("matches").alias("matches"))
+    # The smallest set that can be similar to one of n asks for the fewest matches.
+    smallest = F.ceil(F.col("n") * percent / 100)
+    least = F.ceil(smallest * percent / 100)
+    fewest = sizes.select("class", (1 + least - F.ceil(least * percent / 100)).alias("fewest"))
+    postings = signed.select("class", F.explode("prefix").alias("shingle")).where("class is not null and shingle is not null")
     for turn in range(PEELINGS):
-        shared = postings.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        met = postings.join(shared.select("shingle"), "shingle").distinct()
-        # The smallest set that can be similar to one of n asks for the fewest matches.
-        smallest = F.ceil(F.col("n") * percent / 100)
-        least = F.ceil(smallest * percent / 100)
-        fewest = 1 + least - F.ceil(least * percent / 100)
-        enough = met.groupBy("class", "n").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") >= fewest)
+        # Each table is dealt by its key once; counting and joining back share that exchange.
+        dealt = postings.repartition("shingle")
+        shared = dealt.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        met = dealt.join(shared.select("shingle"), "shingle").distinct().repartition("class")
+        counts = met.groupBy("class").agg(F.count(F.lit(1)).alias("met"))
+        enough = counts.join(fewest, "class").where("met >= fewest")
         postings = work.keep(met.join(enough.select("class"), "class"), f"postings-{turn}")
 
     documents = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"), F.min("class").alias("low"))
-    spread = postings.join(documents, "shingle")
+    spread = postings.join(documents, "shingle").join(sizes, "class")
     around = spread.where(F.col("documents") > COMMON).select(F.col("class").alias("a"), F.col("low").alias("b")).distinct()
     rare = spread.where(F.col("documents") <= COMMON).select("shingle", "class", "n", "matches")
     other = rare.toDF("shingle", "other", "other_n", "other_matches")
