@@ -51,3 +51,15 @@ def connected_components(links: DataFrame, work: Workspace, name: str) -> DataFr
         before, turn = after, turn + 1
     ends = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return ends.union(now.select("b", "b")).distinct()
+
+
+def with_component(rows: DataFrame, links: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """Add ``component_id``, the smallest ``id`` that each row's class can reach by links.
+
+    ``rows`` has ``id`` and ``class``; rows of one class belong together, and ``links`` joins
+    classes.  A row without a class is its own component.
+    """
+    classes = connected_components(links, work, name).toDF("class", "joined")
+    joined = rows.join(classes, "class", "left").withColumn("joined", F.coalesce("joined", "class"))
+    lowest = joined.where("joined is not null").groupBy("joined").agg(F.min("id").alias("low"))
+    return joined.join(lowest, "joined", "left").withColumn("component_id", F.coalesce("low", "id")).drop("joined", "low")

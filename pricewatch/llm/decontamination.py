@@ -47,12 +47,12 @@ def benchmark_windows(items: DataFrame, id_col: str = "item_id", text_col: str =
     )
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every occurrence of a benchmark window in ``docs (id, digest, text)``.
+def locate(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Occurrences of ``known`` windows in ``docs (id, digest, text)``.
 
-    Returns ``(id, digest, start, length, window)``, with ``start`` counted in words from 1.
+    Returns ``(id, digest, words, start, length, window)``: the document's words, and where the
+    window starts in them, counted from 1.
     """
-    known = benchmark_windows(items, "item", "text", window).drop("item").distinct()
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     scanned = docs.select("id", "digest", words_of(F.col("text")).alias("words"))
@@ -60,10 +60,16 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     start = F.col("pos") - F.col("offset") + 1
     whole = lower_ascii(F.array_join(F.slice("words", F.greatest(start, F.lit(1)), F.col("length")), " "))
     met = placed.join(known, (lower_ascii(F.col("word")) == F.col("anchor")) & (start >= 1) & (whole == F.col("window")))
-    return met.select("id", "digest", start.alias("start"), "length", "window")
+    return met.select("id", "digest", "words", start.alias("start"), "length", "window")
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Every occurrence of an item's windows in ``docs (id, digest, text)``, without the words."""
+    known = benchmark_windows(items, "item", "text", window).drop("item").distinct()
+    return locate(docs, known).drop("words")
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
 
 
@@ -79,7 +85,7 @@ def contamination(
     columns ``item_id`` and ``text``.
     """
     items = items.where("item_id is not null").select(F.col("item_id").cast("string").alias("item"), "text")
-    keyed = _keyed(docs, id_col, text_col)
+    keyed = keyed_texts(docs, id_col, text_col)
     found = find_passages(keyed, items, window).distinct()
     names = benchmark_windows(items, "item", "text", window).select("item", "window").distinct()
     which = found.select("id", "digest", "window").distinct().join(names, "window").groupBy("id", "digest").agg(
@@ -102,7 +108,7 @@ def contamination(
 def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """Drop the documents that hold a benchmark passage; the others keep all their columns."""
     items = items.where("item_id is not null").select(F.col("item_id").alias("item"), "text")
-    found = find_passages(_keyed(docs, id_col, text_col), items, window).select(
+    found = find_passages(keyed_texts(docs, id_col, text_col), items, window).select(
         F.col("id").alias("__hit_id"), F.col("digest").alias("__hit_digest")
     ).distinct()
     same = docs[id_col].eqNullSafe(F.col("__hit_id")) & (F.xxhash64(docs[text_col]) == F.col("__hit_digest"))

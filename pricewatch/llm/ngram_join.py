@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.components import connected_components
+from pricewatch.llm.components import connected_components, with_component
 from pricewatch.llm.hashing import Shingles, mix, text_slices, word_hashes, word_shingles
 from pricewatch.llm.tables import Workspace
 
@@ -314,10 +314,5 @@ def similar_documents(
     found = texts.join(shown, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("digest") == F.col("row_digest")))
     found = work.keep(found.select("class", "matches", "prefix", "text"), "compared-texts")
     links = _verify(found.join(_units(areas), "class"), size, percent)
-    classes = connected_components(links, work, "links").toDF("class", "joined")
-
-    rows = signed.select("id", "n", "class").join(classes, "class", "left").withColumn("joined", F.coalesce("joined", "class"))
-    lowest = rows.where("joined is not null").groupBy("joined").agg(F.min("id").alias("low"))
-    return rows.join(lowest, "joined", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("low", "id").alias("component_id")
-    )
+    rows = with_component(signed.select("id", "n", "class"), links, work, "links")
+    return rows.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")

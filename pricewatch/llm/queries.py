@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm import decontamination, line_dedup, mixing, ngram_join, toxicity
-from pricewatch.llm.tables import read_table
+from pricewatch.llm import decontamination, embedding_dedup, html_text, license_scan, line_dedup, mixing, ngram_join, token_counts, toxicity
+from pricewatch.llm.tables import Workspace, read_table
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,6 +25,36 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+MAX_TOKENS = 2048
+
+
+def token_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document and whether it exceeds a context of ``MAX_TOKENS``.
+
+    Each run keeps its counts in a new table, so its result never depends on earlier runs.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    cache = os.path.join(Workspace(spark, "token-counts").path, "counts")
+    counted = token_counts.count_tokens(docs, tokenizer, cache, blank_separated=True)
+    return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-copies among the vectors of each label, at a cosine of 0.93 or more."""
+    return embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in every document."""
+    return license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
 def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that repeat an earlier passage of three or more lines."""
     return line_dedup.without_repeated_lines(read_table(spark, tables_dir, "documents"))
