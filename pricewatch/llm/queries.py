@@ -7,10 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm import decontamination, embedding_dedup, html_text, license_scan, line_dedup, mixing, ngram_join, token_counts, toxicity
+from pricewatch.llm import decontamination, embedding_dedup, html_text, license_scan, line_dedup, mixing, ngram_join, passage_dedup, token_counts, toxicity
 from pricewatch.llm.tables import Workspace, read_table
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    found = passage_dedup.without_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score, with the labelled examples that led to it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
