@@ -18,7 +18,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 3
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 """Texts are hashed in slices of about this many bytes; one longer text forms its own slice."""
 
 _BYTE_VALUES = np.random.default_rng(20240304).integers(1, 1 << 63, 256, dtype=np.uint64) * 2 + 1

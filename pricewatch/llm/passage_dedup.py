@@ -33,7 +33,7 @@ from pricewatch.llm.tables import Workspace
 
 LENGTH = 400
 GRAM = 64
-SHARD_SEGMENTS = 1024
+SHARD_SEGMENTS = 512
 """Segments in a shard on average; one segment has at most ``2 * LENGTH`` bytes."""
 MANY_SEGMENTS = 4096
 

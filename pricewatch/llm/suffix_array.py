@@ -34,7 +34,7 @@ def _smaller(text: np.ndarray) -> np.ndarray:
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, int]:
     """Dense ranks of the keys and how many differ."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     new = np.empty(len(keys), dtype=np.int64)
     sorted_keys = keys[order]
     new[order] = np.cumsum(np.concatenate([[0], sorted_keys[1:] != sorted_keys[:-1]]))
@@ -47,24 +47,36 @@ def _sorted_leftmost(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray,
     ends = np.append(starts[1:], n - 1)
     code = np.zeros(n + _CODES, dtype=np.int64)
     code[:n] = 2 * text.astype(np.int64) + smaller + 1
+    packed = np.zeros(n, dtype=np.int64)
+    for k in range(_CODES):
+        packed = (packed << _CODE_BITS) | code[k : k + n]
     names = np.zeros(count, dtype=np.int64)
     for first in range(0, int((ends - starts).max()) + 1, _CODES):
         longer = np.flatnonzero(starts + first <= ends)
-        packed = np.zeros(len(longer), dtype=np.int64)
         at = starts[longer] + first
-        for k in range(_CODES):
-            packed = (packed << _CODE_BITS) | np.where(at + k <= ends[longer], code[np.minimum(at + k, n)], 0)
+        beyond = np.maximum(_CODES - 1 - (ends[longer] - at), 0) * _CODE_BITS
         step = np.zeros(count, dtype=np.int64)
-        step[longer], _ = _ranks(packed)
-        step[longer] += 1
-        names, different = _ranks(names * (count + 2) + step)
+        step[longer] = _ranks(packed[at] >> beyond << beyond)[0] + 1
+        names, _ = _ranks(names * (count + 2) + step)
+    # From here a name is the number of smaller ones, so names that differ from all stay as they are.
+    names = np.searchsorted(np.sort(names), names)
+    alone = np.bincount(names, minlength=count) == 1
     reach = 1
-    while different < count and reach * 2 < enough:  # a name covers two symbols at least
-        after = np.zeros(count, dtype=np.int64)
-        after[:-reach] = names[reach:] + 1
-        names, different = _ranks(names * (count + 2) + after)
+    while reach * 2 < enough:  # a name covers two symbols at least
+        tied = np.flatnonzero(~alone[names])
+        if not len(tied):
+            break
+        after = np.where(tied + reach < count, names[np.minimum(tied + reach, count - 1)] + 1, 0)
+        keys = names[tied] * (count + 2) + after
+        order = np.argsort(keys)
+        keys, group = keys[order], names[tied[order]]
+        at = np.arange(len(keys))
+        first_of_key = np.maximum.accumulate(np.where(np.append(True, keys[1:] != keys[:-1]), at, 0))
+        first_of_group = np.maximum.accumulate(np.where(np.append(True, group[1:] != group[:-1]), at, 0))
+        names[tied[order]] = group + first_of_key - first_of_group
+        alone = np.bincount(names, minlength=count) == 1
         reach *= 2
-    return starts[np.argsort(names, kind="stable")]
+    return starts[np.argsort(names)]
 
 
 def suffix_array(text: np.ndarray, enough: int) -> np.ndarray:
