@@ -25,6 +25,7 @@ from pricewatch.schemas import INTEGER_FIELDS, STRING_FIELDS
 MALFORMED = "malformed_json"
 MISMATCH = "schema_mismatch"
 EMPTY = "empty_message"
+MAX_DOCUMENT_BYTES = 100 << 20
 
 _AUCTION_DDL = (
     "array<struct<auc bigint, item bigint, owner string, ownerRealm string, bid bigint, "
@@ -69,14 +70,21 @@ def with_parsed(df, text: Column, name: str = "__v"):
     """Add column ``name``: the text parsed into a VARIANT, NULL unless it is one whole JSON value.
 
     The text is parsed once; a NULL, unparsable or trailing-garbage text gives NULL.
+    Of a repeated member name the last value counts.  Spark cannot hold a document
+    of more than about 128 MB as a VARIANT; such a text raises an error instead of
+    passing for malformed.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = df.withColumn("__w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _GUARD_JSON + "]"))))
     whole = F.coalesce(
         (F.expr("try_variant_get(__w, '$[1]', 'string')") == F.lit(_GUARD))
         & F.expr("try_variant_get(__w, '$[2]', 'variant') IS NULL"),
         F.lit(False),
     )
-    return wrapped.withColumn(name, F.when(whole, F.expr("try_variant_get(__w, '$[0]', 'variant')"))).drop("__w")
+    value = F.when(whole, F.expr("try_variant_get(__w, '$[0]', 'variant')"))
+    too_large = F.col("__w").isNull() & (F.octet_length(text) > MAX_DOCUMENT_BYTES)
+    value = value.when(too_large, F.raise_error("JSON document too large to decode").cast("variant"))
+    return wrapped.withColumn(name, value).drop("__w")
 
 
 def _array(var_col: str, path: str) -> str:

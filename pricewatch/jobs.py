@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +75,12 @@ def flatten_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.flatten_listings(S.decode_snapshots(scan_snapshots(spark, tables_dir)))
 
 
-def _ingest(spark: SparkSession, tables_dir: str) -> I.IngestResult:
+def _ingest(spark: SparkSession, tables_dir: str, stage: bool = False) -> I.IngestResult:
     return I.ingest(
         tables.read_polls(spark, tables_dir),
         tables.read_bodies(spark, tables_dir),
         tables.read_feeds(spark, tables_dir),
+        stage=stage,
     )
 
 
@@ -159,14 +159,10 @@ def write_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, write the rejects, publish the item messages to a topic folder and read them back."""
     out = run_dir(spark, "load_topic")
-    result = _ingest(spark, tables_dir)
-    assessed = result.snapshots.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        I.write_rejects(result.rejects, I.rejects_dir(out))
-        records = MSG.publish_messages(result.listings)
-        write_topic_files(records, os.path.join(out, "topic"), batch_id=0, headers=("feed", "seq"))
-    finally:
-        assessed.unpersist()
+    result = _ingest(spark, tables_dir, stage=True)
+    I.write_rejects(result.rejects, I.rejects_dir(out))
+    records = MSG.publish_messages(result.listings)
+    write_topic_files(records, os.path.join(out, "topic"), batch_id=0, headers=("feed", "seq"))
     return _published_back(spark, os.path.join(out, "topic"))
 
 

@@ -61,10 +61,9 @@ def alert_onsets(feed: DataFrame, slide: str = config.SLIDE) -> DataFrame:
     """Alerts without an alert of the same item and slope one slide earlier."""
     alerts = alert_rows(feed)
     slide_us = config.duration_micros(slide)
-    previous = alerts.select(
-        "item", "slope", F.timestamp_micros(F.unix_micros("timeStamp") + slide_us).alias("timeStamp")
-    )
-    onsets = alerts.join(previous, ["item", "slope", "timeStamp"], "left_anti")
+    before = F.lag(F.unix_micros("timeStamp")).over(Window.partitionBy("item", "slope").orderBy("timeStamp"))
+    follows = F.coalesce(F.unix_micros("timeStamp") - before == slide_us, F.lit(False))
+    onsets = alerts.withColumn("__follows", follows).where(~F.col("__follows"))
     return onsets.select("item", "slope", "percentageIncrease", "accumAvg", "lastAvg", "timeStamp")
 
 
@@ -116,18 +115,18 @@ def approx_price_quantiles(listing_prices: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def approx_distinct_sellers(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_sellers(listings: DataFrame, log2_size: int = 14) -> DataFrame:
     """Per item and UTC day: distinct listings (exact) and an estimate of distinct sellers.
 
-    Sellers are counted with HyperLogLog++ (``approx_count_distinct``) over the
-    exact (owner, ownerRealm) pair, so the hot item's day needs a fixed-size
-    sketch rather than a set of its sellers.
+    Sellers are counted with a HyperLogLog sketch over the exact (owner, ownerRealm)
+    pair.  It stays small for few sellers and never exceeds ``2**log2_size`` slots,
+    which keeps the standard error below 1%.
     """
     rows = distinct_listings(listings).withColumn("day", utc_date(F.col("event_ts")))
     seller = F.concat_ws("\u0000", F.col("owner"), F.col("ownerRealm"))
     return rows.groupBy("item", "day").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.approx_count_distinct(seller, rsd).alias("sellers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(seller, log2_size)).alias("sellers"),
     )
 
 

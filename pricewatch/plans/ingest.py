@@ -20,7 +20,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,14 +66,20 @@ def assess_snapshots(accepted: DataFrame, bodies: DataFrame) -> DataFrame:
     return decoded.withColumn("reject_reason", reason).drop("__found", "realms")
 
 
-def ingest(polls: DataFrame, bodies: DataFrame, feeds: DataFrame) -> IngestResult:
-    """Build the listings and rejects of a set of polls (lazy DataFrames)."""
+def ingest(polls: DataFrame, bodies: DataFrame, feeds: DataFrame, stage: bool = False) -> IngestResult:
+    """Build the listings and rejects of a set of polls.
+
+    All is lazy unless ``stage`` is set: the decoded snapshots, which feed both tables, are
+    then kept in the session's checkpoint folder.
+    """
     decoded = M.decode_manifests(scan_manifests(polls))
     manifest_rejects = reject_rows(decoded.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"), False)
     fresh = M.fresh_snapshots(M.first_manifest_file(decoded))
     checked = M.check_urls(fresh, feeds)
     refused = reject_rows(checked.where(~F.col("allowed_ok")), F.lit(URL_REFUSED))
     assessed = assess_snapshots(checked.where("allowed_ok").drop("allowed_ok"), bodies)
+    if stage:
+        assessed = assessed.checkpoint(eager=True)
     snapshot_rejects = reject_rows(assessed.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"))
     listings = S.flatten_listings(assessed, keys=("feed", "seq")).select(*LISTING_COLUMNS)
     rejects = manifest_rejects.unionByName(refused).unionByName(snapshot_rejects)
@@ -94,17 +99,18 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 def run_ingest(polls: DataFrame, bodies: DataFrame, feeds: DataFrame, listings_path: str, rejects_path: str) -> None:
     """Run the ingest and write both tables.
 
-    The assessed snapshots feed both outputs, so they are persisted once; both
-    writes find the persisted plan fragment in the cache.  A lost executor
-    recomputes its blocks from lineage.
+    Rejects of these polls from an earlier run are replaced, also where a poll is no longer
+    rejected; rejects of other polls stay.
     """
-    result = ingest(polls, bodies, feeds)
-    assessed = result.snapshots.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_listings(result.listings, listings_path)
-        write_rejects(result.rejects, rejects_path)
-    finally:
-        assessed.unpersist()
+    result = ingest(polls, bodies, feeds, stage=True)
+    write_listings(result.listings, listings_path)
+    rejects = result.rejects.withColumn("day", utc_date(F.col("received_at")))
+    earlier = sinks.try_read(polls.sparkSession, rejects_path)
+    if earlier is not None:
+        others = earlier.join(polls.select("feed", "seq").distinct(), ["feed", "seq"], "left_anti")
+        rejects = rejects.unionByName(others.select(*rejects.columns)).checkpoint(eager=True)
+    # One row per failed poll: small enough to rewrite whole.
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(rejects_path)
 
 
 def read_listings_table(spark: SparkSession, path: str) -> DataFrame:

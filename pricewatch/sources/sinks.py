@@ -23,11 +23,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when it does not exist yet."""
+    """The table at ``path``, or None when it does not exist or has no files yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def upsert_by_key(
@@ -52,6 +54,7 @@ def upsert_by_key(
     if existing is None:
         merged = updates
     else:
+        updates = updates.checkpoint(eager=True)  # used three times below
         touched = updates.select(partition_col).distinct()
         current = existing.join(touched, on=partition_col, how="left_semi")
         kept = current.join(updates.select(key), on=key, how="left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch import config, schemas
+from pricewatch.sources.sinks import try_read
 
 
 def read_topic(
@@ -106,11 +107,14 @@ def write_topic_files(
     Records are placed in topic partitions by a hash of the key, so all of an
     item's records share a partition.  Offsets are unique and rise in write
     order without funnelling a partition through one task: each Spark task
-    numbers its own rows (``monotonically_increasing_id``, below 2**42 for up to
-    512 write tasks) above a base of ``batch_id * 2**42``.  Columns named in
+    numbers its own rows (``monotonically_increasing_id``) above the highest
+    offset of all earlier batches, so a batch written again keeps its start.  Columns named in
     ``headers`` travel as record headers (UTF-8 text), as on the topic.  A
     batch overwrites its own sub-folder, so writing it again leaves one copy.
     """
+    written = try_read(records.sparkSession, folder)
+    last = None if written is None else written.where(F.col("batch") < batch_id).agg(F.max("offset")).first()[0]
+    first = 0 if last is None else last + 1
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
     header_col = F.array(*[
         F.struct(F.lit(h).alias("key"), F.encode(F.col(h).cast("string"), "UTF-8").alias("value")) for h in headers
@@ -120,7 +124,7 @@ def write_topic_files(
         "value",
         F.lit(topic).alias("topic"),
         part.alias("partition"),
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << 42) + F.monotonically_increasing_id()).alias("offset"),
+        (F.lit(first).cast("bigint") + F.monotonically_increasing_id()).alias("offset"),
         "timestamp",
         header_col.alias("headers"),
     )

@@ -26,6 +26,7 @@ from pricewatch.operators import manifests as M
 from pricewatch.operators import snapshots as S
 from pricewatch.plans.ingest import URL_REFUSED, reject_rows, assess_snapshots
 from pricewatch.schemas import LISTING_COLUMNS
+from pricewatch.sources.paths import shared_dir
 from pricewatch.streaming.freshness import assess_polls
 
 
@@ -40,16 +41,24 @@ def decoded_first_files(polls: DataFrame) -> DataFrame:
 
 
 def ingest_batch(
-    feeds: DataFrame, bodies: DataFrame, listings_path: str, rejects_path: str
+    feeds: DataFrame, read_bodies: Callable[[], DataFrame], listings_path: str, rejects_path: str
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` step: resolve, decode and write one micro-batch of assessed polls."""
+    """The ``foreachBatch`` step: resolve, decode and write one micro-batch of assessed polls.
+
+    ``read_bodies`` opens the bodies table anew for each micro-batch, so documents that landed
+    after the query started are found.  Only the span of versions that the batch names is read.
+    """
 
     def run(assessed: DataFrame, batch_id: int) -> None:
+        shared_dir(assessed.sparkSession)  # sets the checkpoint folder when the session has none
         assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fresh = assessed.where("fresh").select("feed", "seq", "received_at", "url", "lastModified")
             checked = M.check_urls(fresh, feeds)
-            snaps = assess_snapshots(checked.where("allowed_ok").drop("allowed_ok"), bodies)
+            low, high = fresh.agg(F.min("lastModified"), F.max("lastModified")).first()
+            bodies = read_bodies().where(F.col("lastModified").between(F.lit(low), F.lit(high)))
+            # Both tables below come from the decoded snapshots; they are decoded once.
+            snaps = assess_snapshots(checked.where("allowed_ok").drop("allowed_ok"), bodies).checkpoint(eager=True)
             listings = S.flatten_listings(snaps, keys=("feed", "seq")).select(*LISTING_COLUMNS)
             rejects = (
                 reject_rows(assessed.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"), False)
@@ -72,7 +81,7 @@ def ingest_batch(
 def start_ingest(
     polls_stream: DataFrame,
     feeds: DataFrame,
-    bodies: DataFrame,
+    read_bodies: Callable[[], DataFrame],
     listings_path: str,
     rejects_path: str,
     checkpoint: str,
@@ -80,7 +89,7 @@ def start_ingest(
     """The stream writer of the continuous ingest (not yet started)."""
     assessed = assess_polls(decoded_first_files(polls_stream))
     return (
-        assessed.writeStream.foreachBatch(ingest_batch(feeds, bodies, listings_path, rejects_path))
+        assessed.writeStream.foreachBatch(ingest_batch(feeds, read_bodies, listings_path, rejects_path))
         .option("checkpointLocation", checkpoint)
     )
 

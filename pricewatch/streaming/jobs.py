@@ -61,11 +61,10 @@ def ingest_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing, ckpt = os.path.join(out, "landing"), os.path.join(out, "checkpoint")
     listings, rejects = os.path.join(out, "listings"), os.path.join(out, "rejects")
     feeds = tables.read_feeds(spark, tables_dir)
-    bodies = tables.read_bodies(spark, tables_dir)
     for half in _poll_halves(spark, tables_dir):
         land(half, landing)
         polls = spark.readStream.schema(schemas.POLLS).parquet(landing)
-        run_available_now(SI.start_ingest(polls, feeds, bodies, listings, rejects, ckpt))
+        run_available_now(SI.start_ingest(polls, feeds, lambda: tables.read_bodies(spark, tables_dir), listings, rejects, ckpt))
     return SI.read_stream_listings(spark, listings)
 
 

@@ -35,6 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricewatch import config
 from pricewatch.functions.arithmetic import window_mean
+from pricewatch.streaming.monitor import WATERMARK_MARGIN_MS
 
 OUT_SCHEMA = "kind string, item long, end_us long, total long, n long, latest long"
 STATE_SCHEMA = "panes binary, done long"
@@ -130,13 +131,15 @@ def long_window_state(slide_us: int, k: int):
             prices = pd.concat(list(batches), ignore_index=True)
             if len(prices):
                 panes = _merge(panes, prices, slide_us)
-        watermark_us = int(state.getCurrentWatermarkMs()) * 1000
+        watermark_us = (int(state.getCurrentWatermarkMs()) + WATERMARK_MARGIN_MS) * 1000
         closed_through = watermark_us // slide_us - 1
         if done is None:
-            done = int(panes["pane"].min()) - 1 if len(panes["pane"]) else closed_through
+            done = closed_through
         out = []
         if closed_through > done:
-            wins = _windows(panes, done + 1, closed_through, k)
+            # Windows before the item's oldest pane hold no price.
+            oldest = int(panes["pane"].min()) if len(panes["pane"]) else done + 1
+            wins = _windows(panes, max(done + 1, oldest), closed_through, k)
             if len(wins):
                 out.append(pd.DataFrame({
                     "kind": "window", "item": item, "end_us": (wins["j"].to_numpy() + 1) * slide_us,

@@ -19,13 +19,18 @@ from pricewatch.operators.messages import decode_messages
 from pricewatch.operators.prices import mean_buyout
 
 
+WATERMARK_MARGIN_MS = 1
+
+
 def stream_prices(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Prices of a stream of topic records, with a watermark ``delay`` on the record time.
 
     A record read twice is dropped by its topic position; the state for that
-    expires with the watermark.
+    expires with the watermark.  Late means earlier than the newest time minus
+    ``delay``.  Spark also drops records equal to the watermark, which would lose
+    the rest of a snapshot that spans two micro-batches, so it is set 1 ms lower.
     """
-    watermarked = records.withWatermark("timestamp", delay)
+    watermarked = records.withWatermark("timestamp", f"{delay} {WATERMARK_MARGIN_MS} milliseconds")
     distinct = watermarked.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     return mean_buyout(decode_messages(distinct, distinct=False))
 

@@ -125,3 +125,33 @@ def test_freshness_state_survives_restart(spark, scratch):
     got = sorted(r["seq"] for r in read_batches(spark, sink).collect())
     batch = fresh_snapshots(first_manifest_file(decode_manifests(spark.createDataFrame(rows, schemas.POLLS))))
     assert got == sorted(r["seq"] for r in batch.collect()) == [1, 4, 7, 9]
+
+
+def test_a_snapshot_split_over_two_batches_keeps_all_items(spark, scratch):
+    landing, sink, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ck"))
+    for rows, offset in (([(1, 60, 10), (2, 60, 20)], 0), ([(3, 60, 30), (4, 60, 40)], 2)):
+        land(_records(spark, rows, first_offset=offset).coalesce(1), landing)
+        _run_monitor(spark, landing, sink, ckpt)
+    land(sentinel_message(spark), landing)
+    docs = _run_monitor(spark, landing, sink, ckpt)
+    assert {r["item"] for r in docs.select("item").distinct().collect()} == {1, 2, 3, 4}
+
+
+def test_long_window_stream_with_delay_keeps_older_prices(spark, scratch):
+    landing, panes, windows, ckpt = (os.path.join(scratch, p) for p in ("in", "panes", "win", "ck"))
+    rows = [(1, 100, 10), (1, 40, 30)]
+
+    def run():
+        source = spark.readStream.schema(schemas.MESSAGES).parquet(landing)
+        out = LW.long_window_stream(SM.stream_prices(source, "2 hours"), "60 minutes", "5 minutes")
+        run_available_now(out.writeStream.foreachBatch(LW.split_batch(panes, windows)).option("checkpointLocation", ckpt))
+
+    for i, row in enumerate(rows):
+        land(_records(spark, [row], first_offset=i), landing)
+        run()
+    land(sentinel_message(spark), landing)
+    run()
+    got = {tuple(r) for r in LW.read_windows(spark, windows).select("item", "window_end", "total", "n", "lastAvg").collect()}
+    prices = SM.mean_buyout(SM.decode_messages(_records(spark, rows)))
+    expected = {tuple(r) for r in window_stats(prices, "60 minutes", "5 minutes", order=("event_ts", "seq", "partition")).collect()}
+    assert got == expected
