@@ -48,9 +48,10 @@ _SPACE = re.compile(r"\s+")
 class Piece:
     """A tag, or a run of text between two tags."""
 
-    __slots__ = ("tag", "text", "words", "hidden", "block", "marked")
+    __slots__ = ("tag", "text", "words", "hidden", "block", "marked", "depth", "parent")
 
-    def __init__(self, tag: str, text: str, hidden: bool, block: bool, marked: bool):
+    def __init__(self, tag: str, text: str, hidden: bool, block: bool, marked: bool, around: list[str]):
+        self.depth, self.parent = len(around), around[-1] if around else ""
         self.tag, self.text, self.hidden, self.block, self.marked = tag, text, hidden, block, marked
         self.words = len(text.split())
 
@@ -74,7 +75,7 @@ def pieces(html: str) -> list[Piece]:
 
     def add_text(text: str) -> None:
         if text:
-            found.append(Piece("", text, hidden_at is not None, False, marked > 0))
+            found.append(Piece("", text, hidden_at is not None, False, marked > 0, open_tags))
 
     for match in _TOKEN.finditer(html):
         add_text(html[last : match.start()])
@@ -82,6 +83,7 @@ def pieces(html: str) -> list[Piece]:
         name = (match[3] or "").lower()
         if not name:
             continue
+        around = open_tags[:-1] if match[2] and open_tags else open_tags[:]
         if match[2]:
             if name in open_tags:
                 while True:
@@ -96,7 +98,7 @@ def pieces(html: str) -> list[Piece]:
                 hidden_at = len(open_tags)
             open_tags.append(name)
             marked += name in MARKED
-        found.append(Piece(("/" if match[2] else "") + name, "", hidden_at is not None, name in BLOCKS, marked > 0))
+        found.append(Piece(("/" if match[2] else "") + name, "", hidden_at is not None, name in BLOCKS, marked > 0, around))
     add_text(html[last:])
     return found
 
@@ -137,7 +139,10 @@ def main_text(html: str | None, scores: dict[str, float]) -> str:
 
 
 def _whole(sequence: list[Piece], first: int, end: int) -> tuple[int, int]:
-    """Widen a region inside a marked article to all of it: short last lines score too little."""
+    """Widen a region to all of its element, since short first and last lines score too little.
+
+    The element is the marked article, or the innermost one around the region below the body.
+    """
     if any(piece.marked for piece in sequence[first:end]):
         while first > 0 and sequence[first - 1].marked:
             first -= 1
@@ -147,6 +152,13 @@ def _whole(sequence: list[Piece], first: int, end: int) -> tuple[int, int]:
             first += 1
         while end > first and not sequence[end - 1].marked:
             end -= 1
+    elif first < end:
+        top = min(sequence[first:end], key=lambda piece: piece.depth)
+        if top.parent not in ("", "html", "body"):
+            while first > 0 and sequence[first - 1].depth >= top.depth:
+                first -= 1
+            while end < len(sequence) and sequence[end].depth >= top.depth:
+                end += 1
     return first, end
 
 
