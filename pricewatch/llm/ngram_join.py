@@ -252,10 +252,10 @@ def _areas(signed: DataFrame, percent: int, work: Workspace) -> DataFrame:
     fewest = sizes.select("class", (1 + least - F.ceil(least * percent / 100)).alias("fewest"))
     postings = signed.select("class", F.explode("prefix").alias("shingle")).where("class is not null and shingle is not null")
     for turn in range(PEELINGS):
-        # Each table is dealt by its key once; counting and joining back share that exchange.
+        # Dealt by shingle once: counting and joining back share that exchange.
         dealt = postings.repartition("shingle")
         shared = dealt.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        met = dealt.join(shared.select("shingle"), "shingle").distinct().repartition("class")
+        met = work.keep(dealt.join(shared.select("shingle"), "shingle").distinct(), f"met-{turn}")
         counts = met.groupBy("class").agg(F.count(F.lit(1)).alias("met"))
         enough = counts.join(fewest, "class").where("met >= fewest")
         postings = work.keep(met.join(enough.select("class"), "class"), f"postings-{turn}")
