@@ -151,9 +151,9 @@ def _repeats_one_by_one(segments: DataFrame, length: int) -> DataFrame:
 
 def repeated_ranges(texts: DataFrame, length: int, work: Workspace) -> DataFrame:
     """Repeated strings of ``texts (row, text)``, as byte ranges ``(row, first, end)`` to remove."""
-    dealt = cut_into_segments(texts, length).repartition("anchor")
-    often = dealt.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = work.keep(dealt.join(often, "anchor"), "shared-segments")
+    segments = work.keep(cut_into_segments(texts, length), "segments")
+    often = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    shared = work.keep(segments.join(often, "anchor"), "shared-segments")
 
     distinct = shared.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "strings")).alias("one")
