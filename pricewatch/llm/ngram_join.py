@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,9 +126,13 @@ def asked_matches(n: int, percent: int) -> int:
     return 1 + least - needed_overlap(least, percent)
 
 
-def _signatures(docs: DataFrame, size: int, percent: int, frequencies: ShingleFrequencies) -> DataFrame:
+def prefix_length(n: int, percent: int) -> int:
+    """Shingles that a set of ``n`` keeps, so that similar sets share what they ask for."""
+    return n - needed_overlap(n, percent) + asked_matches(n, percent) if n else 0
+
+
+def _signatures(docs: DataFrame, size: int, percent: int, shared: Broadcast[ShingleFrequencies]) -> DataFrame:
     """Add to each row its set size, class (a hash of the set), matches to ask for and prefix."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,12 +142,10 @@ def _signatures(docs: DataFrame, size: int, percent: int, frequencies: ShingleFr
                 shingles = word_shingles(words, bounds, size)
                 for keys in shingles.rows(shared.value.ordered(words, shingles, size)):
                     n = len(keys)
-                    spare = n - needed_overlap(n, percent)
-                    matches = asked_matches(n, percent) if n else 0
                     sizes.append(n)
                     classes.append(int(mix(keys).sum(dtype=np.uint64).astype(np.int64)) if n else None)
-                    asked.append(matches)
-                    prefixes.append(keys[: spare + matches].astype(np.int64))
+                    asked.append(asked_matches(n, percent) if n else 0)
+                    prefixes.append(keys[: prefix_length(n, percent)].astype(np.int64))
             lengths = np.cumsum([0, *map(len, prefixes)])
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -216,19 +219,19 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _verify(members: DataFrame, size: int, percent: int) -> DataFrame:
+def _verify(members: DataFrame, size: int, percent: int, shared: Broadcast[ShingleFrequencies]) -> DataFrame:
     """Compare the documents of each area within a ``unit``; return links between classes."""
 
     def compare(unit: pa.Table) -> pa.Table:
         unit = unit.combine_chunks()
-        sets = []
+        sets, prefixes = [], []
         for rows in text_slices(unit["text"]):
             words, bounds = word_hashes(rows)
             shingles = word_shingles(words, bounds, size)
             sets += shingles.rows(shingles.hashes)
-        asked, classes = unit["matches"].to_numpy(), unit["class"].to_numpy()
-        prefixes = [np.asarray(p.values) for p in unit["prefix"]]
-        group = unit["area"].to_numpy()
+            prefixes += (keys[: prefix_length(len(keys), percent)] for keys in shingles.rows(shared.value.ordered(words, shingles, size)))
+        asked = np.array([asked_matches(len(s), percent) for s in sets])
+        classes, group = unit["class"].to_numpy(), unit["area"].to_numpy()
         order = np.argsort(group, kind="stable")
         links = []
         for where in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
@@ -304,15 +307,15 @@ def similar_documents(
     """
     work = Workspace(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    signed = work.keep(_signatures(texts, size, percent, shingle_frequencies(texts, size)), "signatures")
+    shared = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, size))
+    signed = work.keep(_signatures(texts, size, percent, shared), "signatures")
 
     areas = work.keep(_areas(signed, percent, work), "area-members")
-    shown = signed.join(areas.select("class"), "class").groupBy("class").agg(
-        F.min(F.struct("id", "digest")).alias("row"), F.first("matches").alias("matches"), F.first("prefix").alias("prefix")
-    )
-    shown = shown.select("class", "matches", "prefix", F.col("row.id").alias("row_id"), F.col("row.digest").alias("row_digest"))
-    found = texts.join(shown, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("digest") == F.col("row_digest")))
-    found = work.keep(found.select("class", "matches", "prefix", "text"), "compared-texts")
-    links = _verify(found.join(_units(areas), "class"), size, percent)
+    chosen = signed.join(areas.select("class"), "class").groupBy("class").agg(F.min(F.struct("id", "digest")).alias("row"))
+    chosen = chosen.select("class", F.col("row.id").alias("row_id"), F.col("row.digest").alias("row_digest"))
+    # A table of keys alone: while it is small, Spark broadcasts it and only texts to compare move.
+    compared = work.keep(chosen.join(_units(areas), "class"), "compared")
+    found = texts.join(compared, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("digest") == F.col("row_digest")))
+    links = _verify(found.select("class", "area", "unit", "text"), size, percent, shared)
     rows = with_component(signed.select("id", "n", "class"), links, work, "links")
     return rows.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
