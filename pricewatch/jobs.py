@@ -22,11 +22,11 @@ from pricewatch.operators.prices import mean_buyout_listings as _mean_buyout_lis
 from pricewatch.operators.windows import tumbling_stats, with_window_mean
 from pricewatch.plans import ingest as I
 from pricewatch.plans import monitor as MON
+from pricewatch.plans.market_watch import watch_market
 from pricewatch.schemas import LISTING_COLUMNS
 from pricewatch.sources import tables
 from pricewatch.sources.paths import run_dir
-from pricewatch.functions.keys import key_to_item
-from pricewatch.sources.topic import header, read_topic_files, write_topic_files
+from pricewatch.sources.topic import published_messages, write_topic_files
 
 # ---------------------------------------------------------------- ingest ----
 
@@ -130,30 +130,20 @@ def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish one keyed message per item and snapshot to a topic folder and read the records back."""
     out = run_dir(spark, "publish_messages")
     write_topic_files(_records(spark, tables_dir), out, batch_id=0, headers=("feed", "seq"))
-    return _published_back(spark, out)
+    return published_messages(spark, out)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MSG.publish_messages(tables.read_listings(spark, tables_dir))
 
 
-def _published_back(spark: SparkSession, folder: str) -> DataFrame:
-    back = read_topic_files(spark, folder, with_headers=True)
-    return back.select(
-        "key", "value", "timestamp",
-        key_to_item(F.col("key")).alias("item"),
-        header("feed").alias("feed"),
-        header("seq").cast("bigint").alias("seq"),
-    )
-
-
 def write_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish to a topic folder twice (the second write replaces the first) and read back."""
     out = run_dir(spark, "write_messages")
     records = _records(spark, tables_dir)
     for _ in range(2):
         write_topic_files(records, out, batch_id=0, headers=("feed", "seq"))
-    return _published_back(spark, out)
+    return published_messages(spark, out)
 
 
 def load_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +153,7 @@ def load_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     I.write_rejects(result.rejects, I.rejects_dir(out))
     records = MSG.publish_messages(result.listings)
     write_topic_files(records, os.path.join(out, "topic"), batch_id=0, headers=("feed", "seq"))
-    return _published_back(spark, os.path.join(out, "topic"))
+    return published_messages(spark, os.path.join(out, "topic"))
 
 
 # --------------------------------------------------------------- messages ---
@@ -315,6 +305,22 @@ def weekly_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MON.weekly_price_alerts(tables.read_messages(spark, tables_dir))
 
 
+def market_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From landed polls and snapshots to items more than 30% away from their 7-day mean."""
+    alerts = watch_market(
+        tables.read_polls(spark, tables_dir),
+        tables.read_bodies(spark, tables_dir),
+        tables.read_feeds(spark, tables_dir),
+        run_dir(spark, "market_watch"),
+    )
+    return alerts.drop("doc_id")
+
+
+def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per day under the test and business settings of window and threshold."""
+    return MON.alert_backtest(tables.read_messages(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- reports --
 
 
@@ -342,6 +348,10 @@ def item_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.item_daily_prices(mean_buyout_listings(spark, tables_dir))
 
 
+def price_volatility_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.price_volatility_daily(mean_buyout_listings(spark, tables_dir))
+
+
 def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.snapshot_profile(tables.read_listings(spark, tables_dir))
 

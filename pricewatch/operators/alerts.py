@@ -94,7 +94,12 @@ def _documents(changes: DataFrame, threshold: float) -> tuple[Column, Column, Co
     return summary, alert, is_alert
 
 
-def notification_feed(stats: DataFrame, threshold: float = config.THRESHOLD, with_doc_id: bool = True) -> DataFrame:
+def with_doc_id(docs: DataFrame) -> DataFrame:
+    """Add ``doc_id``, which stays the same whenever a window's document is made again."""
+    return docs.withColumn("doc_id", notification_doc_id(F.col("item"), F.col("timeStamp"), F.col("notificationType")))
+
+
+def notification_feed(stats: DataFrame, threshold: float = config.THRESHOLD, doc_ids: bool = True) -> DataFrame:
     """Summaries and alerts as one feed of documents, in a single pass over the statistics.
 
     Each window yields its summary and, when it alerts, one alert; the two are
@@ -108,11 +113,7 @@ def notification_feed(stats: DataFrame, threshold: float = config.THRESHOLD, wit
     docs = docs.select(
         "item", "percentageIncrease", "slope", "accumAvg", "lastAvg", "notificationType", "timeStamp"
     )
-    if with_doc_id:
-        docs = docs.withColumn(
-            "doc_id", notification_doc_id(F.col("item"), F.col("timeStamp"), F.col("notificationType"))
-        )
-    return docs
+    return with_doc_id(docs) if doc_ids else docs
 
 
 def monitor_rows(stats: DataFrame, threshold: float = config.THRESHOLD) -> DataFrame:

@@ -87,6 +87,17 @@ def item_daily_prices(listing_prices: DataFrame) -> DataFrame:
     )
 
 
+def price_volatility_daily(listing_prices: DataFrame) -> DataFrame:
+    """Per item and UTC day: message count and sample standard deviation of the prices.
+
+    The deviation is NULL on a day with a single price.
+    """
+    daily = listing_prices.withColumn("day", utc_date(F.col("event_ts")))
+    return daily.groupBy("item", "day").agg(
+        F.count(F.lit(1)).alias("messages"), F.stddev_samp(F.col("price").cast("double")).alias("stddev_price")
+    )
+
+
 def snapshot_profile(listings: DataFrame) -> DataFrame:
     """Per snapshot: listings, distinct items and sellers, buyout total, listings without buyout."""
     rows = distinct_listings(listings)
@@ -246,6 +257,11 @@ SELECT item, CAST(event_ts AS DATE) AS day, count(*) AS messages, min(price) AS
 FROM ({_duck_listing_prices()}) GROUP BY item, CAST(event_ts AS DATE)
 """
 
+PRICE_VOLATILITY_DAILY_SQL = f"""
+SELECT item, CAST(event_ts AS DATE) AS day, count(*) AS messages, stddev_samp(CAST(price AS DOUBLE)) AS stddev_price
+FROM ({_duck_listing_prices()}) GROUP BY item, CAST(event_ts AS DATE)
+"""
+
 SNAPSHOT_PROFILE_SQL = """
 SELECT feed, seq, max(event_ts) AS event_ts, count(*) AS listings, count(DISTINCT item) AS items,
        count(DISTINCT (owner, ownerRealm)) AS sellers, CAST(sum(buyout) AS BIGINT) AS buyout_total,

@@ -136,14 +136,19 @@ def replay_rejected_snapshots(spark: SparkSession, bodies: DataFrame, listings_p
     """Append recovered listings to the listings table and drop their polls from the rejects table.
 
     Returns the recovered listings.  A second run finds nothing to recover,
-    because recovered polls are no longer rejects.
+    because recovered polls are no longer rejects.  A run that stopped between
+    the two writes is safe to repeat: listings already in the table are not
+    appended again.
     """
     rejects = spark.read.parquet(rejects_path)
     listings, recovered = recover_snapshots(rejects, bodies)
     listings = listings.checkpoint(eager=True)
+    new = listings.withColumn("event_date", utc_date(F.col("event_ts")))
+    table = sinks.try_read(spark, listings_path)
+    if table is not None:
+        new = new.join(table.select("event_date", "feed", "seq", "pos"), ["event_date", "feed", "seq", "pos"], "left_anti")
     (
-        listings.withColumn("event_date", utc_date(F.col("event_ts")))
-        .write.mode("append")
+        new.write.mode("append")
         .partitionBy("event_date")
         .parquet(listings_path)
     )

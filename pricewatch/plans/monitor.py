@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch import config
-from pricewatch.functions.arithmetic import change_percent, price_change
+from pricewatch.functions.arithmetic import is_drop, is_rise
+from pricewatch.functions.keys import utc_date
 from pricewatch.operators import alerts as AL
 from pricewatch.operators.prices import LISTING_PRICES_SQL, MESSAGE_PRICES_SQL, mean_buyout_listings
 from pricewatch.operators.prices import message_prices as prices_of_messages
@@ -76,18 +79,44 @@ def weekly_price_alerts(
     threshold: float = config.LONG_THRESHOLD,
 ) -> DataFrame:
     """Alerts against the 7-day mean at every slide, at the business threshold."""
-    stats = long_window_stats(messages, window, slide)
-    change = price_change(F.col("accumAvg"), F.col("lastAvg"))
-    scored = stats.withColumn("change", change).where(F.abs(F.col("change")) > F.lit(float(threshold)))
-    return scored.select(
-        "item",
-        change_percent(F.col("change")).alias("percentageIncrease"),
-        F.when(F.col("change") < 0, F.lit(config.SLOPE_DOWN)).otherwise(F.lit(config.SLOPE_UP)).alias("slope"),
-        "accumAvg",
-        "lastAvg",
-        F.lit(config.ALERT_TYPE).alias("notificationType"),
-        F.col("window_end").alias("timeStamp"),
-    )
+    return AL.threshold_alerts(AL.price_changes(message_window_stats(messages, window, slide)), threshold)
+
+
+def alert_backtest(
+    messages: DataFrame,
+    windows: tuple[str, ...] = (config.WINDOW, config.LONG_WINDOW),
+    percents: tuple[int, ...] = (10, 20, 30),
+    slide: str = config.SLIDE,
+) -> DataFrame:
+    """Alerts per day that each window length and threshold would have sent.
+
+    Windows are first counted per item and day for all thresholds at once, so days are added up
+    over one row per item instead of one per window.
+    """
+    change, days = F.col("change"), []
+    for window in windows:
+        changes = AL.price_changes(message_window_stats(messages, window, slide)).withColumn("day", utc_date(F.col("timeStamp")))
+        counts = [
+            F.count(F.when(hit(change, p / 100), 1)).alias(f"{name}_{p}")
+            for p in percents
+            for name, hit in (("drops", is_drop), ("rises", is_rise))
+        ]
+        per_item = changes.groupBy("item", "day").agg(F.count(F.lit(1)).alias("windows"), *counts)
+        by_percent = F.array(*[
+            F.struct(F.lit(p).alias("threshold_percent"), F.col(f"drops_{p}").alias("drops"), F.col(f"rises_{p}").alias("rises"))
+            for p in percents
+        ])
+        minutes = config.duration_micros(window) // 60_000_000
+        per_threshold = per_item.select(F.lit(minutes).alias("window_minutes"), "day", "windows", F.inline(by_percent))
+        days.append(
+            per_threshold.groupBy("window_minutes", "threshold_percent", "day").agg(
+                F.sum("windows").alias("windows"),
+                F.sum("drops").alias("drops"),
+                F.sum("rises").alias("rises"),
+                F.count(F.when(F.col("drops") + F.col("rises") > 0, 1)).alias("items"),
+            )
+        )
+    return reduce(DataFrame.unionByName, days)
 
 
 def write_notifications(spark: SparkSession, docs: DataFrame, path: str) -> None:
@@ -222,3 +251,21 @@ SELECT item, percentageIncrease, slope, accumAvg, lastAvg, notificationType, tim
 FROM ({_duck_feed(LONG_WINDOW_STATS_SQL, config.LONG_THRESHOLD)})
 WHERE notificationType = '{config.ALERT_TYPE}'
 """
+
+
+def _duck_backtest(stats_sql: str, minutes: int) -> str:
+    return f"""
+SELECT CAST({minutes} AS INTEGER) AS window_minutes, CAST(p AS INTEGER) AS threshold_percent, CAST(window_end AS DATE) AS day,
+       count(*) AS windows, count(*) FILTER (WHERE abs(change) > p / 100.0::DOUBLE AND change < 0) AS drops,
+       count(*) FILTER (WHERE abs(change) > p / 100.0::DOUBLE AND change > 0) AS rises,
+       count(DISTINCT item) FILTER (WHERE abs(change) > p / 100.0::DOUBLE) AS items
+FROM ({_duck_changes(stats_sql)}), (SELECT unnest([10, 20, 30]) AS p) GROUP BY p, CAST(window_end AS DATE)
+"""
+
+
+ALERT_BACKTEST_SQL = f"{_duck_backtest(_STATS_SQL, 180)} UNION ALL {_duck_backtest(LONG_WINDOW_STATS_SQL, 10080)}"
+MARKET_ALERTS_SQL = f"""
+SELECT item, percentageIncrease, slope, accumAvg, lastAvg, notificationType, timeStamp
+FROM ({_duck_feed(_duck_window_stats(LISTING_PRICES_SQL, "item", _LST_ORDER_SQL, 300_000_000, 2016), config.LONG_THRESHOLD)})
+WHERE notificationType = '{config.ALERT_TYPE}'
+"""

@@ -38,6 +38,7 @@ def upsert_by_key(
     path: str,
     key: str,
     partition_col: str,
+    gone: DataFrame | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path`` by ``key``: replace or insert.
 
@@ -48,16 +49,20 @@ def upsert_by_key(
     checkpoint folder before the overwrite, so the write never reads the files
     it replaces.  Running the same merge twice leaves the table unchanged.
     Keys must not move between partitions (the partition is derived from the
-    key's own columns).
+    key's own columns).  Rows whose key is in ``gone`` (with the same two
+    columns) are removed, unless the updates hold them.
     """
     existing = try_read(spark, path)
     if existing is None:
         merged = updates
     else:
         updates = updates.checkpoint(eager=True)  # used three times below
-        touched = updates.select(partition_col).distinct()
+        replaced = updates.select(partition_col, key)
+        if gone is not None:
+            replaced = replaced.unionByName(gone.select(partition_col, key))
+        touched = replaced.select(partition_col).distinct()
         current = existing.join(touched, on=partition_col, how="left_semi")
-        kept = current.join(updates.select(key), on=key, how="left_anti")
+        kept = current.join(replaced.select(key), on=key, how="left_anti")
         merged = kept.unionByName(updates.select(*existing.columns))
         merged = merged.checkpoint(eager=True)
     overwrite_partitions(merged, path, partition_col)

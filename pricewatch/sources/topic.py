@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch import config, schemas
+from pricewatch.functions.keys import key_to_item
 from pricewatch.sources.sinks import try_read
 
 
@@ -144,3 +145,14 @@ def header(name: str) -> "F.Column":
     """The text of a record header, NULL when absent."""
     found = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
     return F.decode(F.get(found, 0)["value"], "UTF-8")
+
+
+def published_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Item messages of a topic folder with their ``item``, ``feed`` and ``seq``."""
+    back = read_topic_files(spark, folder, with_headers=True)
+    return back.select(
+        "key", "value", "timestamp",
+        key_to_item(F.col("key")).alias("item"),
+        header("feed").alias("feed"),
+        header("seq").cast("bigint").alias("seq"),
+    )

@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pricewatch.functions.keys import utc_date
 from pricewatch.operators import manifests as M
 from pricewatch.operators import snapshots as S
+from pricewatch.operators.messages import publish_messages
 from pricewatch.plans.ingest import URL_REFUSED, reject_rows, assess_snapshots
 from pricewatch.schemas import LISTING_COLUMNS
 from pricewatch.sources.paths import shared_dir
+from pricewatch.sources.topic import write_topic_files
 from pricewatch.streaming.freshness import assess_polls
 
 
@@ -41,12 +43,18 @@ def decoded_first_files(polls: DataFrame) -> DataFrame:
 
 
 def ingest_batch(
-    feeds: DataFrame, read_bodies: Callable[[], DataFrame], listings_path: str, rejects_path: str
+    feeds: DataFrame,
+    read_bodies: Callable[[], DataFrame],
+    listings_path: str,
+    rejects_path: str,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` step: resolve, decode and write one micro-batch of assessed polls.
 
     ``read_bodies`` opens the bodies table anew for each micro-batch, so documents that landed
     after the query started are found.  Only the span of versions that the batch names is read.
+    ``publish`` is called with each micro-batch's listings and number; it must replace what an
+    earlier try of the same batch sent.
     """
 
     def run(assessed: DataFrame, batch_id: int) -> None:
@@ -72,6 +80,8 @@ def ingest_batch(
                 .parquet(os.path.join(listings_path, batch))
             )
             rejects.write.mode("overwrite").parquet(os.path.join(rejects_path, batch))
+            if publish is not None:
+                publish(listings, batch_id)
         finally:
             assessed.unpersist()
 
@@ -85,15 +95,25 @@ def start_ingest(
     listings_path: str,
     rejects_path: str,
     checkpoint: str,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ):
     """The stream writer of the continuous ingest (not yet started)."""
     assessed = assess_polls(decoded_first_files(polls_stream))
     return (
-        assessed.writeStream.foreachBatch(ingest_batch(feeds, read_bodies, listings_path, rejects_path))
+        assessed.writeStream.foreachBatch(ingest_batch(feeds, read_bodies, listings_path, rejects_path, publish))
         .option("checkpointLocation", checkpoint)
     )
 
 
+def topic_publisher(folder: str) -> Callable[[DataFrame, int], None]:
+    """Publish each micro-batch's listings to a topic folder, one message per item and snapshot."""
+
+    def publish(listings: DataFrame, batch_id: int) -> None:
+        write_topic_files(publish_messages(listings), folder, batch_id, headers=("feed", "seq"))
+
+    return publish
+
+
 def read_stream_listings(spark: SparkSession, listings_path: str) -> DataFrame:
     return spark.read.parquet(listings_path).select(*LISTING_COLUMNS)
 

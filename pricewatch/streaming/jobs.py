@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
+from pricewatch.plans.monitor import read_notifications
 from pricewatch.sources import tables
 from pricewatch.sources.paths import run_dir, ship_package
+from pricewatch.sources.topic import published_messages
 from pricewatch.streaming import ingest as SI
 from pricewatch.streaming import long_window as LW
 from pricewatch.streaming import monitor as SM
@@ -68,6 +70,25 @@ def ingest_snapshots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SI.read_stream_listings(spark, listings)
 
 
+def load_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the item messages of each newly accepted snapshot while polls arrive."""
+    ship_package(spark)
+    use_rocksdb_state(spark)
+    out = run_dir(spark, "load_topic_stream")
+    landing, ckpt, topic = (os.path.join(out, p) for p in ("landing", "checkpoint", "topic"))
+    feeds = tables.read_feeds(spark, tables_dir)
+    for half in _poll_halves(spark, tables_dir):
+        land(half, landing)
+        polls = spark.readStream.schema(schemas.POLLS).parquet(landing)
+        run_available_now(
+            SI.start_ingest(
+                polls, feeds, lambda: tables.read_bodies(spark, tables_dir),
+                os.path.join(out, "listings"), os.path.join(out, "rejects"), ckpt, SI.topic_publisher(topic),
+            )
+        )
+    return published_messages(spark, topic)
+
+
 def window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     use_rocksdb_state(spark)
@@ -109,3 +130,30 @@ def long_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     replay_messages(spark, tables.read_messages(spark, tables_dir), os.path.join(out, "landing"), start)
     return LW.read_windows(spark, windows)
+
+
+def weekly_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts against the 7-day mean, raised while messages stream in."""
+    ship_package(spark)
+    use_rocksdb_state(spark)
+    out = run_dir(spark, "weekly_alerts_stream")
+    sink, ckpt = os.path.join(out, "notifications"), os.path.join(out, "checkpoint")
+
+    def start(source: DataFrame):
+        alerts = LW.long_window_alerts(SM.stream_prices(source))
+        return alerts.writeStream.foreachBatch(batch_writer(sink)).option("checkpointLocation", ckpt)
+
+    replay_messages(spark, tables.read_messages(spark, tables_dir), os.path.join(out, "landing"), start)
+    return read_batches(spark, sink).drop("doc_id")
+
+
+def live_notification_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notification table as the monitor keeps it current with every micro-batch."""
+    ship_package(spark)
+    use_rocksdb_state(spark)
+    out = run_dir(spark, "live_notification_index")
+    landing, index, ckpt = (os.path.join(out, p) for p in ("landing", "index", "checkpoint"))
+    land(tables.read_messages(spark, tables_dir), landing)
+    source = spark.readStream.schema(schemas.MESSAGES).parquet(landing)
+    run_available_now(SM.live_index(source, index).option("checkpointLocation", ckpt))
+    return read_notifications(spark, index)

@@ -35,6 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricewatch import config
 from pricewatch.functions.arithmetic import window_mean
+from pricewatch.operators import alerts as AL
 from pricewatch.streaming.monitor import WATERMARK_MARGIN_MS
 
 OUT_SCHEMA = "kind string, item long, end_us long, total long, n long, latest long"
@@ -177,6 +178,21 @@ def long_window_stream(prices: DataFrame, window: str = config.LONG_WINDOW, slid
     )
 
 
+def long_window_alerts(
+    prices: DataFrame,
+    window: str = config.LONG_WINDOW,
+    slide: str = config.SLIDE,
+    threshold: float = config.LONG_THRESHOLD,
+) -> DataFrame:
+    """Alerts of a watermarked price stream against its long window's mean, with ``doc_id``.
+
+    Each alert comes out once, when its window has closed.
+    """
+    closed = long_window_stream(prices, window, slide).where("kind = 'window'")
+    stats = closed.select("item", F.timestamp_micros("end_us").alias("window_end"), "total", "n", F.col("latest").alias("lastAvg"))
+    return AL.with_doc_id(AL.threshold_alerts(AL.price_changes(stats), threshold))
+
+
 def split_batch(panes_path: str, windows_path: str):
     """``foreachBatch`` sink: closed panes and window rows to their tables, idempotent per batch."""
 

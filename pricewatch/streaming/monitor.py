@@ -10,14 +10,18 @@ loses nor repeats output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from pricewatch import config
 from pricewatch.operators import alerts as AL
 from pricewatch.operators.messages import decode_messages
 from pricewatch.operators.prices import mean_buyout
-
+from pricewatch.sources.paths import shared_dir
+from pricewatch.sources.sinks import upsert_by_key, with_day
 
 WATERMARK_MARGIN_MS = 1
 
@@ -38,7 +42,7 @@ def stream_prices(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
 def window_stats_stream(
     prices: DataFrame, window: str = config.WINDOW, slide: str = config.SLIDE
 ) -> DataFrame:
-    """Incremental ``total, n, lastAvg`` per item and sliding window (append mode)."""
+    """Incremental ``total, n, lastAvg`` per item and sliding window (append or update mode)."""
     latest = F.max(F.struct("event_ts", "seq", "partition", "price"))
     agg = prices.groupBy("item", F.window("event_ts", window, slide).alias("w")).agg(
         F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"), latest.alias("__l")
@@ -59,6 +63,40 @@ def notification_stream(
     return AL.notification_feed(window_stats_stream(stream_prices(records, delay), window, slide), threshold)
 
 
+def index_writer(path: str, threshold: float = config.THRESHOLD) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that keeps the notification table at ``path`` current.
+
+    It takes the windows that a micro-batch changed.  Their documents replace earlier ones by
+    ``doc_id``, and alerts that no longer hold are removed.  Repeating a batch changes nothing.
+    """
+
+    def write(stats: DataFrame, batch_id: int) -> None:
+        spark = stats.sparkSession
+        shared_dir(spark)  # sets the checkpoint folder when the session has none
+        stats = stats.checkpoint(eager=True)  # both tables below come from the streaming state
+        docs = with_day(AL.notification_feed(stats, threshold), "timeStamp")
+        alerts = stats.select("item", F.col("window_end").alias("timeStamp"), F.lit(config.ALERT_TYPE).alias("notificationType"))
+        upsert_by_key(spark, docs, path, "doc_id", "day", gone=with_day(AL.with_doc_id(alerts), "timeStamp"))
+
+    return write
+
+
+def live_index(
+    records: DataFrame,
+    path: str,
+    window: str = config.WINDOW,
+    slide: str = config.SLIDE,
+    threshold: float = config.THRESHOLD,
+    delay: str = "0 seconds",
+) -> DataStreamWriter:
+    """The monitor writing to a notification table in every micro-batch (not yet started).
+
+    Documents appear before their window closes and are corrected as later messages arrive.
+    """
+    stats = window_stats_stream(stream_prices(records, delay), window, slide)
+    return stats.writeStream.outputMode("update").foreachBatch(index_writer(path, threshold))
+
+
 def start_monitor(
     records: DataFrame,
     sink_path: str,

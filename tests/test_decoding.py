@@ -17,8 +17,8 @@ from pricewatch.operators.prices import mean_buyout
 
 # A listing as in the monitor's own decoder test: every field present.
 LISTING = {
-    "auc": 1535794057, "item": 37700, "owner": "Sornia", "ownerRealm": "Exodar", "bid": 219997,
-    "buyout": 219997, "quantity": 1, "timeLeft": "LONG", "rand": 0, "seed": 0, "context": 0,
+    "auc": 77120045, "item": 4821, "owner": "Tamsel", "ownerRealm": "Brindle", "bid": 4150,
+    "buyout": 4150, "quantity": 1, "timeLeft": "LONG", "rand": 0, "seed": 0, "context": 0,
 }
 
 
@@ -59,9 +59,9 @@ MESSAGE_CASES = [
     (json.dumps([_listing(owner=None)]), "schema_mismatch"),
     (json.dumps([_listing(owner=5)]), "schema_mismatch"),
     (json.dumps([_listing(buyout="10")]), "schema_mismatch"),
-    (GOOD.replace('"buyout": 219997', '"buyout": 1.5'), "schema_mismatch"),
-    (GOOD.replace('"buyout": 219997', '"buyout": 10.0'), "schema_mismatch"),
-    (GOOD.replace('"buyout": 219997', '"buyout": 9223372036854775808'), "schema_mismatch"),
+    (GOOD.replace('"buyout": 4150', '"buyout": 1.5'), "schema_mismatch"),
+    (GOOD.replace('"buyout": 4150', '"buyout": 10.0'), "schema_mismatch"),
+    (GOOD.replace('"buyout": 4150', '"buyout": 9223372036854775808'), "schema_mismatch"),
     (GOOD.replace('"buyout"', '"Buyout"'), "schema_mismatch"),
     ("[{", "malformed_json"),
     (GOOD + " x", "malformed_json"),
@@ -125,8 +125,8 @@ def test_manifest_decoding(spark, body, reason, n_files):
 
 # A snapshot spanning several lines, with two realms and one listing.
 SNAPSHOT = """{
-  "realms": [{"name": "Medivh", "slug": "medivh"},
-             {"name": "Exodar", "slug": "exodar"}],
+  "realms": [{"name": "Corrow", "slug": "corrow"},
+             {"name": "Brindle", "slug": "brindle"}],
   "auctions": [
     %s
   ]
@@ -138,7 +138,7 @@ SNAPSHOT = """{
     [
         (SNAPSHOT, None),
         (SNAPSHOT.replace('"seed": 0, ', ""), "schema_mismatch"),
-        (SNAPSHOT.replace('"slug": "exodar"', '"slug": 7'), "schema_mismatch"),
+        (SNAPSHOT.replace('"slug": "brindle"', '"slug": 7'), "schema_mismatch"),
         ('{"realms": [], "auctions": []}', None),
         ("{}", "schema_mismatch"),
         (SNAPSHOT[:40], "malformed_json"),
@@ -150,7 +150,7 @@ def test_snapshot_decoding(spark, body, reason):
     row = S.decode_snapshots(df).collect()[0]
     assert row["reject_reason"] == reason
     if reason is None and row["auctions"]:
-        assert [r.name for r in row["realms"]] == ["Medivh", "Exodar"]
+        assert [r.name for r in row["realms"]] == ["Corrow", "Brindle"]
         assert row["auctions"][0].asDict() == LISTING
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pricewatch.sources.tables import scan_manifests
 
 ALLOWED = "/auction-data/"
 GOOD_URL = "https://cdn.example.test/auction-data/abc/auctions.json"
-BAD_URL = "https://cdn.example.test/missing/aution-data/at/beginning"
+BAD_URL = "https://cdn.example.test/other-data/abc/auctions.json"
 T0 = datetime(2024, 3, 4, tzinfo=timezone.utc)
 
 # seq -> first-file versions of the poll (None: no files); seq 7 names a refused URL.
@@ -51,7 +52,7 @@ def test_copies_and_late_rows_do_not_change_the_marks(spark):
 
 def test_url_check_is_a_substring_test(spark):
     df = spark.createDataFrame(
-        [("f", 1, "http://x/auction-data/data/more/extras", 1), ("f", 2, "http://x/missing/aution-data/at/beginning", 2),
+        [("f", 1, "http://x/auction-data/abc/auctions.json", 1), ("f", 2, "http://x/other-data/abc/auctions.json", 2),
          ("f", 3, "http://other.test/?u=/auction-data/", 3), ("g", 4, GOOD_URL, 4)],
         "feed string, seq long, url string, lastModified long",
     )
@@ -59,9 +60,9 @@ def test_url_check_is_a_substring_test(spark):
 
 
 def test_ingest_reasons_and_listings(spark):
-    listing = {"auc": 1, "item": 37700, "owner": "Sornia", "ownerRealm": "Exodar", "bid": 2, "buyout": 3,
+    listing = {"auc": 1, "item": 4821, "owner": "Tamsel", "ownerRealm": "Brindle", "bid": 2, "buyout": 3,
                "quantity": 1, "timeLeft": "LONG", "rand": 0, "seed": 0, "context": 0}
-    doc = json.dumps({"realms": [{"name": "Exodar", "slug": "exodar"}], "auctions": [listing, listing]})
+    doc = json.dumps({"realms": [{"name": "Brindle", "slug": "brindle"}], "auctions": [listing, listing]})
     bad = json.dumps({"realms": [], "auctions": [{"auc": 1}]})
     bodies = spark.createDataFrame(
         [(GOOD_URL, 1000, doc), (GOOD_URL, 1000, doc), (GOOD_URL, 3000, bad), (BAD_URL, 4000, doc)],
@@ -76,6 +77,24 @@ def test_ingest_reasons_and_listings(spark):
     assert rows[0]["event_ts"].replace(tzinfo=timezone.utc).timestamp() == 1.0
 
 
+def test_replay_stopped_between_its_writes_can_be_repeated(spark, scratch):
+    listing = {"auc": 5, "item": 8, "owner": "Tamsel", "ownerRealm": "Brindle Reach", "bid": 2, "buyout": 3,
+               "quantity": 1, "timeLeft": "LONG", "rand": 0, "seed": 0, "context": 0}
+    doc = json.dumps({"realms": [], "auctions": [listing, listing]})
+    early = spark.createDataFrame([(GOOD_URL, 1000, doc)], schemas.BODIES)
+    bodies = early.union(spark.createDataFrame([(GOOD_URL, 3000, doc)], schemas.BODIES))
+    listings, rejects = os.path.join(scratch, "listings"), os.path.join(scratch, "rejects")
+    I.run_ingest(_polls(spark), early, _feeds(spark), listings, rejects)
+    before = spark.read.parquet(rejects).collect()
+    kept = spark.createDataFrame(before, spark.read.parquet(rejects).schema)
+    I.replay_rejected_snapshots(spark, bodies, listings, rejects)
+    # As if the run had stopped after its first write: the rejects stand as they were.
+    kept.write.mode("overwrite").partitionBy("day").parquet(rejects)
+    I.replay_rejected_snapshots(spark, bodies, listings, rejects)
+    assert sorted((r["seq"], r["pos"]) for r in spark.read.parquet(listings).collect()) == [(1, 0), (1, 1), (4, 0), (4, 1)]
+    assert {r["seq"] for r in before} - {r["seq"] for r in spark.read.parquet(rejects).collect()} == {4}
+
+
 def test_running_before_matches_plain_window_across_chunks(spark):
     rows = [("a" if i % 3 else "b", i, (i * 7919) % 101) for i in range(1, 400)]
     df = spark.createDataFrame(rows, "g string, o long, v long")

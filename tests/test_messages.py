@@ -19,7 +19,7 @@ T0 = datetime(2024, 3, 4, tzinfo=timezone.utc)
 
 
 def test_key_round_trip(spark):
-    items = [0, 1, 37700, -1, 2**63 - 1, -(2**63)]
+    items = [0, 1, 4821, -1, 2**63 - 1, -(2**63)]
     df = spark.createDataFrame([(i,) for i in items], "item long")
     back = df.select(key_to_item(item_to_key(F.col("item"))).alias("x"), F.octet_length(item_to_key(F.col("item"))).alias("n"))
     rows = back.collect()

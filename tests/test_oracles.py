@@ -6,7 +6,7 @@ import pytest
 
 from pricewatch import jobs
 from pricewatch.operators import manifests, messages, prices, reports, snapshots
-from pricewatch.plans import ingest, monitor
+from pricewatch.plans import ingest, market_watch, monitor
 from pricewatch.streaming import jobs as stream_jobs
 
 from .conftest import data_dir
@@ -56,6 +56,11 @@ CASES = {
     "alert_onsets": (jobs.alert_onsets, reports.ALERT_ONSETS_SQL),
     "latest_item_prices": (jobs.latest_item_prices, reports.LATEST_ITEM_PRICES_SQL),
     "item_daily_prices": (jobs.item_daily_prices, reports.ITEM_DAILY_PRICES_SQL),
+    "price_volatility_daily": (jobs.price_volatility_daily, reports.PRICE_VOLATILITY_DAILY_SQL),
+    "alert_backtest": (jobs.alert_backtest, monitor.ALERT_BACKTEST_SQL),
+    "market_watch": (jobs.market_watch, market_watch.MARKET_WATCH_SQL),
+    "live_notification_index": (stream_jobs.live_notification_index, monitor.WRITTEN_NOTIFICATIONS_SQL),
+    "weekly_alerts_stream": (stream_jobs.weekly_alerts_stream, monitor.WEEKLY_PRICE_ALERTS_SQL),
     "snapshot_profile": (jobs.snapshot_profile, reports.SNAPSHOT_PROFILE_SQL),
     "reject_counts": (jobs.reject_counts, reports.REJECT_COUNTS_SQL),
     "price_spread_daily": (jobs.price_spread_daily, reports.PRICE_SPREAD_DAILY_SQL),

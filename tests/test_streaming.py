@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from pricewatch import schemas
+from pricewatch import jobs, schemas
 from pricewatch.functions.keys import item_to_key
+from pricewatch.operators.alerts import notification_feed
 from pricewatch.operators.manifests import decode_manifests, first_manifest_file, fresh_snapshots
 from pricewatch.operators.windows import window_stats
+from pricewatch.plans.monitor import read_notifications
+from pricewatch.schemas import LISTING_FIELDS
+from pricewatch.streaming import jobs as stream_jobs
 from pricewatch.streaming import long_window as LW
 from pricewatch.streaming import monitor as SM
 from pricewatch.streaming.freshness import assess_polls
 from pricewatch.streaming.ingest import decoded_first_files
 from pricewatch.streaming.replay import batch_writer, land, read_batches, run_available_now, sentinel_message
 
+from .conftest import data_dir
 from .test_windows import PRICES, T0
 
 
@@ -155,3 +161,38 @@ def test_long_window_stream_with_delay_keeps_older_prices(spark, scratch):
     prices = SM.mean_buyout(SM.decode_messages(_records(spark, rows)))
     expected = {tuple(r) for r in window_stats(prices, "60 minutes", "5 minutes", order=("event_ts", "seq", "partition")).collect()}
     assert got == expected
+
+
+def test_live_loader_publishes_what_the_batch_loader_does(spark):
+    tables = data_dir("sf0.001")
+    batch = jobs.load_topic(spark, tables).collect()
+    live = stream_jobs.load_topic_stream(spark, tables).collect()
+    assert Counter(map(tuple, live)) == Counter(map(tuple, batch))
+    # The messages hold exactly the ingested listings, in array order.
+    published = Counter(
+        (r["feed"], r["seq"], r["timestamp"], *(listing[f] for f in LISTING_FIELDS))
+        for r in batch for listing in json.loads(bytes(r["value"]))
+    )
+    listings = jobs.ingest_snapshots(spark, tables).select("feed", "seq", "event_ts", *LISTING_FIELDS)
+    assert published == Counter(map(tuple, listings.collect()))
+
+
+def test_live_index_corrects_documents_in_place(spark, scratch):
+    landing, index, ckpt = (os.path.join(scratch, p) for p in ("in", "index", "ck"))
+    # The second message ends the rise that the first two windows showed; the last one is read twice.
+    rows = [(1, 60, 100), (1, 62, 200), (1, 63, 150), (2, 64, 10)]
+
+    def run():
+        source = spark.readStream.schema(schemas.MESSAGES).parquet(landing)
+        run_available_now(SM.live_index(source, index, "15 minutes").option("checkpointLocation", ckpt))
+        return {tuple(r) for r in read_notifications(spark, index).collect()}
+
+    for n in range(len(rows)):
+        land(_records(spark, [rows[n]], first_offset=n), landing)
+        prices = SM.mean_buyout(SM.decode_messages(_records(spark, rows[: n + 1])))
+        stats = window_stats(prices, "15 minutes", "5 minutes", order=("event_ts", "seq", "partition"))
+        docs = notification_feed(stats)
+        expected = {tuple(r) for r in docs.select("doc_id", *[c for c in docs.columns if c != "doc_id"]).collect()}
+        assert run() == expected
+    land(_records(spark, rows[-1:], first_offset=len(rows) - 1), landing)
+    assert run() == expected
