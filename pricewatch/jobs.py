@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators import alerts as AL
+from pricewatch.operators import auctions as AUC
 from pricewatch.operators import manifests as M
 from pricewatch.operators import messages as MSG
 from pricewatch.operators import reports as R
@@ -352,6 +353,14 @@ def price_volatility_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.price_volatility_daily(mean_buyout_listings(spark, tables_dir))
 
 
+def auction_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AUC.auction_histories(tables.read_listings(spark, tables_dir))
+
+
+def new_bargains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AUC.new_bargains(tables.read_listings(spark, tables_dir))
+
+
 def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.snapshot_profile(tables.read_listings(spark, tables_dir))
 

@@ -15,7 +15,7 @@ from pricewatch.operators import snapshots as S
 from pricewatch.operators.messages import decode_messages
 from pricewatch.operators.prices import mean_buyout
 
-# A listing as in the monitor's own decoder test: every field present.
+# A made-up listing with every field.
 LISTING = {
     "auc": 77120045, "item": 4821, "owner": "Tamsel", "ownerRealm": "Brindle", "bid": 4150,
     "buyout": 4150, "quantity": 1, "timeLeft": "LONG", "rand": 0, "seed": 0, "context": 0,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pricewatch import jobs
-from pricewatch.operators import manifests, messages, prices, reports, snapshots
+from pricewatch.operators import auctions, manifests, messages, prices, reports, snapshots
 from pricewatch.plans import ingest, market_watch, monitor
 from pricewatch.streaming import jobs as stream_jobs
 
@@ -61,6 +61,8 @@ CASES = {
     "market_watch": (jobs.market_watch, market_watch.MARKET_WATCH_SQL),
     "live_notification_index": (stream_jobs.live_notification_index, monitor.WRITTEN_NOTIFICATIONS_SQL),
     "weekly_alerts_stream": (stream_jobs.weekly_alerts_stream, monitor.WEEKLY_PRICE_ALERTS_SQL),
+    "auction_histories": (jobs.auction_histories, auctions.AUCTION_HISTORIES_SQL),
+    "new_bargains": (jobs.new_bargains, auctions.NEW_BARGAINS_SQL),
     "snapshot_profile": (jobs.snapshot_profile, reports.SNAPSHOT_PROFILE_SQL),
     "reject_counts": (jobs.reject_counts, reports.REJECT_COUNTS_SQL),
     "price_spread_daily": (jobs.price_spread_daily, reports.PRICE_SPREAD_DAILY_SQL),
