@@ -51,8 +51,9 @@ def locate(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Occurrences of ``known`` windows in ``docs (id, digest, text)``.
 
     Returns ``(id, digest, words, start, length, window)``: the document's words, and where the
-    window starts in them, counted from 1.
+    window starts in them, counted from 1.  Further columns of ``known`` follow.
     """
+    more = [c for c in known.columns if c not in ("anchor", "offset", "length", "window")]
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     scanned = docs.select("id", "digest", words_of(F.col("text")).alias("words"))
@@ -60,7 +61,7 @@ def locate(docs: DataFrame, known: DataFrame) -> DataFrame:
     start = F.col("pos") - F.col("offset") + 1
     whole = lower_ascii(F.array_join(F.slice("words", F.greatest(start, F.lit(1)), F.col("length")), " "))
     met = placed.join(known, (lower_ascii(F.col("word")) == F.col("anchor")) & (start >= 1) & (whole == F.col("window")))
-    return met.select("id", "digest", "words", start.alias("start"), "length", "window")
+    return met.select("id", "digest", "words", start.alias("start"), "length", "window", *more)
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:

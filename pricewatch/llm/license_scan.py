@@ -1,15 +1,16 @@
 """Find license notices in documents, also when their wording was changed a little.
 
-Documents are read in windows of words that overlap by half, in several lengths, so that every
-notice lies whole in a window not much longer than itself.  MinHash bands over a window's 5-word
-shingles retrieve the templates that it may hold; exact containment of the template's shingles
-then decides.
+Documents are read in windows of words that overlap by half.  Their lengths follow the notices, so
+every notice, from a single word to a full license text, lies whole in a window not much longer
+than itself.  MinHash bands over a window's 5-word shingles retrieve the templates that it may
+hold; exact containment of the template's shingles then decides.  A notice of fewer words than a
+shingle must occur word for word; its windows are its occurrences.
 
 A band is one of ``HASHES`` minimum hashes.  A window holds at most four times the words of the
 notice it is meant for, so a notice that keeps 80% of its shingles has a Jaccard similarity of at
 least 0.13 with the window, and all bands miss it with a probability below 1e-4.  Windows
-without any template shingle cannot match and are left out before hashing.  Everything runs
-as built-in column expressions.
+without any shingle of a notice of their length cannot match and are left out before hashing.
+Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pricewatch.llm.decontamination import benchmark_windows, keyed_texts, locat
 SHINGLE = 5
 HASHES = 64
 PERCENT = 80
-SPANS = (5, 8, 16, 32, 64, 128, 256, 512)
 
 # Public license notices and the short phrases by which texts refer to a license.
 NOTICES = (
@@ -70,6 +70,7 @@ NOTICES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("All-Rights-Reserved", "All rights reserved."),
 )
 
 
@@ -79,6 +80,23 @@ def _shingles(words: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, SHINGLE), " "))))
 
 
+def _span(n: Column) -> Column:
+    """Step of the windows for a notice of ``n`` words: ``n`` up to a shingle, then the next power of two."""
+    return F.when(n <= SHINGLE, n).otherwise(F.pow(F.lit(2), F.length(F.bin(n - 1)))).cast("int")
+
+
+def _anchored(known: DataFrame) -> DataFrame:
+    """Shingles of ``known (text, span)`` to look for, each with the words that may come ``before`` it.
+
+    After one of these words, the shingle continues another one of the same span.
+    """
+    shingles = benchmark_windows(known, "span", "text", SHINGLE).withColumnRenamed("item", "span").distinct()
+    words = F.split("window", " ")
+    long = shingles.where(F.col("length") == SHINGLE)
+    earlier = long.groupBy("span", F.array_join(F.slice(words, 2, SHINGLE - 1), " ").alias("head")).agg(F.collect_set(words[0]).alias("before"))
+    return shingles.withColumn("head", F.array_join(F.slice(words, 1, SHINGLE - 1), " ")).join(earlier, ["span", "head"], "left").drop("head")
+
+
 def _bands(shingles: Column) -> Column:
     """The minimum of each of ``HASHES`` hash functions over the shingles, with its number."""
     numbers = F.sequence(F.lit(1), F.lit(HASHES))
@@ -89,8 +107,8 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str
     """List the licenses whose notices occur in each document.
 
     ``notices`` has the columns ``license`` and ``text``; without it the built-in ones are used.
-    A notice occurs where a window holds at least 80% of its distinct 5-word shingles; words are
-    compared with A-Z lower-cased.  Returns one row per input row: ``id_col``, ``licenses``
+    A notice occurs where a window holds at least 80% of its distinct 5-word shingles, or all of
+    its words in a row if it has fewer than 5; words are compared with A-Z lower-cased.  Returns one row per input row: ``id_col``, ``licenses``
     (sorted, empty if none) and ``n_notices`` (different notices found).  Null and empty texts
     have none; notices without words are never found.
     """
@@ -98,18 +116,21 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str
         notices = docs.sparkSession.sql("SELECT inline(array(" + ", ".join(f"struct({_quoted(n)} AS license, {_quoted(t)} AS text)" for n, t in NOTICES) + "))")
     words = words_of(lower_ascii(F.col("text")))
     known = notices.select("license", "text", F.xxhash64("text").alias("notice"), words.alias("words")).where(F.size("words") > 0)
-    known = known.select("license", "notice", F.size("words").alias("n"), _shingles(F.col("words")).alias("wanted"))
-    fitting = F.array_min(F.filter(F.array(*map(F.lit, SPANS)), lambda s: s >= F.least("n", F.lit(SPANS[-1]))))
-    banded = known.select("license", "notice", "wanted", fitting.alias("span"), F.explode(_bands(F.col("wanted"))).alias("band"))
+    known = known.select("license", "notice", "text", _span(F.size("words")).alias("span"), _shingles(F.col("words")).alias("wanted"))
+    banded = known.select("license", "notice", "wanted", "span", F.explode(_bands(F.col("wanted"))).alias("band"))
 
     keyed = keyed_texts(docs, id_col, text_col)
-    shingles = benchmark_windows(notices.select(F.lit(1).alias("item"), "text"), "item", "text", SHINGLE).drop("item").distinct()
-    met = locate(keyed, shingles)
+    met = locate(keyed, _anchored(known))
     # Windows [k * span, (k + 2) * span) overlap by half; a word lies in two of each length.
-    block = F.floor((F.col("start") - 1) / F.col("span"))
-    placed = met.withColumn("span", F.explode(F.array(*map(F.lit, SPANS)))).withColumn("k", F.explode(F.array(block - 1, block))).where("k >= 0")
-    cut = F.slice("words", (F.col("k") * F.col("span") + 1).cast("int"), 2 * F.col("span"))
-    windows = placed.select("id", "digest", "span", "k", F.transform(cut, lower_ascii).alias("cut")).distinct()
+    at, short = F.col("start") - 1, F.col("span") < SHINGLE
+    block = F.floor(at / F.col("span")) * F.col("span")
+    # Of shingles that follow each other, the first in a block stands for all.
+    follows = F.array_contains("before", lower_ascii(F.get("words", at - 1))) & (at > block)
+    placed = met.where(short | ~F.coalesce(follows, F.lit(False))).withColumn(
+        "first", F.explode(F.when(short, F.array(at.cast("long"))).otherwise(F.array(block - F.col("span"), block)))
+    )
+    cut = F.slice("words", (F.col("first") + 1).cast("int"), F.when(short, F.col("span")).otherwise(2 * F.col("span")))
+    windows = placed.where("first >= 0").select("id", "digest", "span", F.transform(cut, lower_ascii).alias("cut")).distinct()
     hashed = windows.select("id", "digest", "span", _shingles(F.col("cut")).alias("held"))
     candidates = hashed.select("id", "digest", "span", "held", F.explode(_bands(F.col("held"))).alias("band")).join(banded, ["span", "band"])
     enough = F.size(F.array_intersect("wanted", "held")) * 100 >= F.size("wanted") * PERCENT

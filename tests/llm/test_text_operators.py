@@ -167,6 +167,19 @@ def test_license_notices_are_found_when_reworded(spark):
     assert rows == {0: ["MIT"], 1: ["MIT"], 2: [], 3: [], 4: []}
 
 
+def test_license_notices_of_any_length_are_found(spark):
+    # Made up for the test: invented words stand for license texts.
+    long, other = (" ".join(f"{w}{i % 97}" for i, w in enumerate(_text(seed, n).split())) for seed, n in ((21, 3000), (22, 1500)))
+    notices = spark.createDataFrame([("long", long), ("other", other), ("two", "Free Use"), ("one", "Copyleft")], "license string, text string")
+    changed = long.split()
+    changed[::100] = ["changed"] * 30
+    texts = [_text(23, 700) + " " + " ".join(changed) + " " + _text(24, 50), "for FREE use, copyleft", "free of use", other, " ".join(long.split()[:2000])]
+    rows = {r.doc_id: (r.licenses, r.n_notices) for r in license_scan.find_licenses(_docs(spark, texts), notices).collect()}
+    assert rows == {0: (["long"], 1), 1: (["one", "two"], 2), 2: ([], 0), 3: (["other"], 1), 4: ([], 0)}
+    reserved = license_scan.find_licenses(_docs(spark, ["(c) 2020 X. All rights reserved.", "all rights are reserved"])).collect()
+    assert {r.doc_id: r.licenses for r in reserved} == {0: ["All-Rights-Reserved"], 1: []}
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = _docs(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([], "item_id long, text string")
