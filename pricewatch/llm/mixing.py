@@ -1,70 +1,68 @@
 """Interleave sources so that every stretch of the mix follows its target weights.
 
-Each source is cut into blocks of equal text length.  Block ``k`` of a source with share ``w`` of
-the slots may be placed from slot ``floor(k / w)`` and must be by slot ``ceil((k + 1) / w)``
-(Pfair windows; Baruah et al., "Proportionate Progress", 1996).  Placing the released block with
-the earliest deadline keeps every source within one block of its target at any point.
-
-Shares are whole numbers of a fixed period, so the schedule repeats.  One period is worked out
-once; every document then finds its slot by arithmetic, however long the corpus is.  When a
-source runs out, the others share its slots and a new period starts, so no document is dropped.
+Each source is cut into blocks of equal text length, and each block takes one slot of the mix.
+The ideal mix draws from all sources at once, by their exact weights; a source that runs out
+leaves its share to the others.  A block may be placed from the slot in which the ideal mix
+begins it, and must be by the slot in which the ideal mix ends it (Pfair windows; Baruah et al.,
+"Proportionate Progress", 1996).  Placing the released block with the earliest deadline keeps
+every source within one block of the ideal mix at any point, however long the corpus is.
 """
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000
 BLOCK_CHARS = 100_000
 MAX_SOURCES = 200
 CHUNK_ROWS = 1 << 16
 
 
-def whole_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Round weights to whole slots of a period: at least one each, ``period`` in total."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    missing = period - sum(shares.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:missing]:
-        shares[s] += 1
-    return shares
+def _windows(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First slot and deadline of every block, source by source.
 
-
-def one_period(shares: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in one period, by earliest deadline among released blocks."""
-    period, placed = sum(shares.values()), {s: [] for s in shares}
-    for slot in range(period):
-        ready = [
-            (ceil((len(placed[s]) + 1) * period / w), s)
-            for s, w in shares.items()
-            if len(placed[s]) < w and len(placed[s]) * period // w <= slot
-        ]
-        placed[min(ready)[1]].append(slot)
-    return placed
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int, int, int, int, list[int]]]:
-    """Phases of the mix: ``(source, first block, end block, first slot, period, its slots)``.
-
-    ``blocks`` counts each source's blocks.  A phase ends when a source runs out.
+    At level ``v`` the ideal mix has drawn ``min(v * weight, blocks)`` from each source.
     """
-    done, start, phases = dict.fromkeys(blocks, 0), 0, []
-    while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        period = max(PERIOD, 2 * len(left))
-        slots = one_period(whole_shares({s: weights[s] for s in left}, period))
-        ends = {s: (n - 1) // len(slots[s]) * period + slots[s][(n - 1) % len(slots[s])] + 1 for s, n in left.items()}
-        length = min(ends.values())
-        whole, rest = divmod(length, period)
-        for s in left:
-            first, done[s] = done[s], done[s] + whole * len(slots[s]) + sum(slot < rest for slot in slots[s])
-            if done[s] > first:
-                phases.append((s, first, done[s], start, period, slots[s]))
-        start += length
-    return phases
+    order = np.argsort(blocks / weights, kind="stable")
+    levels = (blocks / weights)[order]
+    drained = np.concatenate([[0], np.cumsum(blocks[order])])
+    active = np.concatenate([np.cumsum(weights[order][::-1])[::-1], [0]])
+    number = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+
+    def time(drawn: np.ndarray) -> np.ndarray:
+        level = drawn / np.repeat(weights, blocks)
+        out = np.searchsorted(levels, level)
+        # Times that are whole but for rounding errors count as whole.
+        return np.round(drained[out] + level * active[out], 6)
+
+    return np.floor(time(number)).astype(np.int64), np.ceil(time(number + 1)).astype(np.int64)
+
+
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """Slots of each source's blocks, by earliest deadline among released blocks."""
+    if not blocks:
+        return {}
+    counts = np.array(list(blocks.values()), dtype=np.int64)
+    release, deadline = _windows(counts, np.array([weights[s] for s in blocks], dtype=np.float64))
+    urgent = np.argsort(deadline, kind="stable")
+    rank = np.empty_like(urgent)
+    rank[urgent] = np.arange(len(urgent))
+    order = np.argsort(release, kind="stable")
+    waiting, ready, placed, n = zip(release[order].tolist(), rank[order].tolist()), [], [], len(order)
+    start, block = next(waiting)
+    for slot in range(n):
+        while start <= slot or not ready:
+            heappush(ready, block)
+            start, block = next(waiting, (n, -1))
+        placed.append(heappop(ready))
+    slots = np.empty(n, dtype=np.int64)
+    slots[urgent[placed]] = np.arange(n)
+    return dict(zip(blocks, np.split(slots, np.cumsum(counts)[:-1])))
 
 
 def mix_sources(
@@ -108,23 +106,13 @@ def mix_sources(
     offset = F.col("__base") + F.coalesce(F.sum("__room").over(within), F.lit(0))
 
     blocks = {s: max(1, ceil(n / block_chars)) for s, n in chars.items()}
-    plan = docs.sparkSession.createDataFrame(
-        schedule(blocks, weights),
-        "__source string, __first long, __end long, __start long, __period long, __slots array<long>",
-    )
-    limit = docs.sparkSession.createDataFrame([(s, n - 1) for s, n in blocks.items()], "__source string, __last long")
-    placed = (
-        staged.join(carried, ["__source", "__chunk"])
-        .join(F.broadcast(limit), "__source")
-        .withColumn("__offset", offset)
-        .withColumn("__block", F.least(F.floor(F.col("__offset") / block_chars), "__last"))
-    )
-    inner = F.col("__block") - F.col("__first")
-    share = F.size("__slots")
-    slot = F.col("__start") + F.floor(inner / share) * F.col("__period") + F.get("__slots", (inner % share).cast("int"))
-    mixed = placed.join(
-        F.broadcast(plan.withColumnRenamed("__source", "__of")),
-        (F.col("__source") == F.col("__of")) & (F.col("__block") >= F.col("__first")) & (F.col("__block") < F.col("__end")),
-    ).withColumn("mix_slot", slot)
+    slots = schedule(blocks, weights)
+    ends = np.cumsum([0, *map(len, slots.values())])
+    flat = np.concatenate([np.zeros(0, np.int64), *slots.values()])
+    lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(flat, pa.int64()))
+    plan = docs.sparkSession.createDataFrame(pa.table({"__source": pa.array(list(slots), pa.string()), "__slots": lists}))
+    block = F.least(F.floor(F.col("__offset") / block_chars), F.size("__slots") - 1)
+    placed = staged.join(carried, ["__source", "__chunk"]).withColumn("__offset", offset)
+    mixed = placed.join(F.broadcast(plan), "__source").withColumn("mix_slot", F.get("__slots", block.cast("int")))
     kept = [c for c in docs.columns if c != "mix_slot"]
     return mixed.repartitionByRange("mix_slot", "__offset").sortWithinPartitions("mix_slot", "__offset").select(*kept, "mix_slot")

@@ -96,14 +96,24 @@ def test_line_dedup_keeps_the_first_occurrence(spark):
     assert [rows[i] for i in range(4, 8)] == [(t, 0) for t in texts[4:]]
 
 
-def test_mixing_stays_within_one_block_of_the_targets():
-    weights = {"a": 5.0, "b": 3.0, "c": 2.0, "d": 0.7}
-    shares = mixing.whole_shares(weights)
-    placed = mixing.one_period(shares)
-    assert sorted(s for slots in placed.values() for s in slots) == list(range(mixing.PERIOD))
+@pytest.mark.parametrize("weights", [{"a": 0.7, "b": 0.2, "c": 0.05, "d": 0.05}, {"a": 5.0, "b": 3.0, "c": 2.0, "d": 0.7}, {"a": 1.0, "b": 1e-3, "c": 1 / 3}])
+def test_mixing_stays_within_one_block_of_the_targets(weights):
+    blocks = {s: 400 + int(20_000 * w / sum(weights.values())) for s, w in weights.items()}
+    placed = mixing.schedule(blocks, weights)
+    assert sorted(slot for slots in placed.values() for slot in slots) == list(range(sum(blocks.values())))
+    ends = min(blocks[s] / w for s, w in weights.items()) * sum(weights.values())  # no source has run out before
+    assert ends > 10_000
     for source, slots in placed.items():
-        for t in range(0, mixing.PERIOD + 1, 7):
-            assert abs(sum(s < t for s in slots) - t * shares[source] / mixing.PERIOD) < 1
+        assert list(slots) == sorted(slots)
+        t = np.arange(int(ends))
+        assert abs(np.searchsorted(slots, t) - t * weights[source] / sum(weights.values())).max() < 1
+
+
+def test_mixing_shares_the_slots_of_sources_that_ran_out():
+    placed = mixing.schedule({"a": 100, "b": 3000, "c": 1000}, {"a": 2.0, "b": 3.0, "c": 1.0})
+    assert 297 <= placed["a"][-1] <= 300  # a third of the slots
+    t = np.arange(300, 4000)
+    assert abs(np.searchsorted(placed["b"], t) - (150 + (t - 300) * 0.75)).max() < 1
 
 
 def test_mixing_keeps_every_row(spark):
