@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 100_000
-MAX_SOURCES = 200
 CHUNK_ROWS = 1 << 16
 
 
@@ -76,18 +75,16 @@ def mix_sources(
     """Order documents so that text is drawn from the sources by their target weights.
 
     ``weights`` names every source's weight; without it, a source weighs the square root of its
-    text length, which lifts small sources.  Sources without a positive weight are an error, as
-    are more than ``MAX_SOURCES`` sources.  A null source counts as the source ``""``.  Within a
-    source, documents come in a fixed random order by id.  Null and empty texts take no room and
+    text length, which lifts small sources.  Sources without a positive weight are an error.  There
+    may be any number of sources.  A null source counts as the source ``""``.  Within a source,
+    documents come in a fixed random order by id.  Null and empty texts take no room and
     stay beside their neighbours.  Every row is kept, with all its columns and ``mix_slot`` (which
     replaces a column of that name); rows are returned sorted by it.
     """
     order = F.xxhash64(id_col, text_col)
     room = F.coalesce(F.length(text_col), F.lit(0)).cast("long")
     named = docs.select(F.col(id_col).alias("id"), F.coalesce(source_col, F.lit("")).alias("source"), order.alias("order"), room.alias("room"))
-    totals = named.groupBy("source").agg(F.sum("room").alias("chars"), F.count(F.lit(1)).alias("rows")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
+    totals = named.groupBy("source").agg(F.sum("room").alias("chars"), F.count(F.lit(1)).alias("rows")).collect()
     chars = {r.source: r.chars for r in totals}
     weights = weights or {s: max(1, n) ** 0.5 for s, n in chars.items()}
     if missing := [s for s in chars if not weights.get(s, 0) > 0]:

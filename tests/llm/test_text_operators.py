@@ -122,6 +122,14 @@ def test_mixing_keeps_every_row(spark):
     assert sorted(map(str, mixed.drop("mix_slot").collect())) == sorted(map(str, spark.createDataFrame(rows, SCHEMA).collect()))
 
 
+def test_mixing_takes_any_number_of_sources(spark):
+    rows = [(i, "x" * 40, f"site{i % 700}", 1, "", "") for i in range(1400)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), block_chars=40).collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(1400))
+    assert sorted(r.mix_slot for r in mixed) == list(range(1400))
+    assert len({r.source for r in mixed if r.mix_slot < 700}) == 700
+
+
 def test_toxicity_scores_separate_held_out_rows(spark):
     # Made up for the test: "grobbel..." stands for abuse, in changing inflections.
     texts = [_text(i, 60) + (f" grobbel{WORDS[i % 30]} grobbel{WORDS[i % 7]}" if i % 4 == 0 else "") for i in range(400)] + [None, ""]
