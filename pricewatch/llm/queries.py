@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm import decontamination, embedding_dedup, html_text, license_scan, line_dedup, mixing, ngram_join, passage_dedup, token_counts, toxicity
+from pricewatch.llm import (
+    decontamination,
+    embedding_dedup,
+    fill_in_middle,
+    html_text,
+    license_scan,
+    line_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    passage_dedup,
+    token_counts,
+    toxicity,
+)
 from pricewatch.llm.tables import Workspace, read_table
 
 
@@ -89,3 +102,24 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine in ten documents rearranged for filling in the middle, and whether each can be restored."""
+    done = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return done.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of ``MAX_TOKENS`` tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, MAX_TOKENS)
