@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.llm import (
+    collocations,
     decontamination,
     embedding_dedup,
     fill_in_middle,
@@ -123,3 +124,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of ``MAX_TOKENS`` tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, MAX_TOKENS)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest fixed phrases of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
