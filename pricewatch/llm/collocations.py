@@ -12,7 +12,7 @@ Construction for Very Long Strings", 2011):
    leaves below a node add up to the count of its phrase.
 
 Words are 64-bit hashes of their language and letters until the phrases are known.  Tasks send
-their counts in packed blocks, already added up over thousands of texts, so a very common word
+their counts in packed blocks, already added up over many texts, so a very common word
 weighs no more than a rare one.
 """
 
@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ GROUP_SUFFIXES = 1_000_000
 """Memory budget of a group: so many suffixes of four 8-byte words and a count."""
 FILTER_BITS = 27
 """Frequent pairs are marked among 2**27 bits; a pair that shares a bit only costs time."""
+PART_BYTES = 12_000_000
+"""Tasks add up counts over about this much text at a time; one longer text forms its own part."""
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(10, 14)]] = True
@@ -98,13 +101,16 @@ def _read_words(texts: pa.Array, language: np.ndarray, roots: np.ndarray) -> _Wo
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, list[str], np.ndarray]]:
-    """The words of each batch of ``(language, text)`` with its languages and their keys."""
+    """The words of each part of the rows ``(language, text)`` with its languages and their keys."""
     for batch in batches:
-        if batch.num_rows:
-            spoken = batch.column(0).dictionary_encode()
+        part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // PART_BYTES
+        bounds = [*_runs([part]).tolist(), batch.num_rows]
+        for first, last in zip(bounds, bounds[1:]):
+            rows = batch.slice(first, last - first)
+            spoken = rows.column(0).dictionary_encode()
             names = spoken.dictionary.to_pylist()
             roots = np.array([_root(name) for name in names], dtype=np.uint64)
-            yield _read_words(batch.column(1), spoken.indices.to_numpy(), roots), names, roots
+            yield _read_words(rows.column(1), spoken.indices.to_numpy(), roots), names, roots
 
 
 def _blocks(group: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
