@@ -36,7 +36,7 @@ GROUP_SUFFIXES = 1_000_000
 """Memory budget of a group: so many suffixes of four 8-byte words and a count."""
 FILTER_BITS = 27
 """Frequent pairs are marked among 2**27 bits; a pair that shares a bit only costs time."""
-PART_BYTES = 12_000_000
+PART_BYTES = 8_000_000
 """Tasks add up counts over about this much text at a time; one longer text forms its own part."""
 
 _BREAKS = np.zeros(256, dtype=bool)
@@ -44,7 +44,11 @@ _BREAKS[[*b".,;:!?", *range(10, 14)]] = True
 _OUTSIDE = _BREAKS.copy()
 _OUTSIDE[[9, 32]] = True
 
+RANKED_PARTS = 256
+
 BLOCK_SCHEMA = "group long, keys binary, counts binary"
+SUFFIX_SCHEMA = BLOCK_SCHEMA + ", root long, lang string, words array<string>"
+SPELLING = [pa.int64(), pa.string(), pa.list_(pa.string())]
 
 
 @dataclass
@@ -120,12 +124,17 @@ def _blocks(group: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list[pa.
     bounds = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(group) else np.zeros(1, np.int64)
     arrays = [pa.array(group[bounds[:-1]].astype(np.int64))]
     for values in (keys[order], counts[order].astype(np.int64)):
-        width = values.dtype.itemsize * (values.shape[1] if values.ndim > 1 else 1)
-        data = pa.py_buffer(np.ascontiguousarray(values))
-        arrays.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * width), data]).cast(pa.binary()))
+        arrays.append(_binary(values, bounds))
     return arrays
 
 
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds."""
+    width = values.dtype.itemsize * (values.shape[1] if values.ndim > 1 else 1)
+    buffers = [None, pa.py_buffer(bounds * width), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
@@ -178,8 +187,6 @@ def _suffix_blocks(docs: DataFrame, groups: int, marks: np.ndarray, extended: np
     A suffix ends before the first pair that is rare, since no phrase reaches over it.
     """
     shared = docs.sparkSession.sparkContext.broadcast((marks, extended))
-    names = ["group", "keys", "counts", "root", "lang", "id", "word"]
-    schema = BLOCK_SCHEMA + ", root long, lang string, id long, word string"
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, extended = shared.value
@@ -203,27 +210,33 @@ def _suffix_blocks(docs: DataFrame, groups: int, marks: np.ndarray, extended: np
             kept = order[first]
             prefix = pairs[at[kept]]
             group = np.where(np.isin(prefix, extended), whole[kept], prefix) % np.uint64(groups)
-            yield _filled(_blocks(group, suffixes[kept], counts), names[:3], names, schema)
+            blocks = _blocks(group, suffixes[kept], counts)
+            yield pa.RecordBatch.from_arrays([*blocks, *(pa.nulls(len(blocks[0]), t) for t in SPELLING)], names)
 
             used = open_.copy()
             used[1:] |= open_[:-1]
             used = np.flatnonzero(used)
             ids, one = np.unique(words.ids[used], return_index=True)
-            spoken = words.language[used[one]]
-            lang = pa.array(languages).take(pa.array(spoken))
-            columns = [pa.array(roots[spoken].view(np.int64)), lang, pa.array(ids.view(np.int64)), words.strings(used[one])]
-            yield _filled(columns, names[3:], names, schema)
+            spoken, group = words.language[used[one]], ids % np.uint64(groups)
+            order = np.lexsort((group, spoken))
+            ids, spoken, group, one = ids[order], spoken[order], group[order], one[order]
+            first = _runs([spoken, group])
+            bounds = np.append(first, len(ids))
+            spelled = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words.strings(used[one]))
+            columns = [pa.array(group[first].view(np.int64)), _binary(ids, bounds), pa.nulls(len(first), pa.binary())]
+            columns += [pa.array(roots[spoken[first]].view(np.int64)), pa.array(languages, pa.string()).take(pa.array(spoken[first])), spelled]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(gather, schema)
+    names = [field.split()[0] for field in SUFFIX_SCHEMA.split(", ")]
+    return docs.mapInArrow(gather, SUFFIX_SCHEMA)
 
 
-def _filled(columns: list[pa.Array], given: list[str], names: list[str], schema: str) -> pa.RecordBatch:
-    """A batch of the given columns and nulls in all others."""
-    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
-    types = [kinds[field.split()[1]] for field in schema.split(", ")]
-    have = dict(zip(given, columns))
-    size = len(columns[0])
-    return pa.RecordBatch.from_arrays([have[n] if n in have else pa.nulls(size, t) for n, t in zip(names, types)], names)
+def _spelled(blocks: pa.Table) -> pa.Table:
+    """Each word of a group once, as ``(id, root, lang, word)``."""
+    ids, one = np.unique(_unpacked(blocks["keys"], np.int64), return_index=True)
+    words = blocks["words"].combine_chunks()
+    row = pa.array(np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())[one])
+    return pa.table({"id": ids, "root": blocks["root"].take(row), "lang": blocks["lang"].take(row), "word": words.flatten().take(pa.array(one))})
 
 
 def _subtree(least: int, extended: np.ndarray) -> Callable[[pa.Table], pa.Table]:
@@ -302,10 +315,12 @@ def collocations(
     # At most 16 prefixes a group can be as frequent as this, so the list stays short.
     extended = prefixes.where(F.col("n") > group_suffixes // 8).select("id").toPandas()["id"].to_numpy(np.int64).view(np.uint64)
     blocks = work.keep(_suffix_blocks(docs, groups, _marked(prefixes), extended), "suffixes")
-    nodes = blocks.where("group is not null").select("group", "keys", "counts").groupBy("group").applyInArrow(_subtree(least, extended), "phrase array<long>, n long")
+    suffixes = blocks.where("counts is not null").select("group", "keys", "counts")
+    nodes = suffixes.groupBy("group").applyInArrow(_subtree(least, extended), "phrase array<long>, n long")
     phrases = nodes.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    named = blocks.where("id is not null").groupBy("id").agg(F.min(F.struct("root", "lang", "word")).alias("name"))
-    words = work.keep(named.join(prefixes, "id").select("id", "name.*", "n"), "words")
+    named = blocks.where("words is not null").select("group", "keys", "root", "lang", "words")
+    named = named.groupBy("group").applyInArrow(_spelled, "id long, root long, lang string, word string")
+    words = work.keep(named.join(prefixes, "id"), "words")
     counts = work.keep(phrases.unionAll(words.select(F.array("id"), "n")), "counts")
 
     found = scored_phrases(counts)
@@ -314,7 +329,10 @@ def collocations(
         F.min("root").alias("root"), F.min("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words")
     )
     spelled = spelled.withColumn("phrase", F.array_join(F.col("words.word"), " "))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = spelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    # The best of each of many parts come first, so that no task ranks all phrases of a language.
+    ranked = spelled.withColumn("part", F.pmod(F.hash("phrase"), F.lit(RANKED_PARTS)))
+    for part in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     roots = prefixes.select(F.col("id").alias("root"), "n")
     return ranked.join(roots, "root").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
