@@ -28,15 +28,19 @@ def window_summaries(stats: DataFrame, keys: Sequence[str] = ("item",)) -> DataF
     )
 
 
-def price_changes(stats: DataFrame, keys: Sequence[str] = ("item",)) -> DataFrame:
-    """Per key and window: ``timeStamp, accumAvg, lastAvg, change`` (NULL for 0 against 0)."""
+def price_changes(stats: DataFrame, keys: Sequence[str] = ("item",), infinite_drops: bool = True) -> DataFrame:
+    """Per key and window: ``timeStamp, accumAvg, lastAvg, change`` (NULL for 0 against 0).
+
+    Against a zero mean, a negative latest price is an infinite drop, or NULL without
+    ``infinite_drops``.
+    """
     s = with_window_mean(stats)
     return s.select(
         *keys,
         F.col("window_end").alias("timeStamp"),
         "accumAvg",
         "lastAvg",
-        A.price_change(F.col("accumAvg"), F.col("lastAvg")).alias("change"),
+        A.price_change(F.col("accumAvg"), F.col("lastAvg"), infinite_drops).alias("change"),
     )
 
 
@@ -119,12 +123,13 @@ def notification_feed(stats: DataFrame, threshold: float = config.THRESHOLD, doc
 def monitor_rows(stats: DataFrame, threshold: float = config.THRESHOLD) -> DataFrame:
     """One document per window: the alert when it alerts, else the summary.
 
-    Columns: ``item, timeStamp, accumAvg, lastAvg, slope, percentageIncrease,
-    notificationType``.
+    A negative latest price against a zero mean is no alert here.  Columns: ``item, timeStamp,
+    accumAvg, lastAvg, slope, percentageIncrease, notificationType``.
     """
-    summary, alert, is_alert = _documents(price_changes(stats), threshold)
+    changes = price_changes(stats, infinite_drops=False)
+    summary, alert, is_alert = _documents(changes, threshold)
     doc = F.when(is_alert, alert).otherwise(summary)
-    out = price_changes(stats).select("item", doc.alias("d"))
+    out = changes.select("item", doc.alias("d"))
     return out.select(
         "item",
         F.col("d.timeStamp").alias("timeStamp"),

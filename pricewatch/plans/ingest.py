@@ -118,12 +118,12 @@ def read_listings_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def recover_snapshots(rejects: DataFrame, bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Retry polls rejected for a missing document, now that more bodies have landed.
+    """Retry polls rejected for a refused URL or a missing document, now that more bodies have landed.
 
-    The freshness mark and the URL check are not consulted again: these polls
-    already passed both.  Returns ``(listings, recovered_polls)``.
+    Neither the freshness mark nor the URL check is applied again: these polls were fresh, and
+    replaying a refused one overrides the refusal.  Returns ``(listings, recovered_polls)``.
     """
-    missing = rejects.where(F.col("reason") == SNAPSHOT_MISSING).select(
+    missing = rejects.where(F.col("reason").isin(URL_REFUSED, SNAPSHOT_MISSING)).select(
         "feed", "seq", "url", "lastModified", "received_at"
     ).dropDuplicates(["feed", "seq"])
     assessed = assess_snapshots(missing, scan_snapshots(bodies))

@@ -78,8 +78,12 @@ def weekly_price_alerts(
     slide: str = config.SLIDE,
     threshold: float = config.LONG_THRESHOLD,
 ) -> DataFrame:
-    """Alerts against the 7-day mean at every slide, at the business threshold."""
-    return AL.threshold_alerts(AL.price_changes(message_window_stats(messages, window, slide)), threshold)
+    """Alerts against the 7-day mean at every slide, at the business threshold.
+
+    A negative latest price against a zero mean is no alert here.
+    """
+    changes = AL.price_changes(message_window_stats(messages, window, slide), infinite_drops=False)
+    return AL.threshold_alerts(changes, threshold)
 
 
 def alert_backtest(
@@ -168,17 +172,18 @@ FROM placed GROUP BY {keys}, end_us
 """
 
 
-def _duck_changes(stats_sql: str) -> str:
+def _duck_changes(stats_sql: str, infinite_drops: bool = True) -> str:
+    below_zero = "WHEN lastAvg < 0 THEN CAST('-inf' AS DOUBLE)" if infinite_drops else ""
     return f"""
 SELECT *, CASE WHEN accumAvg <> 0 THEN CAST(lastAvg AS DOUBLE) / CAST(accumAvg AS DOUBLE) - 1.0
-               WHEN lastAvg > 0 THEN CAST('inf' AS DOUBLE) END AS change
+               WHEN lastAvg > 0 THEN CAST('inf' AS DOUBLE) {below_zero} END AS change
 FROM ({stats_sql})
 """
 
 
-def _duck_feed(stats_sql: str, threshold: float) -> str:
+def _duck_feed(stats_sql: str, threshold: float, infinite_drops: bool = True) -> str:
     return f"""
-WITH ch AS ({_duck_changes(stats_sql)})
+WITH ch AS ({_duck_changes(stats_sql, infinite_drops)})
 SELECT item, CAST(NULL AS INTEGER) AS percentageIncrease, CAST(NULL AS VARCHAR) AS slope, accumAvg, lastAvg,
        '{config.SUMMARY_TYPE}' AS notificationType, window_end AS timeStamp
 FROM ch
@@ -236,7 +241,7 @@ SELECT item, percentageIncrease, slope, accumAvg, lastAvg, notificationType, tim
 FROM ({NOTIFICATION_FEED_SQL}) WHERE slope = '{config.SLOPE_UP}'
 """
 MONITOR_LISTINGS_SQL = f"""
-WITH ch AS ({_duck_changes(_duck_window_stats(LISTING_PRICES_SQL, "item", _LST_ORDER_SQL, 300_000_000, 36))})
+WITH ch AS ({_duck_changes(_duck_window_stats(LISTING_PRICES_SQL, "item", _LST_ORDER_SQL, 300_000_000, 36), infinite_drops=False)})
 SELECT item, window_end AS timeStamp, accumAvg, lastAvg,
        CASE WHEN abs(change) > CAST({config.THRESHOLD} AS DOUBLE)
             THEN CASE WHEN change < 0 THEN '{config.SLOPE_DOWN}' ELSE '{config.SLOPE_UP}' END END AS slope,
@@ -248,7 +253,7 @@ FROM ch
 """
 WEEKLY_PRICE_ALERTS_SQL = f"""
 SELECT item, percentageIncrease, slope, accumAvg, lastAvg, notificationType, timeStamp
-FROM ({_duck_feed(LONG_WINDOW_STATS_SQL, config.LONG_THRESHOLD)})
+FROM ({_duck_feed(LONG_WINDOW_STATS_SQL, config.LONG_THRESHOLD, infinite_drops=False)})
 WHERE notificationType = '{config.ALERT_TYPE}'
 """
 

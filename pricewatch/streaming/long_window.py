@@ -190,7 +190,7 @@ def long_window_alerts(
     """
     closed = long_window_stream(prices, window, slide).where("kind = 'window'")
     stats = closed.select("item", F.timestamp_micros("end_us").alias("window_end"), "total", "n", F.col("latest").alias("lastAvg"))
-    return AL.with_doc_id(AL.threshold_alerts(AL.price_changes(stats), threshold))
+    return AL.with_doc_id(AL.threshold_alerts(AL.price_changes(stats, infinite_drops=False), threshold))
 
 
 def split_batch(panes_path: str, windows_path: str):

@@ -82,7 +82,7 @@ def test_replay_stopped_between_its_writes_can_be_repeated(spark, scratch):
                "quantity": 1, "timeLeft": "LONG", "rand": 0, "seed": 0, "context": 0}
     doc = json.dumps({"realms": [], "auctions": [listing, listing]})
     early = spark.createDataFrame([(GOOD_URL, 1000, doc)], schemas.BODIES)
-    bodies = early.union(spark.createDataFrame([(GOOD_URL, 3000, doc)], schemas.BODIES))
+    bodies = early.union(spark.createDataFrame([(GOOD_URL, 3000, doc), (BAD_URL, 4000, doc)], schemas.BODIES))
     listings, rejects = os.path.join(scratch, "listings"), os.path.join(scratch, "rejects")
     I.run_ingest(_polls(spark), early, _feeds(spark), listings, rejects)
     before = spark.read.parquet(rejects).collect()
@@ -91,8 +91,8 @@ def test_replay_stopped_between_its_writes_can_be_repeated(spark, scratch):
     # As if the run had stopped after its first write: the rejects stand as they were.
     kept.write.mode("overwrite").partitionBy("day").parquet(rejects)
     I.replay_rejected_snapshots(spark, bodies, listings, rejects)
-    assert sorted((r["seq"], r["pos"]) for r in spark.read.parquet(listings).collect()) == [(1, 0), (1, 1), (4, 0), (4, 1)]
-    assert {r["seq"] for r in before} - {r["seq"] for r in spark.read.parquet(rejects).collect()} == {4}
+    assert sorted((r["seq"], r["pos"]) for r in spark.read.parquet(listings).collect()) == [(1, 0), (1, 1), (4, 0), (4, 1), (7, 0), (7, 1)]
+    assert {r["seq"] for r in before} - {r["seq"] for r in spark.read.parquet(rejects).collect()} == {4, 7}
 
 
 def test_running_before_matches_plain_window_across_chunks(spark):

@@ -78,8 +78,6 @@ CASES = {
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_statement(spark, name, scale):
-    if scale == "odd" and name in ("long_window_stats", "long_window_stream", "weekly_price_alerts"):
-        pytest.skip("the 7-day window is covered at the small scale")
     job, sql = CASES[name]
     ok, detail = same_rows(job(spark, data_dir(scale)), data_dir(scale), sql)
     assert ok, detail

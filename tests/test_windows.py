@@ -106,16 +106,19 @@ def test_window_must_be_a_multiple_of_slide(spark):
 
 def test_change_boundaries(spark):
     df = spark.createDataFrame(
-        [(1, 100, 110), (2, 100, 90), (3, 100, 120), (4, 0, 5), (5, 0, 0), (6, 100, 89)],
+        [(1, 100, 110), (2, 100, 90), (3, 100, 120), (4, 0, 5), (5, 0, 0), (6, 100, 89), (7, 0, -5)],
         "item long, accumAvg long, lastAvg long",
     ).withColumn("window_end", F.current_timestamp()).withColumn("n", F.lit(1).cast("long"))
     df = df.withColumn("total", F.col("accumAvg"))
     changes = AL.price_changes(df.drop("accumAvg"))
     got = {r["item"]: r["change"] for r in changes.collect()}
     assert got[1] == 110 / 100 - 1 and got[1] > 0.1
-    assert got[4] == float("inf") and got[5] is None
+    assert got[4] == float("inf") and got[5] is None and got[7] == float("-inf")
     rises = {r["item"]: r["percentageIncrease"] for r in AL.price_rise_alerts(changes).collect()}
     drops = {r["item"]: r["percentageIncrease"] for r in AL.price_drop_alerts(changes).collect()}
     assert rises == {1: 10, 3: 19, 4: 2147483647}
-    assert drops == {6: int(abs(89 / 100 - 1) * 100)} == {6: 10}
+    assert drops == {6: 10, 7: 2147483647}
     assert not set(rises) & set(drops)
+    # Reports without infinite drops give a price below a zero mean no change and no alert.
+    assert AL.price_changes(df.drop("accumAvg"), infinite_drops=False).where("item = 7").first()["change"] is None
+    assert AL.monitor_rows(df.drop("accumAvg")).where("item = 7").first()["slope"] is None
