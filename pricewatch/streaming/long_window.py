@@ -1,181 +1,21 @@
-"""The 7-day window kept current on a live stream, from closed 5-minute panes.
-
-Spark's sliding ``window`` would copy every price into 2,016 windows and keep
-a state row per item and window.  Here each item keeps only its open and
-recent panes (sum, count and latest price per slide) in the checkpointed
-state store, and emits a window row once, when the watermark passes the
-window's end:
-
-* prices are grouped by item (``applyInPandasWithState``); records older than
-  the watermark are dropped as late before they reach the state;
-* when the watermark passes a pane's end the pane is closed: it is emitted
-  to the panes table and can no longer change;
-* every window ending at or before the watermark that holds a price and was
-  not emitted before is emitted, from the trailing ``k`` panes;
-* panes older than any future window are dropped from state, and an
-  event-time timeout wakes the item when its next window closes, even if no
-  new price arrives.
-
-The closed panes table holds the same pane statistics as the batch pane plan
-(``operators.windows.pane_stats``), so the batch job can rebuild any window
-from it.
-"""
+"""The 7-day window kept current on a live stream, with its closed 5-minute panes and its alerts."""
 
 from __future__ import annotations
 
-import io
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricewatch import config
 from pricewatch.functions.arithmetic import window_mean
 from pricewatch.operators import alerts as AL
-from pricewatch.streaming.monitor import WATERMARK_MARGIN_MS
-
-OUT_SCHEMA = "kind string, item long, end_us long, total long, n long, latest long"
-STATE_SCHEMA = "panes binary, done long"
-_FIELDS = ("pane", "total", "n", "ts", "seq", "part", "latest")
-
-
-def _load(blob: bytes | None) -> dict[str, np.ndarray]:
-    if not blob:
-        return {f: np.empty(0, dtype="int64") for f in _FIELDS}
-    with np.load(io.BytesIO(blob)) as z:
-        return {f: z[f] for f in _FIELDS}
-
-
-def _dump(panes: dict[str, np.ndarray]) -> bytes:
-    buf = io.BytesIO()
-    np.savez(buf, **panes)
-    return buf.getvalue()
-
-
-def _merge(panes: dict[str, np.ndarray], prices: pd.DataFrame, slide_us: int) -> dict[str, np.ndarray]:
-    """Fold new prices into the per-pane statistics (numpy only; called per item and batch)."""
-    ts = prices["event_us"].to_numpy(dtype="int64")
-    price = prices["price"].to_numpy(dtype="int64")
-    new = {
-        "pane": np.floor_divide(ts, slide_us),
-        "total": price,
-        "n": np.ones(len(ts), dtype="int64"),
-        "ts": ts,
-        "seq": prices["seq"].to_numpy(dtype="int64"),
-        "part": prices["partition"].to_numpy(dtype="int64"),
-        "latest": price,
-    }
-    both = {f: np.concatenate((panes[f], new[f])) for f in _FIELDS}
-    # Sort by pane, then by the latest-price order; the last row of a pane is its latest.
-    order = np.lexsort((both["part"], both["seq"], both["ts"], both["pane"]))
-    both = {f: v[order] for f, v in both.items()}
-    starts = np.flatnonzero(np.concatenate(([True], both["pane"][1:] != both["pane"][:-1])))
-    ends = np.concatenate((starts[1:], [len(order)])) - 1
-    merged = {f: both[f][ends] for f in ("pane", "ts", "seq", "part", "latest")}
-    merged["total"] = np.add.reduceat(both["total"], starts)
-    merged["n"] = np.add.reduceat(both["n"], starts)
-    return merged
-
-
-def _windows(panes: dict[str, np.ndarray], first: int, last: int, k: int) -> pd.DataFrame:
-    """Window rows for last-pane indexes ``first..last`` that hold at least one price."""
-    if len(panes["pane"]):
-        # No window after the last pane's k-th holds a price; a far watermark
-        # (such as a flush) must not widen the dense range.
-        last = min(last, int(panes["pane"].max()) + k - 1)
-    if last < first or len(panes["pane"]) == 0:
-        return pd.DataFrame(columns=["j", "total", "n", "latest"])
-    lo = min(int(panes["pane"].min()), first - k + 1)
-    size = last - lo + 1
-    idx = panes["pane"] - lo
-    keep = (idx >= 0) & (idx < size)
-    total = np.zeros(size, dtype="int64")
-    count = np.zeros(size, dtype="int64")
-    latest = np.zeros(size, dtype="int64")
-    total[idx[keep]] = panes["total"][keep]
-    count[idx[keep]] = panes["n"][keep]
-    latest[idx[keep]] = panes["latest"][keep]
-    csum_t = np.concatenate(([0], np.cumsum(total)))
-    csum_n = np.concatenate(([0], np.cumsum(count)))
-    # Index of the most recent non-empty pane at or before each position.
-    marks = np.where(count > 0, np.arange(size), -1)
-    recent = np.maximum.accumulate(marks)
-    j = np.arange(first, last + 1)
-    end = j - lo + 1
-    start = np.maximum(end - k, 0)
-    win_total = csum_t[end] - csum_t[start]
-    win_n = csum_n[end] - csum_n[start]
-    has = win_n > 0
-    return pd.DataFrame({
-        "j": j[has],
-        "total": win_total[has],
-        "n": win_n[has],
-        "latest": latest[recent[end[has] - 1]],
-    })
-
-
-def long_window_state(slide_us: int, k: int):
-    """The state function for a window of ``k`` slides of ``slide_us`` microseconds."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        item = int(key[0])
-        if state.exists:
-            blob, done = state.get
-            panes, done = _load(blob), int(done)
-        else:
-            panes, done = _load(None), None
-        if not state.hasTimedOut:
-            prices = pd.concat(list(batches), ignore_index=True)
-            if len(prices):
-                panes = _merge(panes, prices, slide_us)
-        watermark_us = (int(state.getCurrentWatermarkMs()) + WATERMARK_MARGIN_MS) * 1000
-        closed_through = watermark_us // slide_us - 1
-        if done is None:
-            done = closed_through
-        out = []
-        if closed_through > done:
-            # Windows before the item's oldest pane hold no price.
-            oldest = int(panes["pane"].min()) if len(panes["pane"]) else done + 1
-            wins = _windows(panes, max(done + 1, oldest), closed_through, k)
-            if len(wins):
-                out.append(pd.DataFrame({
-                    "kind": "window", "item": item, "end_us": (wins["j"].to_numpy() + 1) * slide_us,
-                    "total": wins["total"], "n": wins["n"], "latest": wins["latest"],
-                }))
-            closing = (panes["pane"] > done) & (panes["pane"] <= closed_through)
-            if closing.any():
-                out.append(pd.DataFrame({
-                    "kind": "pane", "item": item, "end_us": (panes["pane"][closing] + 1) * slide_us,
-                    "total": panes["total"][closing], "n": panes["n"][closing], "latest": panes["latest"][closing],
-                }))
-            done = closed_through
-            alive = panes["pane"] > done - k + 1
-            panes = {f: v[alive] for f, v in panes.items()}
-        if len(panes["pane"]):
-            state.update((_dump(panes), done))
-            next_window = max(done + 1, int(panes["pane"].min()))
-            state.setTimeoutTimestamp(((next_window + 1) * slide_us) // 1000)
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.concat(out, ignore_index=True)[["kind", "item", "end_us", "total", "n", "latest"]]
-
-    return step
+from pricewatch.streaming.pane_windows import pane_windows, window_rows
 
 
 def long_window_stream(prices: DataFrame, window: str = config.LONG_WINDOW, slide: str = config.SLIDE) -> DataFrame:
     """Closed panes and final window rows of a watermarked price stream (``kind`` tells them apart)."""
-    slide_us, k = config.panes_per_window(window, slide)
-    staged = prices.select(
-        "item", "event_ts", F.unix_micros("event_ts").alias("event_us"), "seq", "partition", "price"
-    )
-    return staged.groupBy("item").applyInPandasWithState(
-        long_window_state(slide_us, k), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    return pane_windows(prices, window, slide)
 
 
 def long_window_alerts(
@@ -188,8 +28,7 @@ def long_window_alerts(
 
     Each alert comes out once, when its window has closed.
     """
-    closed = long_window_stream(prices, window, slide).where("kind = 'window'")
-    stats = closed.select("item", F.timestamp_micros("end_us").alias("window_end"), "total", "n", F.col("latest").alias("lastAvg"))
+    stats = window_rows(long_window_stream(prices, window, slide))
     return AL.with_doc_id(AL.threshold_alerts(AL.price_changes(stats, infinite_drops=False), threshold))
 
 

@@ -1,11 +1,11 @@
 """The continuous monitor: item messages in, window statistics and notifications out.
 
 Records are deduplicated by topic position, decoded, reduced to prices and
-aggregated per item over sliding event-time windows with a watermark.  In
-append mode a window is emitted once, when the watermark passes its end; a
-record older than the watermark is dropped as late.  Offsets (or source
-files) and window state live in the checkpoint, so a restarted query neither
-loses nor repeats output.
+aggregated per item in panes of one slide, from which sliding event-time
+windows are made.  A window is emitted once, when the watermark passes its
+end; a record older than the watermark is dropped as late.  Offsets (or
+source files) and pane state live in the checkpoint, so a restarted query
+neither loses nor repeats output.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from pricewatch.operators.messages import decode_messages
 from pricewatch.operators.prices import mean_buyout
 from pricewatch.sources.paths import shared_dir
 from pricewatch.sources.sinks import upsert_by_key, with_day
-
-WATERMARK_MARGIN_MS = 1
+from pricewatch.streaming.pane_windows import WATERMARK_MARGIN_MS, pane_windows, window_rows
 
 
 def stream_prices(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
@@ -42,7 +41,14 @@ def stream_prices(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
 def window_stats_stream(
     prices: DataFrame, window: str = config.WINDOW, slide: str = config.SLIDE
 ) -> DataFrame:
-    """Incremental ``total, n, lastAvg`` per item and sliding window (append or update mode)."""
+    """Final ``total, n, lastAvg`` per item and sliding window, once each when it has closed."""
+    return window_rows(pane_windows(prices, window, slide))
+
+
+def open_window_stats(
+    prices: DataFrame, window: str = config.WINDOW, slide: str = config.SLIDE
+) -> DataFrame:
+    """``total, n, lastAvg`` of every window that a micro-batch changes (update mode)."""
     latest = F.max(F.struct("event_ts", "seq", "partition", "price"))
     agg = prices.groupBy("item", F.window("event_ts", window, slide).alias("w")).agg(
         F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"), latest.alias("__l")
@@ -93,7 +99,7 @@ def live_index(
 
     Documents appear before their window closes and are corrected as later messages arrive.
     """
-    stats = window_stats_stream(stream_prices(records, delay), window, slide)
+    stats = open_window_stats(stream_prices(records, delay), window, slide)
     return stats.writeStream.outputMode("update").foreachBatch(index_writer(path, threshold))
 
 
