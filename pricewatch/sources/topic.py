@@ -134,9 +134,9 @@ def write_topic_files(
     return path
 
 
-def read_topic_files(spark: SparkSession, folder: str, with_headers: bool = False) -> DataFrame:
-    """Read back a topic folder written by ``write_topic_files``."""
-    df = spark.read.parquet(os.path.join(folder, "batch=*"))
+def read_topic_files(spark: SparkSession, folder: str, with_headers: bool = False, batch_id: int | None = None) -> DataFrame:
+    """Read back a topic folder written by ``write_topic_files``, or one batch of it."""
+    df = spark.read.parquet(os.path.join(folder, "batch=*" if batch_id is None else f"batch={batch_id}"))
     cols = list(schemas.MESSAGE_COLUMNS) + (["headers"] if with_headers else [])
     return df.select(*cols)
 
@@ -147,9 +147,9 @@ def header(name: str) -> "F.Column":
     return F.decode(F.get(found, 0)["value"], "UTF-8")
 
 
-def published_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Item messages of a topic folder with their ``item``, ``feed`` and ``seq``."""
-    back = read_topic_files(spark, folder, with_headers=True)
+def published_messages(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """Item messages of a topic folder, or of one batch, with their ``item``, ``feed`` and ``seq``."""
+    back = read_topic_files(spark, folder, with_headers=True, batch_id=batch_id)
     return back.select(
         "key", "value", "timestamp",
         key_to_item(F.col("key")).alias("item"),
