@@ -10,7 +10,9 @@ struct.  A document is valid as a whole or rejected with a reason:
 * ``schema_mismatch`` - JSON of the wrong shape: a missing member, a member of
   the wrong JSON type (a quoted number, a fraction such as ``1.0``, a value
   beyond BIGINT, a null), or a non-object element;
-* ``empty_message`` - an item message that is an empty array.
+* ``empty_message`` - an item message that is an empty array;
+* ``document_too_large`` - text beyond what Spark can hold as a VARIANT (about
+  128 MB).
 
 All checks run JVM-side inside whole-stage code generation; no Python runs.
 """
@@ -25,6 +27,7 @@ from pricewatch.schemas import INTEGER_FIELDS, STRING_FIELDS
 MALFORMED = "malformed_json"
 MISMATCH = "schema_mismatch"
 EMPTY = "empty_message"
+TOO_LARGE = "document_too_large"
 MAX_DOCUMENT_BYTES = 100 << 20
 
 _AUCTION_DDL = (
@@ -64,6 +67,7 @@ REALM_OK = _all_members("x", (), ("name", "slug"))
 # the guard is the second and last element.
 _GUARD = "\u0000end"
 _GUARD_JSON = '"\\u0000end"'
+_TOO_LARGE_JSON = "\\u0000too large"
 
 
 def with_parsed(df, text: Column, name: str = "__v"):
@@ -71,8 +75,8 @@ def with_parsed(df, text: Column, name: str = "__v"):
 
     The text is parsed once; a NULL, unparsable or trailing-garbage text gives NULL.
     Of a repeated member name the last value counts.  Spark cannot hold a document
-    of more than about 128 MB as a VARIANT; such a text raises an error instead of
-    passing for malformed.
+    of more than about 128 MB as a VARIANT; in place of such a text stands a mark that
+    the decoders report as ``document_too_large``, so the other documents go on.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = df.withColumn("__w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _GUARD_JSON + "]"))))
@@ -83,10 +87,19 @@ def with_parsed(df, text: Column, name: str = "__v"):
     )
     value = F.when(whole, F.expr("try_variant_get(__w, '$[0]', 'variant')"))
     too_large = F.col("__w").isNull() & (F.octet_length(text) > MAX_DOCUMENT_BYTES)
-    value = value.when(too_large, F.raise_error("JSON document too large to decode").cast("variant"))
+    value = value.when(too_large, F.parse_json(F.lit(f'"{_TOO_LARGE_JSON}"')))
     return wrapped.withColumn(name, value).drop("__w")
 
 
+def _unreadable(var_col: str) -> str:
+    """The reason to reject a document that has no value to check."""
+    return (
+        f"WHEN {var_col} IS NULL THEN '{MALFORMED}' "
+        f"WHEN schema_of_variant({var_col}) = 'STRING' AND variant_get({var_col}, '$', 'string') = concat(char(0), 'too large') "
+        f"THEN '{TOO_LARGE}' "
+    )
+
+
 def _array(var_col: str, path: str) -> str:
     return f"try_variant_get({var_col}, '{path}', 'array<variant>')"
 
@@ -99,7 +112,7 @@ def decode_listing_array(variant_col: str) -> tuple[Column, Column]:
     arr = _array(variant_col, "$")
     ok = _every(arr, "x", LISTING_OK)
     reason = F.expr(
-        f"CASE WHEN {variant_col} IS NULL THEN '{MALFORMED}' "
+        f"CASE {_unreadable(variant_col)}"
         f"WHEN NOT {ok} THEN '{MISMATCH}' "
         f"WHEN size({arr}) = 0 THEN '{EMPTY}' END"
     )
@@ -115,7 +128,7 @@ def decode_manifest(variant_col: str) -> tuple[Column, Column]:
     arr = _array(variant_col, "$.files")
     ok = _every(arr, "x", FILE_OK)
     reason = F.expr(
-        f"CASE WHEN {variant_col} IS NULL THEN '{MALFORMED}' "
+        f"CASE {_unreadable(variant_col)}"
         f"WHEN NOT {ok} THEN '{MISMATCH}' END"
     )
     files = F.when(reason.isNull(), F.expr(f"try_variant_get({variant_col}, '$.files', '{_FILES_DDL}')"))
@@ -130,7 +143,7 @@ def decode_snapshot(variant_col: str) -> tuple[Column, Column, Column]:
     realms_ok = _every(_array(variant_col, "$.realms"), "x", REALM_OK)
     auctions_ok = _every(_array(variant_col, "$.auctions"), "x", LISTING_OK)
     reason = F.expr(
-        f"CASE WHEN {variant_col} IS NULL THEN '{MALFORMED}' "
+        f"CASE {_unreadable(variant_col)}"
         f"WHEN NOT ({realms_ok} AND {auctions_ok}) THEN '{MISMATCH}' END"
     )
     realms = F.when(reason.isNull(), F.expr(f"try_variant_get({variant_col}, '$.realms', '{_REALMS_DDL}')"))

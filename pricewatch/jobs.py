@@ -37,7 +37,7 @@ def scan_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.scan_snapshots(tables.read_bodies(spark, tables_dir))
+    return tables.first_copies(tables.read_bodies(spark, tables_dir), ["url", "lastModified"])
 
 
 def _decoded_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def load_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.distinct_messages(tables.read_messages(spark, tables_dir))
+    return tables.first_copies(tables.read_messages(spark, tables_dir), ["topic", "partition", "offset"])
 
 
 def message_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,13 +169,13 @@ def message_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MSG.decode_messages(tables.read_messages(spark, tables_dir)).select(
+    return MSG.decode_messages(read_messages(spark, tables_dir), distinct=False).select(
         "partition", "offset", "item", "timestamp", "auctions", "reject_reason"
     )
 
 
 def valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MSG.valid_messages(MSG.decode_messages(tables.read_messages(spark, tables_dir)))
+    return MSG.valid_messages(MSG.decode_messages(read_messages(spark, tables_dir), distinct=False))
 
 
 def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def seller_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls = _ingest(spark, tables_dir).rejects
-    msgs = MSG.decode_messages(tables.read_messages(spark, tables_dir))
+    msgs = MSG.decode_messages(read_messages(spark, tables_dir), distinct=False)
     return R.reject_counts(polls, msgs)
 
 

@@ -3,17 +3,23 @@
 Each table lands raw and may hold identical copies of a row (a response
 landed twice, a record read twice).  The ``scan_*`` readers drop those copies
 by the table's identifying columns, which Spark plans as a partial (map-side)
-aggregate followed by one shuffle on the key.
+aggregate followed by one shuffle on the key.  ``first_copies`` does the same
+for tables of long texts without shuffling them.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewatch import schemas
+from pricewatch.sources.paths import shared_dir
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,6 +69,29 @@ def scan_snapshots(bodies: DataFrame) -> DataFrame:
     return bodies.select("url", "lastModified", "body").dropDuplicates(["url", "lastModified"])
 
 
+BROADCAST_COPIES = 100_000
+
+
+def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop landed copies, which repeat ``keys``, without moving the rows themselves.
+
+    ``rows`` must come straight from files.  One narrow scan compares keys and file positions; the
+    first position of each repeated key then filters the full scan where it runs.  So long texts
+    never cross a shuffle, as long as few keys repeat; beyond ``BROADCAST_COPIES`` of them, rows
+    are joined by key instead.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = rows.select("*", place.alias("__place"))
+    repeated = placed.groupBy(*keys).agg(F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    shared_dir(rows.sparkSession)  # sets the checkpoint folder when the session has none
+    repeated = repeated.select(*(F.col(k).alias(f"__{k}") for k in keys), "__first").checkpoint(eager=True)
+    if repeated.count() <= BROADCAST_COPIES:
+        repeated = F.broadcast(repeated)
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys))
+    found = placed.join(repeated, same, "left")
+    return found.where(F.col("__first").isNull() | (F.col("__place") == F.col("__first"))).select(*rows.columns)
+
+
 def distinct_listings(listings: DataFrame) -> DataFrame:
     """Listings with landed copies removed; a listing is identified by feed, seq and pos."""
     return listings.dropDuplicates(["feed", "seq", "pos"])
@@ -81,8 +110,6 @@ def scan_manifest_files(spark: SparkSession, folder: str, stream: bool = False)
     partition folders and ``received_at`` is the file's modification time.
     With ``stream=True`` new files are picked up as they land.
     """
-    from pyspark.sql import functions as F
-
     schema = "value string, feed string, seq bigint"
     if stream:
         raw = spark.readStream.schema(schema).text(folder, wholetext=True)

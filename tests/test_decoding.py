@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
+from pricewatch.functions import json as J
 from pricewatch.functions.keys import item_to_key
 from pricewatch.operators import manifests as M
 from pricewatch.operators import snapshots as S
@@ -165,3 +166,12 @@ def test_flatten_keeps_order_and_repeats(spark):
 
 def test_schema_constants_match():
     assert [f.name for f in schemas.AUCTION.fields] == list(LISTING)
+
+
+def test_a_huge_snapshot_is_rejected_and_the_others_go_on(spark, monkeypatch):
+    monkeypatch.setattr(J, "MAX_DOCUMENT_BYTES", 1000)
+    small = '{"realms":[],"auctions":[' + json.dumps(LISTING) + "]}"
+    # Spark cannot parse a document beyond its limit; a long broken one stands for it here.
+    docs = spark.createDataFrame([(0, small), (1, small[:-1] + " " * 1000), (2, small[:-1])], "lastModified long, body string")
+    got = {r["lastModified"]: r["reject_reason"] for r in S.decode_snapshots(docs).collect()}
+    assert got == {0: None, 1: "document_too_large", 2: "malformed_json"}

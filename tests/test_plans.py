@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pricewatch import jobs
+from pricewatch.sources import tables
 
 from .conftest import data_dir
 
@@ -51,3 +52,21 @@ def test_listing_scan_reads_only_needed_columns(spark):
 def test_listings_shuffle_once_before_panes(spark):
     text = plan(jobs.mean_buyout_listings(spark, data_dir("sf0.001")))
     assert text.count("Exchange") == 1
+
+
+def test_long_texts_stay_where_copies_are_dropped(spark):
+    for job, text in ((jobs.scan_snapshots, "body"), (jobs.valid_messages, "value")):
+        df = job(spark, data_dir("sf0.001"))
+        df.collect()
+        exchanges = [line for line in plan(df).splitlines() if re.search(r"Exchange hashpartitioning", line)]
+        assert not any(text in line for line in exchanges)
+        assert "BroadcastHashJoin" in plan(df) and "SortMergeJoin" not in plan(df)
+
+
+def test_copies_are_dropped_by_key_whichever_way_they_are_joined(spark, scratch, monkeypatch):
+    rows = [(k, t) for k, t in [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None)] for _ in range(2)]
+    spark.createDataFrame(rows, "k long, t string").repartition(4).write.parquet(scratch + "/rows")
+    for most in (tables.BROADCAST_COPIES, 0):
+        monkeypatch.setattr(tables, "BROADCAST_COPIES", most)
+        kept = tables.first_copies(spark.read.parquet(scratch + "/rows"), ["k"]).collect()
+        assert sorted(map(tuple, kept), key=repr) == [(1, "a"), (2, "b"), (3, None), (None, "c")]
