@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch import config
 from pricewatch.operators import alerts as AL
 from pricewatch.operators import auctions as AUC
 from pricewatch.operators import manifests as M
@@ -341,6 +342,17 @@ def alert_onsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.alert_onsets(notification_feed(spark, tables_dir))
 
 
+def alert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each alerted price was still away from its old mean in the 24 hours after."""
+    return R.alert_outcomes(alert_onsets(spark, tables_dir), MON.message_prices(tables.read_messages(spark, tables_dir)))
+
+
+def item_alert_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, the percentage at which the 7-day monitor would alert in at most 1% of windows."""
+    stats = MON.message_window_stats(tables.read_messages(spark, tables_dir), config.LONG_WINDOW)
+    return R.item_alert_thresholds(AL.price_changes(stats))
+
+
 def latest_item_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.latest_item_prices(_prices(spark, tables_dir))
 
@@ -357,6 +369,11 @@ def auction_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AUC.auction_histories(tables.read_listings(spark, tables_dir))
 
 
+def undercut_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that another seller offers cheaper, with the units that would sell first."""
+    return AUC.undercut_listings(tables.read_listings(spark, tables_dir))
+
+
 def new_bargains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AUC.new_bargains(tables.read_listings(spark, tables_dir))
 

@@ -68,6 +68,47 @@ def new_bargains(listings: DataFrame, window: str = config.LONG_WINDOW, threshol
     )
 
 
+def undercut_listings(listings: DataFrame) -> DataFrame:
+    """Listings that another seller offers cheaper per unit in the same snapshot.
+
+    ``units_ahead`` are the units that would sell first and ``lowest_price`` is the best of those
+    offers.  A seller's own listings and equal prices do not undercut.  Everything is summed in
+    windows over one item of one snapshot, so no listing is paired with another.
+    """
+    priced = distinct_listings(listings.where("buyout > 0 and quantity > 0"))
+    seller = F.struct("owner", "ownerRealm")
+    unit_price = F.col("buyout").cast("double") / F.col("quantity").cast("double")
+    offers = priced.withColumn("unit_price", unit_price).withColumn("__seller", seller)
+    item = ("feed", "seq", "item")
+
+    def cheaper_units(*group: str):
+        up_to = F.sum("quantity").over(Window.partitionBy(*group).orderBy("unit_price"))
+        return up_to - F.sum("quantity").over(Window.partitionBy(*group, "unit_price"))
+
+    market = Window.partitionBy(*item)
+    offers = offers.withColumn("units_ahead", cheaper_units(*item) - cheaper_units(*item, "__seller"))
+    offers = offers.withColumn("__best", F.min(F.struct("unit_price", "__seller")).over(market))
+    others = F.when(F.col("__seller") != F.col("__best.__seller"), F.col("unit_price"))
+    offers = offers.withColumn("__second", F.min(others).over(market)).where("units_ahead > 0")
+    lowest = F.when(F.col("__seller") == F.col("__best.__seller"), F.col("__second")).otherwise(F.col("__best.unit_price"))
+    return offers.select(
+        "feed", "seq", "event_ts", "pos", "auc", "item", "owner", "ownerRealm", "quantity", "buyout", "unit_price",
+        lowest.alias("lowest_price"), "units_ahead",
+    )
+
+
+UNDERCUT_LISTINGS_SQL = """
+WITH priced AS (
+  SELECT DISTINCT *, CAST(buyout AS DOUBLE) / CAST(quantity AS DOUBLE) AS unit_price
+  FROM listings WHERE buyout > 0 AND quantity > 0
+)
+SELECT a.feed, a.seq, a.event_ts, a.pos, a.auc, a.item, a.owner, a.ownerRealm, a.quantity, a.buyout, a.unit_price,
+       min(b.unit_price) AS lowest_price, CAST(sum(b.quantity) AS BIGINT) AS units_ahead
+FROM priced a JOIN priced b ON a.feed = b.feed AND a.seq = b.seq AND a.item = b.item
+  AND (a.owner <> b.owner OR a.ownerRealm <> b.ownerRealm) AND b.unit_price < a.unit_price
+GROUP BY ALL
+"""
+
 AUCTION_HISTORIES_SQL = """
 WITH ordered AS (SELECT *, row(event_ts, seq, pos) AS place FROM listings)
 SELECT feed, auc, arg_max(item, place) AS item, arg_max(owner, place) AS owner, arg_max(ownerRealm, place) AS ownerRealm,

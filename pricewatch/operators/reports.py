@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch import config
+from pricewatch.functions.arithmetic import is_drop, is_rise, price_change
 from pricewatch.functions.keys import utc_date
 from pricewatch.sources.tables import distinct_listings
 
@@ -67,6 +68,61 @@ def alert_onsets(feed: DataFrame, slide: str = config.SLIDE) -> DataFrame:
     return onsets.select("item", "slope", "percentageIncrease", "accumAvg", "lastAvg", "timeStamp")
 
 
+def alert_outcomes(
+    onsets: DataFrame, prices: DataFrame, follow: str = "24 hours", threshold: float = config.THRESHOLD
+) -> DataFrame:
+    """Each alert with the item's mean price in the time after it, and whether the move held.
+
+    Prices and the two ends of each alert's time are put in one order per item.  Running sums at
+    the ends then give the mean, so alerts are never paired with prices.
+    """
+    start = F.unix_micros("timeStamp")
+    ends = F.array(F.struct(start.alias("at"), F.lit(-1).alias("sign")), F.struct((start + config.duration_micros(follow)).alias("at"), F.lit(1).alias("sign")))
+    marks = onsets.select("item", F.inline(ends), F.struct(*onsets.columns).alias("alert"), F.lit(0).alias("price"), F.lit(0).alias("one"))
+    seen = prices.select("item", F.unix_micros("event_ts").alias("at"), "price", F.lit(1).alias("one"))
+    # An end stands before the prices of its own time: the first is counted, the last is not.
+    order = Window.partitionBy("item").orderBy("at", "one").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = marks.unionByName(seen, allowMissingColumns=True).select(
+        "alert", "sign", F.sum("price").over(order).alias("total"), F.sum("one").over(order).alias("n")
+    )
+    found = running.where("alert is not null").groupBy("alert").agg(
+        F.sum(F.col("sign") * F.col("total")).alias("total"), F.sum(F.col("sign") * F.col("n")).alias("later_prices")
+    )
+    average = F.when(F.col("later_prices") > 0, (F.col("total").cast("double") / F.col("later_prices").cast("double")).cast("bigint"))
+    rated = found.select("alert.*", "later_prices", average.alias("later_avg"))
+    rated = rated.withColumn("later_change", price_change(F.col("accumAvg"), F.col("later_avg")))
+    change = F.col("later_change")
+    held = F.when(F.col("slope") == config.SLOPE_DOWN, is_drop(change, threshold)).otherwise(is_rise(change, threshold))
+    return rated.select(
+        "item", "slope", "timeStamp", "percentageIncrease", "accumAvg", "lastAvg", "later_prices", "later_avg", "later_change",
+        F.when(F.col("later_prices") > 0, F.coalesce(held, F.lit(False))).alias("held"),
+    )
+
+
+def item_alert_thresholds(changes: DataFrame, rare_percent: int = 1) -> DataFrame:
+    """Per item, the smallest whole percentage at which few of its windows alert.
+
+    At ``threshold_percent``, at most ``rare_percent`` of the windows do.  Windows are counted by
+    the first percentage at which they stay silent, so all percentages are tried at once.  An
+    infinite change alerts at any; when too many are infinite, the threshold is NULL.
+    """
+    size = F.abs("change")
+    near = F.when(size < 1e16, F.greatest(F.ceil(size * 100), F.lit(1)).cast("bigint"))
+    # Rounding in the product can be off by one; the comparison itself is the rule.
+    silent = F.when((near > 1) & (size <= (near - 1) / F.lit(100.0)), near - 1).when(size > near / F.lit(100.0), near + 1).otherwise(near)
+    silent = F.when(F.col("change").isNull(), F.lit(1).cast("bigint")).otherwise(silent)
+    counts = changes.groupBy("item", silent.alias("percent")).agg(F.count(F.lit(1)).alias("n"))
+    item = Window.partitionBy("item")
+    above = F.sum("n").over(item) - F.sum("n").over(item.orderBy(F.col("percent").asc_nulls_last()))
+    tried = counts.select("item", "n", "percent", above.alias("alerts"), F.sum("n").over(item).alias("windows"))
+    rare = F.col("percent").isNotNull() & (F.col("alerts") * 100 <= F.col("windows") * rare_percent)
+    return tried.groupBy("item").agg(
+        F.first("windows").alias("windows"),
+        F.min(F.when(rare, F.struct("percent", "alerts"))).alias("best"),
+        F.coalesce(F.sum(F.when(F.col("percent").isNull(), F.col("n"))), F.lit(0)).alias("infinite"),
+    ).select("item", "windows", F.col("best.percent").alias("threshold_percent"), F.coalesce("best.alerts", "infinite").alias("alerts"))
+
+
 def latest_item_prices(prices: DataFrame, order: tuple[str, ...] = ("event_ts", "seq", "partition")) -> DataFrame:
     """Each item's most recent price by event time, when it was observed, and its price count."""
     latest = F.max(F.struct(*order, "price")).alias("__l")
@@ -239,6 +295,49 @@ def _duck_message_prices() -> str:
     return MESSAGE_PRICES_SQL
 
 
+ALERT_OUTCOMES_SQL = f"""
+WITH later AS (
+  SELECT o.item, o.slope, o.timeStamp, o.percentageIncrease, o.accumAvg, o.lastAvg, count(p.price) AS later_prices,
+         CAST(trunc(CAST(sum(p.price) AS DOUBLE) / count(p.price)) AS BIGINT) AS later_avg
+  FROM ({ALERT_ONSETS_SQL}) o LEFT JOIN ({_duck_message_prices()}) p
+    ON p.item = o.item AND p.event_ts >= o.timeStamp AND p.event_ts < o.timeStamp + INTERVAL 24 HOUR
+  GROUP BY ALL
+),
+rated AS (
+  SELECT *, CASE WHEN accumAvg <> 0 THEN CAST(later_avg AS DOUBLE) / CAST(accumAvg AS DOUBLE) - 1.0
+                 WHEN later_avg > 0 THEN CAST('inf' AS DOUBLE) WHEN later_avg < 0 THEN CAST('-inf' AS DOUBLE) END AS later_change
+  FROM later
+)
+SELECT *, CASE WHEN later_prices > 0 THEN coalesce(
+  CASE WHEN slope = '{config.SLOPE_DOWN}' THEN later_change < -0.1::DOUBLE ELSE later_change > 0.1::DOUBLE END, false) END AS held
+FROM rated
+"""
+
+
+def _duck_thresholds() -> str:
+    from pricewatch.plans.monitor import LONG_WINDOW_STATS_SQL, _duck_changes
+
+    return f"""
+WITH changes AS (SELECT item, coalesce(abs(change), 0) AS size FROM ({_duck_changes(LONG_WINDOW_STATS_SQL)})),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY item) AS windows, row_number() OVER (PARTITION BY item ORDER BY size DESC) AS r FROM changes
+),
+-- One percent of the windows may lie above the threshold, so it must reach the next largest change.
+edge AS (SELECT item, size, CAST(ceil(least(size, 1e15) * 100) AS BIGINT) AS near FROM ranked WHERE r = windows // 100 + 1),
+chosen AS (
+  SELECT item, CASE WHEN size < 'inf'::DOUBLE THEN
+    list_min(list_filter([near - 1, near, near + 1, 1], lambda p: p >= 1 AND size <= p / 100.0::DOUBLE)) END AS p
+  FROM edge
+)
+SELECT item, count(*) AS windows, p AS threshold_percent,
+       count(*) FILTER (WHERE CASE WHEN p IS NULL THEN size = 'inf'::DOUBLE ELSE size > p / 100.0::DOUBLE END) AS alerts
+FROM ranked JOIN chosen USING (item) GROUP BY item, p
+"""
+
+
+ITEM_ALERT_THRESHOLDS_SQL = _duck_thresholds()
+
+
 def _duck_listing_prices() -> str:
     from pricewatch.operators.prices import LISTING_PRICES_SQL
 

@@ -63,6 +63,9 @@ CASES = {
     "weekly_alerts_stream": (stream_jobs.weekly_alerts_stream, monitor.WEEKLY_PRICE_ALERTS_SQL),
     "auction_histories": (jobs.auction_histories, auctions.AUCTION_HISTORIES_SQL),
     "new_bargains": (jobs.new_bargains, auctions.NEW_BARGAINS_SQL),
+    "undercut_listings": (jobs.undercut_listings, auctions.UNDERCUT_LISTINGS_SQL),
+    "alert_outcomes": (jobs.alert_outcomes, reports.ALERT_OUTCOMES_SQL),
+    "item_alert_thresholds": (jobs.item_alert_thresholds, reports.ITEM_ALERT_THRESHOLDS_SQL),
     "snapshot_profile": (jobs.snapshot_profile, reports.SNAPSHOT_PROFILE_SQL),
     "reject_counts": (jobs.reject_counts, reports.REJECT_COUNTS_SQL),
     "price_spread_daily": (jobs.price_spread_daily, reports.PRICE_SPREAD_DAILY_SQL),

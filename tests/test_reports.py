@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 from pricewatch import jobs
+from pricewatch.operators import reports as R
 from pricewatch.sources import tables
 
 from .conftest import data_dir
@@ -51,3 +52,11 @@ def test_group_by_item_counts_match_listings(spark):
     groups = jobs.group_by_item(spark, data_dir("odd"))
     total = groups.agg({"n": "sum"}).collect()[0][0]
     assert total == tables.distinct_listings(tables.read_listings(spark, data_dir("odd"))).count()
+
+
+def test_thresholds_where_changes_are_exact_or_infinite(spark):
+    inf = float("inf")
+    rows = [(1, 0.0)] * 99 + [(1, 0.29)] + [(2, c) for c in (0.07, 0.29, -0.58)] + [(3, inf), (3, 0.5)] + [(4, None)] + [(5, 110 / 100 - 1)]
+    got = R.item_alert_thresholds(spark.createDataFrame(rows, "item long, change double"))
+    # One alert in 100 windows is allowed; 110 against a mean of 100 is just above 10%.
+    assert sorted(map(tuple, got.collect())) == [(1, 100, 1, 1), (2, 3, 58, 0), (3, 2, None, 1), (4, 1, 1, 0), (5, 1, 11, 0)]
