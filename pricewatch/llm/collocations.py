@@ -32,7 +32,7 @@ from pricewatch.llm.hashing import ASCII_LOWER, BASE, mix, prefix_sums, range_ha
 from pricewatch.llm.tables import Workspace
 
 LONGEST = 4
-GROUP_SUFFIXES = 1_000_000
+GROUP_SUFFIXES = 500_000
 """Memory budget of a group: so many suffixes of four 8-byte words and a count."""
 FILTER_BITS = 27
 """Frequent pairs are marked among 2**27 bits; a pair that shares a bit only costs time."""
@@ -123,7 +123,7 @@ def _blocks(group: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list[pa.
     group = group[order]
     bounds = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(group) else np.zeros(1, np.int64)
     arrays = [pa.array(group[bounds[:-1]].astype(np.int64))]
-    for values in (keys[order], counts[order].astype(np.int64)):
+    for values in (keys[order], counts[order].astype(np.int32)):
         arrays.append(_binary(values, bounds))
     return arrays
 
@@ -159,10 +159,10 @@ def _frequent_prefixes(docs: DataFrame, groups: int, least: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(_blocks(keys % np.uint64(groups), keys, counts), ["group", "keys", "counts"])
 
     def total(blocks: pa.Table) -> pa.Table:
-        keys, counts = _unpacked(blocks["keys"], np.uint64), _unpacked(blocks["counts"], np.int64)
+        keys, counts = _unpacked(blocks["keys"], np.uint64), _unpacked(blocks["counts"], np.int32)
         order = np.argsort(keys)
         keys, first = keys[order], _runs([keys[order]])
-        sums = np.add.reduceat(counts[order], first)
+        sums = np.add.reduceat(counts[order], first, dtype=np.int64)
         often = sums >= least
         return pa.table({"id": keys[first[often]].view(np.int64), "n": sums[often]})
 
@@ -246,12 +246,12 @@ def _subtree(least: int, extended: np.ndarray) -> Callable[[pa.Table], pa.Table]
         suffixes = _unpacked(blocks["keys"], np.uint64).reshape(-1, LONGEST)
         order = np.lexsort(suffixes.T[::-1])
         words = [column[order] for column in suffixes.T]
-        counts = _unpacked(blocks["counts"], np.int64)[order]
+        counts = _unpacked(blocks["counts"], np.int32)[order]
         spread = np.isin(_pair_keys(words[0], words[1]), extended)
         tables = []
         for depth in range(2, LONGEST + 1):
             first = _runs(words[:depth])
-            sums = np.add.reduceat(counts, first)
+            sums = np.add.reduceat(counts, first, dtype=np.int64)
             # Other groups may hold more leaves of an extended prefix.
             kept = (words[depth - 1][first] != 0) & ((sums >= least) | spread[first])
             nodes = np.stack([column[first[kept]] for column in words[:depth]], axis=1).view(np.int64)
