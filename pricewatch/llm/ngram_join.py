@@ -9,8 +9,8 @@ SIGMOD 2012):
 2. A set of ``n`` shingles may differ from a similar one in ``spare`` of them.  It keeps its
    first ``spare + m`` shingles in that order; two similar documents then share at least
    ``min(m, m')`` of these prefix shingles.  A longer prefix costs rows, a short one candidates.
-   The expected candidates grow with ``spare``, so ``m`` does too: documents of similar size,
-   the only ones that can link, ask for nearly the same number of matches.
+   Each document takes the ``m`` that costs least by the estimated counts of its own shingles:
+   one with rare words asks for few matches, one made of widespread passages for many.
 3. Documents whose prefix has too few shingles in common with any others drop out.  Pairs that
    share enough rare shingles, and documents around a common one, form neighbourhoods.  Each
    is compared inside tasks, in tiles of bounded size: prefix matches first, whole sets only
@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -43,6 +44,10 @@ MATRIX_CELLS = 1 << 23
 COMMON = 32
 """A shingle in more documents than this is compared in tiles, not as a list of pairs."""
 PEELINGS = 2
+FILTER_BITS = 27
+"""Texts to compare are marked among 2**27 bits; a text that shares a bit only costs time."""
+LEVEL_OF_ONE = 64
+"""Level of a shingle expected in one document; four levels up is twice as common."""
 
 
 class ShingleFrequencies:
@@ -62,7 +67,7 @@ class ShingleFrequencies:
     def ordered(self, words: np.ndarray, shingles: Shingles, size: int) -> np.ndarray:
         """Shingle keys that sort from rare to common.
 
-        The top 8 bits hold the base-2 logarithm of the estimated count, the rest the hash.
+        The top 8 bits hold the level of the estimated count, the rest the hash.
         """
         expected = np.full(len(shingles.hashes), np.log2(self.total), dtype=np.float32)
         share = self.word_share[_word_slot(words)]
@@ -72,8 +77,8 @@ class ShingleFrequencies:
         seen = self.above[0][_slot(shingles.hashes, 0)]
         for row in range(1, SHINGLE_ROWS):
             seen = np.minimum(seen, self.above[row][_slot(shingles.hashes, row)])
-        level = np.ceil(np.log2(1 + np.maximum(seen, np.exp2(expected)))).astype(np.uint64)
-        return (level << np.uint64(56)) | (shingles.hashes >> np.uint64(8))
+        level = LEVEL_OF_ONE + np.round(4 * np.maximum(np.log2(np.maximum(seen, 2.0**-20)), expected))
+        return (np.clip(level, 0, 127).astype(np.uint64) << np.uint64(56)) | (shingles.hashes >> np.uint64(8))
 
 
 def _word_slot(words: np.ndarray) -> np.ndarray:
@@ -120,15 +125,38 @@ def needed_overlap(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def asked_matches(n: int, percent: int) -> int:
-    """Prefix shingles that a set of ``n`` must share with a similar one; never falls with ``n``."""
+def most_matches(n: int, percent: int) -> int:
+    """Most prefix shingles that a set of ``n`` asks to share; never falls with ``n``."""
     least = needed_overlap(n, percent)
     return 1 + least - needed_overlap(least, percent)
 
 
-def prefix_length(n: int, percent: int) -> int:
-    """Shingles that a set of ``n`` keeps, so that similar sets share what they ask for."""
-    return n - needed_overlap(n, percent) + asked_matches(n, percent) if n else 0
+def least_matches(n: int, percent: int) -> int:
+    """Fewest prefix shingles that a set of ``n`` asks to share; never falls with ``n``.
+
+    Passages in a few hundred documents hide below the noise of the counts, so that estimates
+    alone would ask for too little.
+    """
+    return 1 + (most_matches(n, percent) - 1) // 3
+
+
+def asked_matches(keys: np.ndarray, percent: int) -> int:
+    """Prefix shingles that the set with these ordered keys must share with a similar one.
+
+    Every match more lengthens the prefix by one.  Documents that share at least ``m`` of it number
+    at most its summed counts over ``m``, and each costs a comparison of whole sets.
+    """
+    n = len(keys)
+    matches = np.arange(least_matches(n, percent), most_matches(n, percent) + 1)
+    lengths = n - needed_overlap(n, percent) + matches
+    levels = (keys[: lengths[-1]] >> np.uint64(56)).astype(np.float64)
+    holders = np.cumsum(np.exp2((levels - LEVEL_OF_ONE) / 4))
+    return int(matches[np.argmin(lengths + n * holders[lengths - 1] / matches)])
+
+
+def prefix_of(keys: np.ndarray, asked: int, percent: int) -> np.ndarray:
+    """The shingles that a set keeps, so that similar sets share what the less demanding one asks."""
+    return keys[: len(keys) - needed_overlap(len(keys), percent) + asked]
 
 
 def _signatures(docs: DataFrame, size: int, percent: int, shared: Broadcast[ShingleFrequencies]) -> DataFrame:
@@ -144,8 +172,8 @@ def _signatures(docs: DataFrame, size: int, percent: int, shared: Broadcast[Shin
                     n = len(keys)
                     sizes.append(n)
                     classes.append(int(mix(keys).sum(dtype=np.uint64).astype(np.int64)) if n else None)
-                    asked.append(asked_matches(n, percent) if n else 0)
-                    prefixes.append(keys[: prefix_length(n, percent)].astype(np.int64))
+                    asked.append(asked_matches(keys, percent) if n else 0)
+                    prefixes.append(prefix_of(keys, asked[-1], percent).astype(np.int64))
             lengths = np.cumsum([0, *map(len, prefixes)])
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -224,13 +252,15 @@ def _verify(members: DataFrame, size: int, percent: int, shared: Broadcast[Shing
 
     def compare(unit: pa.Table) -> pa.Table:
         unit = unit.combine_chunks()
-        sets, prefixes = [], []
+        sets, prefixes, asked = [], [], []
         for rows in text_slices(unit["text"]):
             words, bounds = word_hashes(rows)
             shingles = word_shingles(words, bounds, size)
             sets += shingles.rows(shingles.hashes)
-            prefixes += (keys[: prefix_length(len(keys), percent)] for keys in shingles.rows(shared.value.ordered(words, shingles, size)))
-        asked = np.array([asked_matches(len(s), percent) for s in sets])
+            for keys in shingles.rows(shared.value.ordered(words, shingles, size)):
+                asked.append(asked_matches(keys, percent))
+                prefixes.append(prefix_of(keys, asked[-1], percent))
+        asked = np.array(asked)
         classes, group = unit["class"].to_numpy(), unit["area"].to_numpy()
         order = np.argsort(group, kind="stable")
         links = []
@@ -249,22 +279,25 @@ def _areas(signed: DataFrame, percent: int, work: Workspace) -> DataFrame:
     Similar documents always share an area, so only areas need comparing.
     """
     sizes = signed.where("class is not null").groupBy("class").agg(F.first("n").alias("n"), F.first("matches").alias("matches"))
-    # The smallest set that can be similar to one of n asks for the fewest matches.
+    # No similar set asks for fewer matches than the smallest one may, nor than any that was met.
     smallest = F.ceil(F.col("n") * percent / 100)
     least = F.ceil(smallest * percent / 100)
-    fewest = sizes.select("class", (1 + least - F.ceil(least * percent / 100)).alias("fewest"))
-    postings = signed.select("class", F.explode("prefix").alias("shingle")).where("class is not null and shingle is not null")
+    fewest = sizes.select("class", (1 + F.floor((least - F.ceil(least * percent / 100)) / 3)).alias("fewest"))
+    postings = signed.select("class", "matches", F.explode("prefix").alias("shingle")).where("class is not null")
     for turn in range(PEELINGS):
         # Dealt by shingle once: counting and joining back share that exchange.
         dealt = postings.repartition("shingle")
-        shared = dealt.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        met = work.keep(dealt.join(shared.select("shingle"), "shingle").distinct(), f"met-{turn}")
-        counts = met.groupBy("class").agg(F.count(F.lit(1)).alias("met"))
-        enough = counts.join(fewest, "class").where("met >= fewest")
-        postings = work.keep(met.join(enough.select("class"), "class"), f"postings-{turn}")
+        shared = dealt.groupBy("shingle").agg(
+            F.min("class").alias("low"), F.max("class").alias("high"), F.min("matches").alias("least")
+        )
+        shared = shared.where("low < high").select("shingle", "least")
+        met = work.keep(dealt.join(shared, "shingle").distinct(), f"met-{turn}")
+        counts = met.groupBy("class").agg(F.count(F.lit(1)).alias("met"), F.min("least").alias("least"))
+        enough = counts.join(fewest, "class").where("met >= greatest(fewest, least)")
+        postings = work.keep(met.drop("least").join(enough.select("class"), "class"), f"postings-{turn}")
 
     documents = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"), F.min("class").alias("low"))
-    spread = postings.join(documents, "shingle").join(sizes, "class")
+    spread = postings.drop("matches").join(documents, "shingle").join(sizes, "class")
     around = spread.where(F.col("documents") > COMMON).select(F.col("class").alias("a"), F.col("low").alias("b")).distinct()
     rare = spread.where(F.col("documents") <= COMMON).select("shingle", "class", "n", "matches")
     other = rare.toDF("shingle", "other", "other_n", "other_matches")
@@ -293,6 +326,25 @@ def _units(areas: DataFrame) -> DataFrame:
     )
 
 
+def _marked(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave out most texts that ``rows`` doesn't name, where they lie, by bits in a table of fixed size."""
+    place = F.xxhash64("row_id", "row_digest").bitwiseAND(F.lit(2**FILTER_BITS - 1)) + 1
+    blocks = rows.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    marks = np.zeros((2**FILTER_BITS // 32768, 4096), dtype=np.uint8)
+    for row in blocks.collect():
+        marks[row.block - 1] = np.frombuffer(row.bits, dtype=np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(marks.ravel())
+
+    @F.pandas_udf("boolean")
+    def marked(keys: pd.Series) -> pd.Series:
+        places = keys.to_numpy() & (2**FILTER_BITS - 1)
+        return pd.Series((shared.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1)
+
+    return texts.where(marked(F.xxhash64("id", "digest")))
+
+
 def similar_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -313,9 +365,8 @@ def similar_documents(
     areas = work.keep(_areas(signed, percent, work), "area-members")
     chosen = signed.join(areas.select("class"), "class").groupBy("class").agg(F.min(F.struct("id", "digest")).alias("row"))
     chosen = chosen.select("class", F.col("row.id").alias("row_id"), F.col("row.digest").alias("row_digest"))
-    # A table of keys alone: while it is small, Spark broadcasts it and only texts to compare move.
     compared = work.keep(chosen.join(_units(areas), "class"), "compared")
-    found = texts.join(compared, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("digest") == F.col("row_digest")))
+    found = _marked(texts, compared).join(compared, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("digest") == F.col("row_digest")))
     links = _verify(found.select("class", "area", "unit", "text"), size, percent, shared)
     rows = with_component(signed.select("id", "n", "class"), links, work, "links")
     return rows.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
