@@ -22,6 +22,7 @@ Documents with equal shingle sets are one class throughout, so copies cost one c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -274,7 +275,7 @@ def _verify(members: DataFrame, size: int, percent: int, shared: Broadcast[Shing
 
 
 def _areas(signed: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Classes that may be similar to others, as ``(class, area)``; the rest are left out.
+    """Classes that may be similar to others, as ``(class, area, n)``; the rest are left out.
 
     Similar documents always share an area, so only areas need comparing.
     """
@@ -307,7 +308,22 @@ def _areas(signed: DataFrame, percent: int, work: Workspace) -> DataFrame:
         F.count(F.lit(1)).alias("met"), F.first(F.least("matches", "other_matches")).alias("asked")
     )
     close = pairs.where("met >= asked").select(F.col("class").alias("a"), F.col("other").alias("b"))
-    return connected_components(around.union(close), work, "areas").toDF("class", "area")
+    areas = connected_components(around.union(close), work, "areas").toDF("class", "area")
+    return areas.join(sizes.select("class", "n"), "class")
+
+
+def _by_size(areas: DataFrame, percent: int) -> DataFrame:
+    """Cut areas larger than a tile by set size, as ``(class, area)``.
+
+    Similar sets lie in the same band of sizes or in neighbouring ones, so each part holds two
+    bands and each class goes into two parts.
+    """
+    members = areas.groupBy("area").agg(F.count(F.lit(1)).alias("members"))
+    # A little wider than the largest ratio of sizes, so that rounding never puts a band between.
+    band = F.floor(F.log("n") / (math.log(100 / percent) + 0.001))
+    parts = F.array(F.xxhash64("area", band), F.xxhash64("area", band + 1))
+    chosen = F.when(F.col("members") > TILE, parts).otherwise(F.array("area"))
+    return areas.join(members, "area").select("class", F.explode(chosen).alias("area"))
 
 
 def _units(areas: DataFrame) -> DataFrame:
@@ -365,7 +381,7 @@ def similar_documents(
     areas = work.keep(_areas(signed, percent, work), "area-members")
     chosen = signed.join(areas.select("class"), "class").groupBy("class").agg(F.min(F.struct("id", "digest")).alias("row"))
     chosen = chosen.select("class", F.col("row.id").alias("row_id"), F.col("row.digest").alias("row_digest"))
-    compared = work.keep(chosen.join(_units(areas), "class"), "compared")
+    compared = work.keep(chosen.join(_units(_by_size(areas, percent)), "class"), "compared")
     found = _marked(texts, compared).join(compared, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("digest") == F.col("row_digest")))
     links = _verify(found.select("class", "area", "unit", "text"), size, percent, shared)
     rows = with_component(signed.select("id", "n", "class"), links, work, "links")

@@ -57,7 +57,10 @@ def test_passage_dedup_removes_what_repeats(spark, monkeypatch, many):
     assert got == sorted(expected)
 
 
-def test_similar_documents_match_brute_force(spark):
+@pytest.mark.parametrize("tile", [1024, 3])
+def test_similar_documents_match_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(ngram_join, "TILE", tile)
+    monkeypatch.setattr(ngram_join, "COMMON", 32 if tile > 32 else 2)
     base = [_text(i, 80) for i in range(6)]
     texts = base + [b.replace("kara", "KARA") for b in base] + [b + " end of text" for b in base] + ["one two", "One  two", "", None, " \t"]
     rng = random.Random(3)
@@ -79,6 +82,16 @@ def test_similar_documents_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), low[i]) for i in range(len(texts))}
 
 
+def test_matches_grow_with_the_estimated_candidates():
+    def asked(level: int) -> int:
+        keys = (np.uint64(level) << np.uint64(56)) | np.arange(200, dtype=np.uint64)
+        return ngram_join.asked_matches(keys, 80)
+
+    found = [asked(level) for level in range(0, 128, 16)]
+    assert found == sorted(found)
+    assert found[0] == ngram_join.least_matches(200, 80) and found[-1] == ngram_join.most_matches(200, 80)
+
+
 def test_contamination_counts_hit_words(spark):
     item = _text(11, 14)
     texts = [f"{_text(12, 5)}; {item.upper()}! {_text(13, 5)}", _text(14, 40), "short-item here", None, "", item.split(" ", 5)[5]]
