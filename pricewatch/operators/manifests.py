@@ -44,10 +44,17 @@ def with_freshness_mark(first_files: DataFrame) -> DataFrame:
     return marked.withColumn("mark", F.coalesce(F.col("__mark"), F.lit(0).cast("bigint"))).drop("__mark")
 
 
-def fresh_snapshots(first_files: DataFrame) -> DataFrame:
-    """Keep a poll's first file when its version exceeds the feed's mark (and 0)."""
+def fresh_snapshots(first_files: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Keep a poll's first file when its version exceeds the feed's mark (and 0).
+
+    ``marks`` (``feed, mark``) holds the largest versions of polls before these.
+    """
+    marked = with_freshness_mark(first_files)
+    if marks is not None:
+        stored = marks.select("feed", F.col("mark").alias("__stored"))
+        marked = marked.join(stored, "feed", "left").withColumn("mark", F.greatest("mark", "__stored")).drop("__stored")
     return (
-        with_freshness_mark(first_files)
+        marked.select(*first_files.columns, "mark")
         .where(F.col("lastModified") > F.greatest(F.col("mark"), F.lit(0).cast("bigint")))
         .drop("mark")
     )

@@ -66,15 +66,17 @@ def assess_snapshots(accepted: DataFrame, bodies: DataFrame) -> DataFrame:
     return decoded.withColumn("reject_reason", reason).drop("__found", "realms")
 
 
-def ingest(polls: DataFrame, bodies: DataFrame, feeds: DataFrame, stage: bool = False) -> IngestResult:
-    """Build the listings and rejects of a set of polls.
+def ingest(
+    polls: DataFrame, bodies: DataFrame, feeds: DataFrame, stage: bool = False, marks: DataFrame | None = None
+) -> IngestResult:
+    """Build the listings and rejects of a set of polls; ``marks`` holds each feed's mark before them.
 
     All is lazy unless ``stage`` is set: the decoded snapshots, which feed both tables, are
     then kept in the session's checkpoint folder.
     """
     decoded = M.decode_manifests(scan_manifests(polls))
     manifest_rejects = reject_rows(decoded.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"), False)
-    fresh = M.fresh_snapshots(M.first_manifest_file(decoded))
+    fresh = M.fresh_snapshots(M.first_manifest_file(decoded), marks)
     checked = M.check_urls(fresh, feeds)
     refused = reject_rows(checked.where(~F.col("allowed_ok")), F.lit(URL_REFUSED))
     assessed = assess_snapshots(checked.where("allowed_ok").drop("allowed_ok"), bodies)
@@ -104,7 +106,12 @@ def run_ingest(polls: DataFrame, bodies: DataFrame, feeds: DataFrame, listings_p
     """
     result = ingest(polls, bodies, feeds, stage=True)
     write_listings(result.listings, listings_path)
-    rejects = result.rejects.withColumn("day", utc_date(F.col("received_at")))
+    replace_rejects(polls, result.rejects, rejects_path)
+
+
+def replace_rejects(polls: DataFrame, rejects: DataFrame, rejects_path: str) -> None:
+    """Put the rejects of these polls in place of their earlier ones; those of other polls stay."""
+    rejects = rejects.withColumn("day", utc_date(F.col("received_at")))
     earlier = sinks.try_read(polls.sparkSession, rejects_path)
     if earlier is not None:
         others = earlier.join(polls.select("feed", "seq").distinct(), ["feed", "seq"], "left_anti")
@@ -113,6 +120,52 @@ def run_ingest(polls: DataFrame, bodies: DataFrame, feeds: DataFrame, listings_p
     rejects.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(rejects_path)
 
 
+def append_listings(listings: DataFrame, path: str) -> None:
+    """Add listings to the table; those that it holds already are not added again."""
+    new = listings.withColumn("event_date", utc_date(F.col("event_ts")))
+    table = sinks.try_read(listings.sparkSession, path)
+    if table is not None:
+        new = new.join(table.select("event_date", "feed", "seq", "pos"), ["event_date", "feed", "seq", "pos"], "left_anti")
+    new.write.mode("append").partitionBy("event_date").parquet(path)
+
+
+def read_marks(spark: SparkSession, path: str) -> DataFrame | None:
+    """Per feed, the last poll taken in (``seq``) and its freshness mark; None before the first run."""
+    runs = sinks.try_read(spark, path)
+    return None if runs is None else runs.groupBy("feed").agg(F.max("seq").alias("seq"), F.max("mark").alias("mark"))
+
+
+def polls_after(polls: DataFrame, marks: DataFrame) -> DataFrame:
+    """Polls that follow the last one taken in of their feed, and all polls of new feeds."""
+    # Marks have one row per feed, so their names fit in a filter that the scan can use.
+    known = marks.agg(F.min("seq").alias("seq"), F.collect_set("feed").alias("feeds")).first()
+    recent = polls.where((F.col("seq") > known.seq) | ~F.col("feed").isin(known.feeds))
+    done = marks.select("feed", F.col("seq").alias("__done"))
+    return recent.join(done, "feed", "left").where("__done is null or seq > __done").select(*polls.columns)
+
+
+def ingest_new_polls(
+    polls: DataFrame, bodies: DataFrame, feeds: DataFrame, listings_path: str, rejects_path: str, marks_path: str
+) -> None:
+    """Take in the polls that landed since the last run and add them to both tables.
+
+    Runs over parts of the polls, in ``seq`` order per feed, leave the same tables as one run over
+    all.  A poll that lands after a later one of its feed was taken in is passed over.  The marks
+    are written last, so a run that stopped halfway is safe to repeat.
+    """
+    marks = read_marks(polls.sparkSession, marks_path)
+    if marks is not None:
+        # Kept, since the table of marks grows while this run still reads it.
+        marks = marks.checkpoint(eager=True)
+        polls = polls_after(polls, marks)
+    result = ingest(polls, bodies, feeds, stage=True, marks=marks)
+    append_listings(result.listings, listings_path)
+    replace_rejects(polls, result.rejects, rejects_path)
+    versions = M.first_manifest_file(M.decode_manifests(scan_manifests(polls))).groupBy("feed").agg(F.max("lastModified").alias("mark"))
+    last = polls.groupBy("feed").agg(F.max("seq").alias("seq"))
+    last.join(versions, "feed", "left").select("feed", "seq", "mark").write.mode("append").parquet(marks_path)
+
+
 def read_listings_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LISTING_COLUMNS)
 
@@ -143,15 +196,7 @@ def replay_rejected_snapshots(spark: SparkSession, bodies: DataFrame, listings_p
     rejects = spark.read.parquet(rejects_path)
     listings, recovered = recover_snapshots(rejects, bodies)
     listings = listings.checkpoint(eager=True)
-    new = listings.withColumn("event_date", utc_date(F.col("event_ts")))
-    table = sinks.try_read(spark, listings_path)
-    if table is not None:
-        new = new.join(table.select("event_date", "feed", "seq", "pos"), ["event_date", "feed", "seq", "pos"], "left_anti")
-    (
-        new.write.mode("append")
-        .partitionBy("event_date")
-        .parquet(listings_path)
-    )
+    append_listings(listings, listings_path)
     # The rejects table is small (one row per failed poll); it is rewritten
     # whole, so a day whose rejects were all recovered is emptied too.
     remaining = rejects.join(recovered, ["feed", "seq"], "left_anti").checkpoint(eager=True)

@@ -106,3 +106,27 @@ def test_running_before_matches_plain_window_across_chunks(spark):
             expected[(g, o)] = (max(seen) if seen else None, len(seen))
             seen.append(v)
     assert {(r["g"], r["o"]): (r["m"], r["c"]) for r in got} == expected
+
+
+def test_runs_over_parts_equal_one_run_over_all(spark, tmp_path):
+    listing = {"auc": 1, "item": 4821, "owner": "Tamsel", "ownerRealm": "Brindle", "bid": 2, "buyout": 3,
+               "quantity": 1, "timeLeft": "LONG", "rand": 0, "seed": 0, "context": 0}
+    doc = json.dumps({"realms": [{"name": "Brindle", "slug": "brindle"}], "auctions": [listing, listing]})
+    bodies = spark.createDataFrame([(GOOD_URL, v, doc) for v in (1000, 2000, 2500, 3000)], schemas.BODIES)
+    # The second feed appears only in the last part, with lower numbers than the first has reached.
+    late = [("g", 1, T0, _manifest(1, [2000])), ("g", 2, T0, _manifest(2, [1000])), ("f", 10, T0, '{"files":[')]
+    polls = _polls(spark, extra=late)
+    feeds = _feeds(spark).union(_feeds(spark).withColumn("feed", F.lit("g")))
+
+    def tables(name, parts):
+        paths = [str(tmp_path / name / table) for table in ("listings", "rejects", "marks")]
+        for part in parts:
+            I.ingest_new_polls(part, bodies, feeds, *paths)
+        listings = spark.read.parquet(paths[0]).select("feed", "seq", "pos", "event_ts")
+        rejects = spark.read.parquet(paths[1]).select("feed", "seq", "reason")
+        return sorted(map(tuple, listings.collect())), sorted(map(tuple, rejects.collect()))
+
+    first = polls.where("feed = 'f' and seq <= 4")
+    whole = tables("whole", [polls])
+    assert {(feed, seq) for feed, seq, *_ in whole[0]} == {("f", 1), ("f", 4), ("g", 1)}
+    assert tables("parts", [first, polls.where("feed = 'f' and seq <= 7"), polls, polls]) == whole
