@@ -127,9 +127,17 @@ def write_notifications(spark: SparkSession, docs: DataFrame, path: str) -> None
     """Merge notification documents into the table at ``path`` by ``doc_id``.
 
     The table is created when absent and partitioned by the UTC day of the
-    window end; rewriting the same documents leaves one row per ``doc_id``.
+    window end; rewriting the same documents leaves one row per ``doc_id``.  A
+    window's new summary also removes its earlier alert, unless that is written
+    again: the alert no longer holds.
+
+    The id is a hash, which hardly compresses, of three other columns.  So the
+    table holds and compares those, and :func:`read_notifications` adds the id.
     """
-    sinks.upsert_by_key(spark, sinks.with_day(docs.select(*NOTIFICATION_COLUMNS), "timeStamp"), path, "doc_id", "day")
+    stored = docs.select(*(c for c in NOTIFICATION_COLUMNS if c != "doc_id"))
+    kind = F.col("new.notificationType")
+    replaces = (kind == config.SUMMARY_TYPE) | (kind == F.col("old.notificationType"))
+    sinks.upsert_by_key(spark, sinks.with_day(stored, "timeStamp"), path, ("item", "timeStamp"), "day", replaces)
 
 
 def write_notifications_es(docs: DataFrame, resource: str = config.NOTIFICATION_INDEX, **options: str) -> None:
@@ -151,7 +159,7 @@ def write_notifications_es(docs: DataFrame, resource: str = config.NOTIFICATION_
 
 def read_notifications(spark: SparkSession, path: str) -> DataFrame:
     cols = ("doc_id",) + tuple(c for c in NOTIFICATION_COLUMNS if c != "doc_id")
-    return spark.read.parquet(path).select(*cols)
+    return AL.with_doc_id(spark.read.parquet(path)).select(*cols)
 
 
 # DuckDB statements stating what the monitor returns, over the tables

@@ -7,8 +7,12 @@ replaced and a rerun over the same input leaves the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,36 +40,34 @@ def upsert_by_key(
     spark: SparkSession,
     updates: DataFrame,
     path: str,
-    key: str,
+    keys: Sequence[str],
     partition_col: str,
-    gone: DataFrame | None = None,
+    replaces: Column | None = None,
 ) -> None:
-    """Merge ``updates`` into the table at ``path`` by ``key``: replace or insert.
+    """Merge ``updates`` into the table at ``path`` by ``keys``: replace or insert.
 
     The table is created when absent.  Only the partitions the updates touch
     are read (a semi-join on the partition column, pruned at run time) and
-    rewritten; within them a row whose key appears in the updates is replaced
-    by the update.  The merged rows are checkpointed to the session's reliable
-    checkpoint folder before the overwrite, so the write never reads the files
-    it replaces.  Running the same merge twice leaves the table unchanged.
+    rewritten; within them a row whose keys appear in the updates is replaced.
+    ``replaces`` narrows this to pairs that meet a condition on the columns of
+    ``old`` and ``new``.  Running the same merge twice leaves the table unchanged.
     Keys must not move between partitions (the partition is derived from the
-    key's own columns).  Rows whose key is in ``gone`` (with the same two
-    columns) are removed, unless the updates hold them.
+    keys).  A dynamic partition overwrite swaps the new files in when all of
+    them are written, so the table can be read while it is rewritten, and no
+    copy of the merged rows is needed.
     """
     existing = try_read(spark, path)
     if existing is None:
-        merged = updates
-    else:
-        updates = updates.checkpoint(eager=True)  # used three times below
-        replaced = updates.select(partition_col, key)
-        if gone is not None:
-            replaced = replaced.unionByName(gone.select(partition_col, key))
-        touched = replaced.select(partition_col).distinct()
-        current = existing.join(touched, on=partition_col, how="left_semi")
-        kept = current.join(replaced.select(key), on=key, how="left_anti")
-        merged = kept.unionByName(updates.select(*existing.columns))
-        merged = merged.checkpoint(eager=True)
-    overwrite_partitions(merged, path, partition_col)
+        overwrite_partitions(updates, path, partition_col)
+        return
+    updates = updates.persist()  # used three times below
+    try:
+        current = existing.join(updates.select(partition_col).distinct(), on=partition_col, how="left_semi")
+        same = reduce(and_, (F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys))
+        kept = current.alias("old").join(updates.alias("new"), same if replaces is None else same & replaces, "left_anti")
+        overwrite_partitions(kept.unionByName(updates.select(*existing.columns)), path, partition_col)
+    finally:
+        updates.unpersist()
 
 
 def with_day(df: DataFrame, ts_col: str, name: str = "day") -> DataFrame:

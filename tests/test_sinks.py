@@ -7,7 +7,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from pricewatch import jobs
+from pricewatch import config, jobs
+from pricewatch.operators import alerts as AL
 from pricewatch.operators import messages as MSG
 from pricewatch.plans import monitor as MON
 from pricewatch.sources import tables
@@ -61,3 +62,40 @@ def test_published_records_read_back_exactly(spark):
     back = jobs.publish_messages(spark, data_dir("odd"))
     assert back.columns == computed.columns
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, computed.collect()))
+
+
+def _document(spark, kind, last, hour=1):
+    at = datetime(2024, 3, 11, hour, tzinfo=timezone.utc)
+    alert = kind == config.ALERT_TYPE
+    row = (7, 50 if alert else None, config.SLOPE_UP if alert else None, 100, last, kind, at)
+    schema = "item long, percentageIncrease int, slope string, accumAvg long, lastAvg long, notificationType string, timeStamp timestamp"
+    return AL.with_doc_id(spark.createDataFrame([row], schema))
+
+
+def test_an_alert_that_no_longer_holds_is_removed_with_its_windows_summary(spark, scratch):
+    path = os.path.join(scratch, "notifications")
+
+    def merged(docs):
+        MON.write_notifications(spark, docs, path)
+        return {(r["notificationType"], r["lastAvg"], r["timeStamp"].minute) for r in MON.read_notifications(spark, path).collect()}
+
+    summary, alert = config.SUMMARY_TYPE, config.ALERT_TYPE
+    first = _document(spark, summary, 150).unionByName(_document(spark, alert, 150))
+    assert merged(first) == {(summary, 150, 0), (alert, 150, 0)}
+    assert merged(_document(spark, alert, 160)) == {(summary, 150, 0), (alert, 160, 0)}
+    assert merged(_document(spark, summary, 101)) == {(summary, 101, 0)}
+    MON.write_notifications(spark, _document(spark, summary, 102, hour=2), path)
+    assert MON.read_notifications(spark, path).count() == 2
+
+
+def test_a_merge_keeps_no_hashes_and_no_second_copy_of_the_table(spark, scratch):
+    def checkpointed():
+        return sum(len(files) for _, _, files in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+
+    docs = MON.monitor_messages(tables.read_messages(spark, data_dir("sf0.001")))
+    before, path = checkpointed(), os.path.join(scratch, "notifications")
+    for _ in range(2):
+        MON.write_notifications(spark, docs, path)
+    assert checkpointed() == before
+    assert "doc_id" not in spark.read.parquet(path).columns
+    assert _rows(MON.read_notifications(spark, path).select("doc_id")) == _rows(docs.select("doc_id"))
