@@ -45,6 +45,9 @@ def message_prices(messages: DataFrame) -> DataFrame:
     return priced.dropDuplicates(["topic", "partition", "seq"])
 
 
+SNAPSHOT_ROWS_PER_TASK = 200_000
+
+
 def mean_buyout_listings(listings: DataFrame) -> DataFrame:
     """The same price straight from listings: one row per (feed, seq, event_ts, item).
 
@@ -53,8 +56,10 @@ def mean_buyout_listings(listings: DataFrame) -> DataFrame:
     """
     # One shuffle by snapshot serves both the removal of landed copies and
     # the per-message aggregate (both group within a snapshot); a group is
-    # bounded by one snapshot document.
-    rows = distinct_listings(listings.repartition("feed", "seq"))
+    # bounded by one snapshot document.  Both keep a table in memory of all the
+    # rows of a task, so the number of tasks follows the number of listings.
+    tasks = listings.count() // SNAPSHOT_ROWS_PER_TASK + 1
+    rows = distinct_listings(listings.repartition(tasks, "feed", "seq"))
     agg = rows.groupBy("feed", "seq", "event_ts", "item").agg(
         F.count(F.lit(1)).alias("n"), F.sum("buyout").alias("__total")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pricewatch import jobs
+from pricewatch.operators import prices
 from pricewatch.sources import tables
 
 from .conftest import data_dir
@@ -70,3 +71,12 @@ def test_copies_are_dropped_by_key_whichever_way_they_are_joined(spark, scratch,
         monkeypatch.setattr(tables, "BROADCAST_COPIES", most)
         kept = tables.first_copies(spark.read.parquet(scratch + "/rows"), ["k"]).collect()
         assert sorted(map(tuple, kept), key=repr) == [(1, "a"), (2, "b"), (3, None), (None, "c")]
+
+
+def test_listings_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    listings = tables.read_listings(spark, data_dir("sf0.001"))
+    expected = sorted(map(tuple, prices.mean_buyout_listings(listings).collect()))
+    monkeypatch.setattr(prices, "SNAPSHOT_ROWS_PER_TASK", 100)
+    priced = prices.mean_buyout_listings(listings)
+    assert priced.rdd.getNumPartitions() == listings.count() // 100 + 1
+    assert sorted(map(tuple, priced.collect())) == expected
