@@ -12,15 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricewatch import config
+from pricewatch.functions.keys import floor_div, utc_date
 from pricewatch.operators import alerts as AL
 from pricewatch.operators.messages import decode_messages
 from pricewatch.operators.prices import mean_buyout
+from pricewatch.operators.windows import stats_from_panes
 from pricewatch.plans.monitor import write_notifications
+from pricewatch.sources.sinks import upsert_by_key
 from pricewatch.streaming.pane_windows import WATERMARK_MARGIN_MS, pane_windows, window_rows
 
 
@@ -44,17 +47,29 @@ def window_stats_stream(
     return window_rows(pane_windows(prices, window, slide))
 
 
-def open_window_stats(
-    prices: DataFrame, window: str = config.WINDOW, slide: str = config.SLIDE
-) -> DataFrame:
-    """``total, n, lastAvg`` of every window that a micro-batch changes (update mode)."""
+def open_panes(prices: DataFrame, slide: str = config.SLIDE) -> DataFrame:
+    """``total, n, latest`` of every pane of one slide that a micro-batch changes (update mode)."""
     latest = F.max(F.struct("event_ts", "seq", "partition", "price"))
-    agg = prices.groupBy("item", F.window("event_ts", window, slide).alias("w")).agg(
+    agg = prices.groupBy("item", F.window("event_ts", slide).alias("w")).agg(
         F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"), latest.alias("__l")
     )
-    return agg.select(
-        "item", F.col("w.end").alias("window_end"), "total", "n", F.col("__l.price").alias("lastAvg")
-    )
+    pane = floor_div(F.unix_micros("w.start"), config.duration_micros(slide))
+    return agg.select("item", pane.alias("pane"), "total", "n", F.col("__l.price").alias("latest"))
+
+
+def changed_windows(panes: DataFrame, changed: DataFrame, window: str = config.WINDOW, slide: str = config.SLIDE) -> DataFrame:
+    """Statistics of the windows from each item's first changed pane to the last that holds one.
+
+    ``panes`` has all panes and ``changed`` those that are new.
+    """
+    slide_us, k = config.panes_per_window(window, slide)
+    span = changed.groupBy("item").agg(F.min("pane").alias("__from"), F.max("pane").alias("__to"))
+    span = span.withColumnRenamed("item", "__item")
+    same = F.col("item").eqNullSafe(F.col("__item"))
+    near = F.col("pane").between(F.col("__from") - (k - 1), F.col("__to") + (k - 1))
+    stats = stats_from_panes(panes.join(span, same & near, "left_semi"), window, slide)
+    last_pane = floor_div(F.unix_micros("window_end"), slide_us) - 1
+    return stats.join(span, same & last_pane.between(F.col("__from"), F.col("__to") + (k - 1)), "left_semi")
 
 
 def notification_stream(
@@ -68,15 +83,35 @@ def notification_stream(
     return AL.notification_feed(window_stats_stream(stream_prices(records, delay), window, slide), threshold)
 
 
-def index_writer(path: str, threshold: float = config.THRESHOLD) -> Callable[[DataFrame, int], None]:
+def index_writer(
+    path: str, window: str = config.WINDOW, slide: str = config.SLIDE, threshold: float = config.THRESHOLD
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink that keeps the notification table at ``path`` current.
 
-    It takes the windows that a micro-batch changed.  Their documents replace earlier ones by
-    ``doc_id``, and alerts that no longer hold are removed.  Repeating a batch changes nothing.
+    It takes the panes that a micro-batch changed and merges them into a table beside the index,
+    ``<path>_panes``, from which the windows that hold them are made.  Their documents replace
+    earlier ones by ``doc_id``, and alerts that no longer hold are removed.  Repeating a batch
+    changes nothing.
     """
-
-    def write(stats: DataFrame, batch_id: int) -> None:
-        write_notifications(stats.sparkSession, AL.notification_feed(stats, threshold), path)
+    slide_us, k = config.panes_per_window(window, slide)
+    panes_path = f"{path.rstrip('/')}_panes"
+
+    def day(pane: Column) -> Column:
+        return utc_date(F.timestamp_micros(pane * slide_us))
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        changed = changed.persist()  # comes from the streaming state
+        try:
+            first, last = changed.agg(F.min(day(F.col("pane") - k)), F.max(day(F.col("pane") + k))).first()
+            if first is None:
+                return
+            upsert_by_key(spark, changed.withColumn("day", day(F.col("pane"))), panes_path, ("item", "pane"), "day")
+            panes = spark.read.parquet(panes_path).where(F.col("day").between(F.lit(first), F.lit(last)))
+            stats = changed_windows(panes, changed, window, slide)
+            write_notifications(spark, AL.notification_feed(stats, threshold), path)
+        finally:
+            changed.unpersist()
 
     return write
 
@@ -93,8 +128,8 @@ def live_index(
 
     Documents appear before their window closes and are corrected as later messages arrive.
     """
-    stats = open_window_stats(stream_prices(records, delay), window, slide)
-    return stats.writeStream.outputMode("update").foreachBatch(index_writer(path, threshold))
+    panes = open_panes(stream_prices(records, delay), slide)
+    return panes.writeStream.outputMode("update").foreachBatch(index_writer(path, window, slide, threshold))
 
 
 def start_monitor(

@@ -196,3 +196,24 @@ def test_live_index_corrects_documents_in_place(spark, scratch):
         assert run() == expected
     land(_records(spark, rows[-1:], first_offset=len(rows) - 1), landing)
     assert run() == expected
+
+
+def test_live_windows_come_from_one_row_per_pane(spark):
+    schema = "item long, event_ts timestamp, seq long, partition int, price long"
+    minutes = {1: [0, 1, 7, 31, 300], 2: [2, 90], None: [5, 9]}
+    rows = [(i, datetime(2024, 3, 4, m // 60, m % 60), m, 0, 100 + m) for i, times in minutes.items() for m in times]
+    prices = spark.createDataFrame(rows, schema)
+    panes = SM.open_panes(prices)
+    assert panes.count() == 7  # not one row for each of the 36 windows of a price
+    first = panes.agg({"pane": "min"}).first()[0]
+    changed = panes.where((panes["pane"] == first + 6) | panes["item"].isNull())
+    got = SM.changed_windows(panes, changed).collect()
+    start = datetime(2024, 3, 4)
+    every = window_stats(prices, order=("event_ts", "seq", "partition")).collect()
+    # The changed panes begin 30 minutes (item 1) and 5 minutes (no item) after the start.
+    spans = {1: (35, 35 + 175), None: (10, 10 + 175)}
+    expected = [
+        r for r in every
+        if r["item"] in spans and spans[r["item"]][0] <= (r["window_end"] - start).total_seconds() / 60 <= spans[r["item"]][1]
+    ]
+    assert expected and Counter(map(tuple, got)) == Counter(map(tuple, expected))
