@@ -1,14 +1,17 @@
 """Sliding windows on a live stream, from panes of one slide each.
 
 Spark's sliding ``window`` copies every price into each window that holds it: 36 state rows a
-price for 3 hours every 5 minutes, 2,016 for 7 days.  Here the state of an item is a map with one
-entry per pane (sum, count and latest price of one slide) and the totals of its last closed window:
+price for 3 hours every 5 minutes, 2,016 for 7 days.  Here the state of an item is its panes (sum,
+count and latest price of one slide) and the totals of its last closed window:
 
-* a price changes the entry of its own pane; a popular item's prices are folded in piece by piece;
+* panes are kept in blocks of ``BLOCK_PANES``, since each access to the state costs far more than
+  the few numbers of a pane;
+* the prices of a micro-batch change each block once; a popular item's prices are folded in piece
+  by piece;
 * a timer fires when the next window closes.  Its totals are those of the window before, plus the
-  newest pane, minus the pane that left; so closing a window reads two panes, however long it is;
+  newest pane, minus the pane that left; so closing a window reads two blocks, however long it is;
 * when the watermark jumps over many windows, as in a replay, they are computed in one pass;
-* panes that no later window needs are removed.
+* blocks that no later window needs are removed.
 
 Closed panes come out too, with the statistics of ``operators.windows.pane_stats``, so a batch job
 can rebuild any window from them.
@@ -29,50 +32,49 @@ from pricewatch.streaming.replay import use_rocksdb_state
 
 WATERMARK_MARGIN_MS = 1
 OUT_SCHEMA = "kind string, item long, end_us long, total long, n long, latest long"
-PANE_SCHEMA = "total long, n long, event_us long, seq long, part long, latest long"
+BLOCK_PANES = 256
+BLOCK_SCHEMA = "panes binary"
 WINDOW_SCHEMA = "last long, total long, n long, latest long"
 
-Pane = tuple[int, int, int, int, int, int]
-"""Sum, count, then time, arrival and partition of the latest price, and the price itself."""
+# Panes are rows of a matrix: number, sum, count, then time, arrival and partition of the latest
+# price, and the price itself.
+PANE, TOTAL, N, LATEST, WIDTH = 0, 1, 2, 6, 7
+NO_PANES = np.zeros((0, WIDTH), dtype=np.int64)
 
 
-def pane_updates(prices: pd.DataFrame, slide_us: int) -> Iterator[tuple[int, Pane]]:
-    """Statistics of each pane that the prices touch."""
-    time, seq, part, price = (prices[c].to_numpy(np.int64) for c in ("event_us", "seq", "partition", "price"))
-    order = np.lexsort((price, part, seq, time))
-    pane = time[order] // slide_us
-    starts = np.flatnonzero(np.append(True, pane[1:] != pane[:-1]))
-    ends = np.append(starts[1:], len(pane))
-    latest = [column[order[ends - 1]] for column in (time, seq, part, price)]
-    columns = [pane[starts], np.add.reduceat(price[order], starts), ends - starts, *latest]
-    for at, *stats in zip(*(column.tolist() for column in columns)):
-        yield at, tuple(stats)
+def merged(*parts: np.ndarray) -> np.ndarray:
+    """One row per pane, in their order, from rows that may share panes."""
+    rows = np.concatenate(parts)
+    if not len(rows):
+        return rows
+    rows = rows[np.lexsort((*rows[:, :N:-1].T, rows[:, PANE]))]
+    starts = np.flatnonzero(np.append(True, rows[1:, PANE] != rows[:-1, PANE]))
+    panes = rows[np.append(starts[1:], len(rows)) - 1]
+    panes[:, TOTAL : N + 1] = np.add.reduceat(rows[:, TOTAL : N + 1], starts)
+    return panes
 
 
-def merged(a: Pane, b: Pane) -> Pane:
-    return a[0] + b[0], a[1] + b[1], *max(a[2:], b[2:])
+def price_panes(prices: pd.DataFrame, slide_us: int) -> np.ndarray:
+    """Statistics of each pane that the prices touch."""
+    time, seq, part, price = (prices[c].to_numpy(np.int64) for c in ("event_us", "seq", "partition", "price"))
+    return merged(np.stack([time // slide_us, price, np.ones_like(price), time, seq, part, price], axis=1))
 
 
-def windows_between(panes: dict[int, Pane], first: int, last: int, k: int) -> np.ndarray:
+def windows_between(panes: np.ndarray, first: int, last: int, k: int) -> np.ndarray:
     """Windows of ``k`` panes whose last pane is ``first`` to ``last`` and that hold a price.
 
     Rows are ``last pane, total, n, latest``.
     """
-    if panes:
-        # A far watermark must not widen the range: no window after the last pane's k-th holds a price.
-        first, last = max(first, min(panes)), min(last, max(panes) + k - 1)
-    if not panes or last < first:
-        return np.zeros((0, 4), dtype=np.int64)
-    begin = first - k
-    at = np.array([p for p in sorted(panes) if begin < p <= last], dtype=np.int64)
-    stats = np.array([panes[p] for p in at.tolist()], dtype=np.int64).reshape(-1, 6)
-    sums = np.zeros((last - begin + 1, 2), dtype=np.int64)
-    sums[at - begin] = stats[:, :2]
-    sums = np.cumsum(sums, axis=0)
-    ends = np.arange(first, last + 1)
-    total, n = (sums[ends - begin] - sums[ends - begin - k]).T
-    newest = np.searchsorted(at, ends, side="right") - 1
-    return np.stack([ends, total, n, stats[newest, 5]], axis=1)[n > 0]
+    at = panes[:, PANE]
+    # A pane is the newest one of each window that ends from there to the next pane, or until it leaves.
+    begin = np.maximum(at, first)
+    end = np.minimum(np.minimum(np.append(at[1:], last + 1), at + k), last + 1)
+    length = np.maximum(end - begin, 0)
+    newest = np.repeat(np.arange(len(at)), length)
+    ends = np.arange(len(newest)) + np.repeat(begin - np.cumsum(length) + length, length)
+    sums = np.concatenate([np.zeros((1, 2), dtype=np.int64), np.cumsum(panes[:, TOTAL : N + 1], axis=0)])
+    total, n = (sums[newest + 1] - sums[np.searchsorted(at, ends - k, side="right")]).T
+    return np.stack([ends, total, n, panes[newest, LATEST]], axis=1)
 
 
 class PaneWindows(StatefulProcessor):
@@ -84,25 +86,25 @@ class PaneWindows(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.panes = handle.getMapState("panes", "pane long", PANE_SCHEMA)
+        self.blocks = handle.getMapState("blocks", "block long", BLOCK_SCHEMA)
         self.window = handle.getValueState("window", WINDOW_SCHEMA)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = NO_PANES
+        for prices in rows:
+            new = merged(new, price_panes(prices, self.slide_us))
         window = self.window.get()
         last = window[0] if window else self._closed(timerValues)
-        touched: set[int] = set()
-        for prices in rows:
-            for pane, stats in pane_updates(prices, self.slide_us) if len(prices) else ():
-                if pane <= last:
-                    continue  # late by less than the margin: its window is out
-                # An item without a window has no stored panes but those of this batch.
-                before = self.panes.getValue((pane,)) if window or pane in touched else None
-                self.panes.updateValue((pane,), merged(tuple(before), stats) if before else stats)
-                touched.add(pane)
-        if touched:
+        new = new[new[:, PANE] > last]  # others are late by less than the margin: their windows are out
+        if len(new):
+            for block in np.unique(new[:, PANE] // BLOCK_PANES).tolist():
+                # An item without a window has no stored panes.
+                before = self._block(block) if window else NO_PANES
+                panes = merged(before, new[new[:, PANE] // BLOCK_PANES == block])
+                self.blocks.updateValue((block,), (panes.tobytes(),))
             if not window:
                 self.window.update((last, 0, 0, 0))
-            self._wake(min(touched))
+            self._wake(int(new[0, PANE]))
         yield from ()
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -111,42 +113,54 @@ class PaneWindows(StatefulProcessor):
             return
         last, total, n, latest = window
         if closed == last + 1:
-            panes = {p: tuple(stats) for p in (closed, closed - self.k) if (stats := self.panes.getValue((p,)))}
-            new, gone = panes.get(closed), panes.get(closed - self.k)
-            total += (new[0] if new else 0) - (gone[0] if gone else 0)
-            n += (new[1] if new else 0) - (gone[1] if gone else 0)
-            latest = new[5] if new else latest
+            held = {b: self._block(b) for b in sorted({(closed - self.k) // BLOCK_PANES, closed // BLOCK_PANES})}
+            panes = np.concatenate([*held.values()])
+            for pane in panes[panes[:, PANE] == closed].tolist():
+                total, n, latest = total + pane[TOTAL], n + pane[N], pane[LATEST]
+            for pane in panes[panes[:, PANE] == closed - self.k].tolist():
+                total, n = total - pane[TOTAL], n - pane[N]
             windows = np.array([[closed, total, n, latest]] if n else [], dtype=np.int64).reshape(-1, 4)
         else:
-            panes = {p[0]: tuple(stats) for p, stats in self.panes.iterator()}
+            held = self._all_blocks()
+            panes = np.concatenate([NO_PANES, *held.values()])
             windows = windows_between(panes, last + 1, closed, self.k)
             at_end = len(windows) and windows[-1, 0] == closed
             total, n, latest = windows[-1, 1:].tolist() if at_end else (0, 0, 0)
         if n:
-            for pane in panes:
-                if pane <= closed - self.k:
-                    self.panes.removeKey((pane,))
+            self._forget(held, closed - self.k)
             self.window.update((closed, total, n, latest))
             self._wake(closed + 1)
         else:
-            self._rest(closed)
-        closing = np.array([(p, *s[:2], s[5]) for p, s in panes.items() if last < p <= closed], dtype=np.int64).reshape(-1, 4)
+            self._rest(closed, self._all_blocks() if closed == last + 1 else held)
+        closing = panes[(panes[:, PANE] > last) & (panes[:, PANE] <= closed)][:, [PANE, TOTAL, N, LATEST]]
         for kind, found in (("pane", closing), ("window", windows)):
             if len(found):
                 yield self._rows(kind, int(key[0]), found)
 
-    def _rest(self, closed: int) -> None:
+    def _block(self, block: int) -> np.ndarray:
+        held = self.blocks.getValue((block,))
+        return np.frombuffer(held[0], dtype=np.int64).reshape(-1, WIDTH) if held else NO_PANES
+
+    def _all_blocks(self) -> dict[int, np.ndarray]:
+        held = {b[0]: np.frombuffer(v[0], dtype=np.int64).reshape(-1, WIDTH) for b, v in self.blocks.iterator()}
+        return dict(sorted(held.items()))
+
+    def _forget(self, held: dict[int, np.ndarray], until: int) -> None:
+        """Remove the blocks that hold no pane after ``until``, nor can get one."""
+        for block, panes in held.items():
+            if len(panes) and (block + 1) * BLOCK_PANES - 1 <= until:
+                self.blocks.removeKey((block,))
+
+    def _rest(self, closed: int, held: dict[int, np.ndarray]) -> None:
         """Drop what no window needs any more, and wait for the next pane that holds a price."""
-        panes = [p[0] for p in self.panes.keys()]
-        later = [p for p in panes if p > closed]
+        later = [int(p) for panes in held.values() for p in panes[panes[:, PANE] > closed, PANE][:1]]
         if not later:
-            self.panes.clear()
+            self.blocks.clear()
             self.window.clear()
             return
-        for pane in set(panes) - set(later):
-            self.panes.removeKey((pane,))
+        self._forget(held, closed)
         self.window.update((closed, 0, 0, 0))
-        self._wake(min(later))
+        self._wake(later[0])
 
     def _closed(self, timers) -> int:
         """The last pane that ended at the watermark or before."""

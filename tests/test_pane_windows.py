@@ -97,3 +97,30 @@ def test_equals_plain_sums_of_each_window(k, step_ms):
     assert windows == expected(k)
     assert sorted(panes) == expected(1)
     assert not handle.map and handle.value.held is None
+
+
+def test_state_is_read_and_written_by_blocks_of_panes():
+    """Each access to the state has a cost, so a busier item must not need one for every pane."""
+    reads, writes = [], []
+
+    class Counted(_Map):
+        def getValue(self, key):
+            reads.append(key)
+            return self.get(key)
+
+        def updateValue(self, key, value):
+            writes.append(key)
+            self[key] = value
+
+    handle, clock = _Handle(), _Clock()
+    handle.map = Counted()
+    processor = PaneWindows(SLIDE_US, 40)
+    processor.init(handle)
+    for seq in range(2):  # both batches touch the same 500 panes
+        rows = pd.DataFrame({"event_us": [i * SLIDE_US for i in range(1000, 1500)], "seq": seq, "partition": 0, "price": 7})
+        assert not list(processor.handleInputRows((5,), iter([rows]), clock))
+    assert len(reads) + len(writes) < 20
+    clock.now_ms = 10**9
+    windows = [r for frame in processor.handleExpiredTimer((5,), clock, None) for r in frame.itertuples(index=False) if r[0] == "window"]
+    assert len(windows) == 500 + 39 and max(r[4] for r in windows) == 2 * 40
+    assert not handle.map
