@@ -46,9 +46,11 @@ def _member_is(var: str, member: str, json_type: str) -> str:
 
 
 def _all_members(var: str, integers: tuple[str, ...], strings: tuple[str, ...]) -> str:
-    checks = [_member_is(var, m, "BIGINT") for m in integers]
-    checks += [_member_is(var, m, "STRING") for m in strings]
-    return " AND ".join(checks)
+    """True when an object has these members; the members are looked up one by one only if it has others too."""
+    types = {m: "BIGINT" for m in integers} | {m: "STRING" for m in strings}
+    exactly = ", ".join(f"{m}: {types[m]}" for m in sorted(types))
+    checks = " AND ".join(_member_is(var, m, t) for m, t in types.items())
+    return f"(schema_of_variant({var}) = 'OBJECT<{exactly}>' OR ({checks}))"
 
 
 def _every(array_sql: str, var: str, condition: str) -> str:
@@ -91,12 +93,12 @@ def with_parsed(df, text: Column, name: str = "__v"):
     return wrapped.withColumn(name, value).drop("__w")
 
 
-def _unreadable(var_col: str) -> str:
-    """The reason to reject a document that has no value to check."""
-    return (
-        f"WHEN {var_col} IS NULL THEN '{MALFORMED}' "
+def _reason(var_col: str, ok: str, accepted: str = "NULL") -> Column:
+    """Why a document is rejected; ``accepted`` is the result where it is ``ok``."""
+    return F.expr(
+        f"CASE WHEN {var_col} IS NULL THEN '{MALFORMED}' WHEN {ok} THEN {accepted} "
         f"WHEN schema_of_variant({var_col}) = 'STRING' AND variant_get({var_col}, '$', 'string') = concat(char(0), 'too large') "
-        f"THEN '{TOO_LARGE}' "
+        f"THEN '{TOO_LARGE}' ELSE '{MISMATCH}' END"
     )
 
 
@@ -107,61 +109,48 @@ def _array(var_col: str, path: str) -> str:
 def decode_listing_array(variant_col: str) -> tuple[Column, Column]:
     """Decode a top-level JSON array of listings (an item message).
 
-    Returns ``(auctions, reject_reason)``; ``auctions`` is NULL unless valid.
+    Returns ``(auctions, reject_reason)`` for :func:`evaluate_once`.
     """
-    arr = _array(variant_col, "$")
-    ok = _every(arr, "x", LISTING_OK)
-    reason = F.expr(
-        f"CASE {_unreadable(variant_col)}"
-        f"WHEN NOT {ok} THEN '{MISMATCH}' "
-        f"WHEN size({arr}) = 0 THEN '{EMPTY}' END"
-    )
-    auctions = F.when(reason.isNull(), F.expr(f"try_variant_get({variant_col}, '$', '{_AUCTION_DDL}')"))
-    return auctions, reason
+    ok = _every(_array(variant_col, "$"), "x", LISTING_OK)
+    empty = f"CASE WHEN try_variant_get({variant_col}, '$[0]', 'variant') IS NULL THEN '{EMPTY}' END"
+    return F.expr(f"try_variant_get({variant_col}, '$', '{_AUCTION_DDL}')"), _reason(variant_col, ok, empty)
 
 
 def decode_manifest(variant_col: str) -> tuple[Column, Column]:
     """Decode a manifest ``{"files": [{"url", "lastModified"}, ...]}``.
 
-    Returns ``(files, reject_reason)``; an empty file list is valid.
+    Returns ``(files, reject_reason)`` for :func:`evaluate_once`; an empty file list is valid.
     """
-    arr = _array(variant_col, "$.files")
-    ok = _every(arr, "x", FILE_OK)
-    reason = F.expr(
-        f"CASE {_unreadable(variant_col)}"
-        f"WHEN NOT {ok} THEN '{MISMATCH}' END"
-    )
-    files = F.when(reason.isNull(), F.expr(f"try_variant_get({variant_col}, '$.files', '{_FILES_DDL}')"))
-    return files, reason
+    ok = _every(_array(variant_col, "$.files"), "x", FILE_OK)
+    return F.expr(f"try_variant_get({variant_col}, '$.files', '{_FILES_DDL}')"), _reason(variant_col, ok)
 
 
 def decode_snapshot(variant_col: str) -> tuple[Column, Column, Column]:
     """Decode a snapshot ``{"realms": [...], "auctions": [...]}``, all or nothing.
 
-    Returns ``(realms, auctions, reject_reason)``.
+    Returns ``(realms, auctions, reject_reason)`` for :func:`evaluate_once`.
     """
     realms_ok = _every(_array(variant_col, "$.realms"), "x", REALM_OK)
     auctions_ok = _every(_array(variant_col, "$.auctions"), "x", LISTING_OK)
-    reason = F.expr(
-        f"CASE {_unreadable(variant_col)}"
-        f"WHEN NOT ({realms_ok} AND {auctions_ok}) THEN '{MISMATCH}' END"
-    )
-    realms = F.when(reason.isNull(), F.expr(f"try_variant_get({variant_col}, '$.realms', '{_REALMS_DDL}')"))
-    auctions = F.when(reason.isNull(), F.expr(f"try_variant_get({variant_col}, '$.auctions', '{_AUCTION_DDL}')"))
-    return realms, auctions, reason
+    realms = F.expr(f"try_variant_get({variant_col}, '$.realms', '{_REALMS_DDL}')")
+    auctions = F.expr(f"try_variant_get({variant_col}, '$.auctions', '{_AUCTION_DDL}')")
+    return realms, auctions, _reason(variant_col, f"{realms_ok} AND {auctions_ok}")
 
 
-def evaluate_once(df, keep: list[str], outputs: dict[str, Column]):
-    """Project decoded ``outputs`` so that later filters cannot duplicate the parse.
+def evaluate_once(df, keep: list[str], reason: Column, outputs: dict[str, Column]):
+    """Add decoded ``outputs``, NULL where a document is rejected, and its ``reject_reason``.
 
     Catalyst pushes a filter such as ``reject_reason IS NULL`` below the
     projection that computes it, inlining the parse and the checks into the
     filter, so each document would be parsed and validated twice.  Emitting
-    the outputs through a one-row generator stops that: predicates on
-    generated columns stay above the generator.
+    columns through a one-row generator stops that: predicates on generated
+    columns stay above the generator.  The reason has a generator of its own,
+    so that the outputs, which depend on it, don't repeat the checks.
     """
-    row = F.struct(*[c.alias(name) for name, c in outputs.items()])
-    return df.select(*keep, F.inline(F.array(row)))
+    checked = df.select("*", F.inline(F.array(F.struct(reason.alias("__reason")))))
+    valid = {name: F.when(F.col("__reason").isNull(), c) for name, c in outputs.items()}
+    row = F.struct(*[c.alias(name) for name, c in valid.items()], F.col("__reason").alias("reject_reason"))
+    return checked.select(*keep, F.inline(F.array(row)))
 
 
 def encode_listings(auctions: Column) -> Column:

@@ -25,7 +25,7 @@ def decode_manifests(manifests: DataFrame) -> DataFrame:
     parsed = J.with_parsed(manifests, F.col("body"))
     files, reason = J.decode_manifest("__v")
     keep = [c for c in manifests.columns if c != "body"]
-    return J.evaluate_once(parsed, keep, {"files": files, "reject_reason": reason})
+    return J.evaluate_once(parsed, keep, reason, {"files": files})
 
 
 def first_manifest_file(decoded: DataFrame) -> DataFrame:

@@ -40,10 +40,7 @@ def decode_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
         "partition", "offset", key_to_item(F.col("key")).alias("item"), "timestamp", "topic", "__v"
     )
     auctions, reason = J.decode_listing_array("__v")
-    decoded = J.evaluate_once(
-        parsed, ["partition", "offset", "item", "timestamp", "topic"],
-        {"auctions": auctions, "reject_reason": reason},
-    )
+    decoded = J.evaluate_once(parsed, ["partition", "offset", "item", "timestamp", "topic"], reason, {"auctions": auctions})
     return decoded.select("partition", "offset", "item", "timestamp", "auctions", "reject_reason", "topic")
 
 

@@ -15,7 +15,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     parsed = J.with_parsed(snapshots, F.col("body"))
     realms, auctions, reason = J.decode_snapshot("__v")
     keep = [c for c in snapshots.columns if c != "body"]
-    return J.evaluate_once(parsed, keep, {"realms": realms, "auctions": auctions, "reject_reason": reason})
+    return J.evaluate_once(parsed, keep, reason, {"realms": realms, "auctions": auctions})
 
 
 def resolve_snapshots(accepted: DataFrame, snapshots: DataFrame, how: str = "inner") -> DataFrame:

@@ -36,6 +36,11 @@ def test_each_message_is_parsed_once(spark):
     assert text.count("parseJson") == 1
 
 
+def test_each_message_is_checked_once(spark):
+    text = logical(jobs.sliding_sum(spark, data_dir("sf0.001")))
+    assert text.count("forall") == 1
+
+
 def test_each_snapshot_is_parsed_once(spark):
     text = logical(jobs.flatten_listings(spark, data_dir("sf0.001")))
     assert text.count("parseJson") == 1
