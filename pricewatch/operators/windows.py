@@ -19,8 +19,8 @@ Instead ("No Pane, No Gain", Li et al., SIGMOD Record 2005):
    non-NULL pane maximum gives the latest price;
 4. each change point is expanded to the window ends up to the next change.
 
-Step 3 shuffles only pane-level rows by key, at most two per non-empty pane,
-so one hot item costs at most two rows per pane.  Running sums add each
+Step 3 shuffles only the panes by key and makes their adds and drops where they
+arrive, so one hot item costs at most one row per pane.  Running sums add each
 pane once and subtract it once, so every partial sum is a real window total
 and cannot overflow unless a window total does.
 """
@@ -70,7 +70,8 @@ def stats_from_panes(
             F.col("latest").alias("lastAvg"),
         )
     # Each pane yields its add and its drop in one pass (no union, so the
-    # input is computed once).
+    # input is computed once), after the panes of a key have been brought together.
+    panes = panes.repartition(*keys)
     add = F.struct(
         F.col("pane").alias("q"), F.col("total"), F.col("n"), F.col("latest"), F.lit(1).alias("__kind")
     )

@@ -85,3 +85,10 @@ def test_listings_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
     priced = prices.mean_buyout_listings(listings)
     assert priced.rdd.getNumPartitions() == listings.count() // 100 + 1
     assert sorted(map(tuple, priced.collect())) == expected
+
+
+def test_panes_are_shuffled_before_they_are_doubled(spark):
+    """Each pane is added to its windows and dropped from them later; only the pane itself moves."""
+    lines = plan(jobs.sliding_sum(spark, data_dir("sf0.001"))).splitlines()
+    doubled = next(i for i, line in enumerate(lines) if "Generate inline" in line)
+    assert not any("Exchange" in line for line in lines[:doubled])
