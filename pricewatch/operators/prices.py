@@ -48,6 +48,11 @@ def message_prices(messages: DataFrame) -> DataFrame:
 SNAPSHOT_ROWS_PER_TASK = 200_000
 
 
+def listing_tasks(listings: DataFrame) -> int:
+    """Number of tasks for work on all listings, so that the memory of a task doesn't grow with them."""
+    return listings.count() // SNAPSHOT_ROWS_PER_TASK + 1
+
+
 def mean_buyout_listings(listings: DataFrame) -> DataFrame:
     """The same price straight from listings: one row per (feed, seq, event_ts, item).
 
@@ -58,8 +63,7 @@ def mean_buyout_listings(listings: DataFrame) -> DataFrame:
     # the per-message aggregate (both group within a snapshot); a group is
     # bounded by one snapshot document.  Both keep a table in memory of all the
     # rows of a task, so the number of tasks follows the number of listings.
-    tasks = listings.count() // SNAPSHOT_ROWS_PER_TASK + 1
-    rows = distinct_listings(listings.repartition(tasks, "feed", "seq"))
+    rows = distinct_listings(listings.repartition(listing_tasks(listings), "feed", "seq"))
     agg = rows.groupBy("feed", "seq", "event_ts", "item").agg(
         F.count(F.lit(1)).alias("n"), F.sum("buyout").alias("__total")
     )

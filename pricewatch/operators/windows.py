@@ -42,11 +42,17 @@ def pane_stats(
     slide: str = config.SLIDE,
     keys: Sequence[str] = ("item",),
     order: Sequence[str] = ("event_ts", "seq"),
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Per key and pane of one slide: ``pane, total, n, latest`` (latest by ``order``)."""
+    """Per key and pane of one slide: ``pane, total, n, latest`` (latest by ``order``).
+
+    ``tasks`` sets how many tasks share the panes, else the session does.
+    """
     slide_us = config.duration_micros(slide)
-    pane = floor_div(F.unix_micros("event_ts"), slide_us).alias("pane")
-    return prices.groupBy(*keys, pane).agg(
+    placed = prices.withColumn("pane", floor_div(F.unix_micros("event_ts"), slide_us))
+    if tasks:
+        placed = placed.repartition(tasks, *keys, "pane")
+    return placed.groupBy(*keys, "pane").agg(
         F.sum("price").alias("total"),
         F.count(F.lit(1)).alias("n"),
         F.max(F.struct(*order, "price"))["price"].alias("latest"),
@@ -58,8 +64,12 @@ def stats_from_panes(
     window: str = config.WINDOW,
     slide: str = config.SLIDE,
     keys: Sequence[str] = ("item",),
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Combine pane statistics into sliding-window rows ``keys, window_end, total, n, lastAvg``."""
+    """Combine pane statistics into sliding-window rows ``keys, window_end, total, n, lastAvg``.
+
+    ``tasks`` sets how many tasks share the keys, else the session does.
+    """
     slide_us, k = config.panes_per_window(window, slide)
     if k == 1:
         return panes.select(
@@ -71,7 +81,7 @@ def stats_from_panes(
         )
     # Each pane yields its add and its drop in one pass (no union, so the
     # input is computed once), after the panes of a key have been brought together.
-    panes = panes.repartition(*keys)
+    panes = panes.repartition(*([tasks] if tasks else []), *keys)
     add = F.struct(
         F.col("pane").alias("q"), F.col("total"), F.col("n"), F.col("latest"), F.lit(1).alias("__kind")
     )
@@ -112,13 +122,15 @@ def window_stats(
     slide: str = config.SLIDE,
     keys: Sequence[str] = ("item",),
     order: Sequence[str] = ("event_ts", "seq"),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sliding-window ``total``, ``n`` and ``lastAvg`` per key and window end.
 
     ``prices`` needs ``keys``, ``event_ts``, ``price`` and the ``order``
-    columns, which must identify a price within a key.
+    columns, which must identify a price within a key.  For many prices, ``tasks`` spreads the
+    work over more tasks than the session's shuffles have.
     """
-    return stats_from_panes(pane_stats(prices, slide, keys, order), window, slide, keys)
+    return stats_from_panes(pane_stats(prices, slide, keys, order, tasks), window, slide, keys, tasks)
 
 
 def with_window_mean(stats: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pricewatch import config
 from pricewatch.functions.arithmetic import is_drop, is_rise
 from pricewatch.functions.keys import utc_date
 from pricewatch.operators import alerts as AL
-from pricewatch.operators.prices import LISTING_PRICES_SQL, MESSAGE_PRICES_SQL, mean_buyout_listings
+from pricewatch.operators.prices import LISTING_PRICES_SQL, MESSAGE_PRICES_SQL, listing_tasks, mean_buyout_listings
 from pricewatch.operators.prices import message_prices as prices_of_messages
 from pricewatch.operators.windows import window_stats, with_window_mean
 from pricewatch.schemas import NOTIFICATION_COLUMNS
@@ -51,7 +51,7 @@ def listing_window_stats(
     slide: str = config.SLIDE,
     keys: tuple[str, ...] = ("item",),
 ) -> DataFrame:
-    return window_stats(mean_buyout_listings(listings), window, slide, keys, LISTING_ORDER)
+    return window_stats(mean_buyout_listings(listings), window, slide, keys, LISTING_ORDER, listing_tasks(listings))
 
 
 def monitor_listings(

@@ -6,6 +6,7 @@ import re
 
 from pricewatch import jobs
 from pricewatch.operators import prices
+from pricewatch.plans import monitor
 from pricewatch.sources import tables
 
 from .conftest import data_dir
@@ -87,6 +88,15 @@ def test_listings_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
     assert sorted(map(tuple, priced.collect())) == expected
 
 
+def test_windows_of_listings_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    listings = tables.read_listings(spark, data_dir("sf0.001"))
+    expected = sorted(map(tuple, monitor.listing_window_stats(listings, keys=("feed", "item")).collect()))
+    monkeypatch.setattr(prices, "SNAPSHOT_ROWS_PER_TASK", 100)
+    stats = monitor.listing_window_stats(listings, keys=("feed", "item"))
+    assert stats.rdd.getNumPartitions() == listings.count() // 100 + 1
+    assert sorted(map(tuple, stats.collect())) == expected
+
+
 def test_panes_are_shuffled_before_they_are_doubled(spark):
     """Each pane is added to its windows and dropped from them later; only the pane itself moves."""
     lines = plan(jobs.sliding_sum(spark, data_dir("sf0.001"))).splitlines()
