@@ -140,11 +140,12 @@ def weekly_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = os.path.join(out, "notifications"), os.path.join(out, "checkpoint")
 
     def start(source: DataFrame):
-        alerts = LW.long_window_alerts(SM.stream_prices(source))
+        # The id is a hash of other columns and hardly compresses; readers of the table can add it.
+        alerts = LW.long_window_alerts(SM.stream_prices(source)).drop("doc_id")
         return alerts.writeStream.foreachBatch(batch_writer(sink)).option("checkpointLocation", ckpt)
 
     replay_messages(spark, tables.read_messages(spark, tables_dir), os.path.join(out, "landing"), start)
-    return read_batches(spark, sink).drop("doc_id")
+    return read_batches(spark, sink)
 
 
 def live_notification_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The continuous monitor: item messages in, window statistics and notifications out.
 
-Records are decoded, reduced to prices, deduplicated by topic position and
-aggregated per item in panes of one slide, from which sliding event-time
+Records are decoded, reduced to prices, and each topic position is counted once
+per item in panes of one slide, from which sliding event-time
 windows are made.  A window is emitted once, when the watermark passes its
 end; a record older than the watermark is dropped as late.  Offsets (or
 source files) and pane state live in the checkpoint, so a restarted query
@@ -30,15 +30,13 @@ from pricewatch.streaming.pane_windows import WATERMARK_MARGIN_MS, pane_windows,
 def stream_prices(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Prices of a stream of topic records, with a watermark ``delay`` on the record time.
 
-    A record read twice is dropped by its topic position, once it is priced, so
-    its JSON value is never shuffled; the state for that expires with the
-    watermark.  Late means earlier than the newest time minus
+    A record read twice gives its price twice; what follows drops the copies by
+    topic position, so JSON values are never shuffled.  Late means earlier than the newest time minus
     ``delay``.  Spark also drops records equal to the watermark, which would lose
     the rest of a snapshot that spans two micro-batches, so it is set 1 ms lower.
     """
     watermarked = records.withWatermark("timestamp", f"{delay} {WATERMARK_MARGIN_MS} milliseconds")
-    priced = mean_buyout(decode_messages(watermarked, distinct=False))
-    return priced.dropDuplicatesWithinWatermark(["topic", "partition", "seq"])
+    return mean_buyout(decode_messages(watermarked, distinct=False))
 
 
 def window_stats_stream(
@@ -129,7 +127,8 @@ def live_index(
 
     Documents appear before their window closes and are corrected as later messages arrive.
     """
-    panes = open_panes(stream_prices(records, delay), slide)
+    prices = stream_prices(records, delay).dropDuplicatesWithinWatermark(["topic", "partition", "seq"])
+    panes = open_panes(prices, slide)
     return panes.writeStream.outputMode("update").foreachBatch(index_writer(path, window, slide, threshold))
 
 

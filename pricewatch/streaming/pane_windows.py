@@ -6,12 +6,14 @@ count and latest price of one slide) and the totals of its last closed window:
 
 * panes are kept in blocks of ``BLOCK_PANES``, since each access to the state costs far more than
   the few numbers of a pane;
-* the prices of a micro-batch change each block once; a popular item's prices are folded in piece
-  by piece;
+* the prices of a micro-batch change each block once;
+* beside its panes a block holds the topic positions of their prices until they close, so a record
+  read twice counts once, without state of its own for every record;
 * a timer fires when the next window closes.  Its totals are those of the window before, plus the
   newest pane, minus the pane that left; so closing a window reads two blocks, however long it is;
 * when the watermark jumps over many windows, as in a replay, they are computed in one pass;
-* blocks that no later window needs are removed.
+* panes that no later window needs are dropped when their block changes, and blocks of such panes
+  are removed.
 
 Closed panes come out too, with the statistics of ``operators.windows.pane_stats``, so a batch job
 can rebuild any window from them.
@@ -32,8 +34,8 @@ from pricewatch.streaming.replay import use_rocksdb_state
 
 WATERMARK_MARGIN_MS = 1
 OUT_SCHEMA = "kind string, item long, end_us long, total long, n long, latest long"
-BLOCK_PANES = 256
-BLOCK_SCHEMA = "panes binary"
+BLOCK_PANES = 1024
+BLOCK_SCHEMA = "panes binary, seen binary"
 WINDOW_SCHEMA = "last long, total long, n long, latest long"
 
 # Panes are rows of a matrix: number, sum, count, then time, arrival and partition of the latest
@@ -41,6 +43,10 @@ WINDOW_SCHEMA = "last long, total long, n long, latest long"
 PANE, TOTAL, N, LATEST, WIDTH = 0, 1, 2, 6, 7
 NO_PANES = np.zeros((0, WIDTH), dtype=np.int64)
 
+# Records are rows of time, arrival, partition and topic, which tell them apart; new ones have their price too.
+POSITION = ["event_us", "seq", "partition", "topic"]
+NO_RECORDS = np.zeros((0, len(POSITION)), dtype=np.int64)
+
 
 def merged(*parts: np.ndarray) -> np.ndarray:
     """One row per pane, in their order, from rows that may share panes."""
@@ -54,9 +60,18 @@ def merged(*parts: np.ndarray) -> np.ndarray:
     return panes
 
 
-def price_panes(prices: pd.DataFrame, slide_us: int) -> np.ndarray:
+def unseen(records: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Each record once, without those whose position is among ``seen``."""
+    positions = np.concatenate([seen, records[:, : len(POSITION)]])
+    order = np.lexsort(positions.T)  # keeps the order of equal ones, so those seen before come first
+    positions = positions[order]
+    first = np.append(True, (positions[1:] != positions[:-1]).any(axis=1))
+    return records[np.sort(order[first & (order >= len(seen))]) - len(seen)]
+
+
+def price_panes(records: np.ndarray, slide_us: int) -> np.ndarray:
     """Statistics of each pane that the prices touch."""
-    time, seq, part, price = (prices[c].to_numpy(np.int64) for c in ("event_us", "seq", "partition", "price"))
+    time, seq, part, _, price = records.T
     return merged(np.stack([time // slide_us, price, np.ones_like(price), time, seq, part, price], axis=1))
 
 
@@ -77,6 +92,10 @@ def windows_between(panes: np.ndarray, first: int, last: int, k: int) -> np.ndar
     return np.stack([ends, total, n, panes[newest, LATEST]], axis=1)
 
 
+def _rows_of(stored: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(stored, dtype=np.int64).reshape(-1, width)
+
+
 class PaneWindows(StatefulProcessor):
     """Closed panes and windows of one item."""
 
@@ -90,21 +109,27 @@ class PaneWindows(StatefulProcessor):
         self.window = handle.getValueState("window", WINDOW_SCHEMA)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = NO_PANES
-        for prices in rows:
-            new = merged(new, price_panes(prices, self.slide_us))
+        new = np.concatenate([prices[[*POSITION, "price"]].to_numpy(np.int64) for prices in rows])
         window = self.window.get()
         last = window[0] if window else self._closed(timerValues)
-        new = new[new[:, PANE] > last]  # others are late by less than the margin: their windows are out
+        pane = new[:, 0] // self.slide_us
+        new, pane = new[pane > last], pane[pane > last]  # others are late by less than the margin: their windows are out
         if len(new):
-            for block in np.unique(new[:, PANE] // BLOCK_PANES).tolist():
+            blocks = pane // BLOCK_PANES
+            for block in np.unique(blocks).tolist():
                 # An item without a window has no stored panes.
-                before = self._block(block) if window else NO_PANES
-                panes = merged(before, new[new[:, PANE] // BLOCK_PANES == block])
-                self.blocks.updateValue((block,), (panes.tobytes(),))
+                held = self.blocks.getValue((block,)) if window else None
+                before, seen = (_rows_of(held[0], WIDTH), _rows_of(held[1], len(POSITION))) if held else (NO_PANES, NO_RECORDS)
+                before = before[before[:, PANE] > last - self.k]
+                seen = seen[seen[:, 0] // self.slide_us > last]
+                fresh = unseen(new[blocks == block], seen)
+                if len(fresh):
+                    panes = merged(before, price_panes(fresh, self.slide_us))
+                    seen = np.concatenate([seen, fresh[:, : len(POSITION)]])
+                    self.blocks.updateValue((block,), (panes.tobytes(), seen.tobytes()))
             if not window:
                 self.window.update((last, 0, 0, 0))
-            self._wake(int(new[0, PANE]))
+            self._wake(int(pane.min()))
         yield from ()
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -139,10 +164,10 @@ class PaneWindows(StatefulProcessor):
 
     def _block(self, block: int) -> np.ndarray:
         held = self.blocks.getValue((block,))
-        return np.frombuffer(held[0], dtype=np.int64).reshape(-1, WIDTH) if held else NO_PANES
+        return _rows_of(held[0], WIDTH) if held else NO_PANES
 
     def _all_blocks(self) -> dict[int, np.ndarray]:
-        held = {b[0]: np.frombuffer(v[0], dtype=np.int64).reshape(-1, WIDTH) for b, v in self.blocks.iterator()}
+        held = {b[0]: _rows_of(v[0], WIDTH) for b, v in self.blocks.iterator()}
         return dict(sorted(held.items()))
 
     def _forget(self, held: dict[int, np.ndarray], until: int) -> None:
@@ -178,11 +203,12 @@ class PaneWindows(StatefulProcessor):
 def pane_windows(prices: DataFrame, window: str, slide: str) -> DataFrame:
     """Closed panes and final window rows of a watermarked price stream (``kind`` tells them apart).
 
+    A record that the stream holds twice, by topic, partition and ``seq``, counts once.
     Maps and timers need a state store with column families; the session is set to RocksDB.
     """
     use_rocksdb_state(prices.sparkSession)
     slide_us, k = config.panes_per_window(window, slide)
-    staged = prices.select("item", "event_ts", F.unix_micros("event_ts").alias("event_us"), "seq", "partition", "price")
+    staged = prices.select("item", "event_ts", F.unix_micros("event_ts").alias("event_us"), "seq", "partition", F.xxhash64("topic").alias("topic"), "price")
     return staged.groupBy("item").transformWithStateInPandas(PaneWindows(slide_us, k), OUT_SCHEMA, "append", "eventTime")
 
 

@@ -62,7 +62,7 @@ def _run(batches: list[list[tuple]], k: int) -> tuple[list[tuple], list[tuple],
     newest = 0
     for batch in [*batches, [], []]:
         if batch:
-            rows = pd.DataFrame([(t * 1000, seq, 0, price) for t, seq, price in batch], columns=["event_us", "seq", "partition", "price"])
+            rows = pd.DataFrame([(t * 1000, seq, 0, 0, price) for t, seq, price in batch], columns=["event_us", "seq", "partition", "topic", "price"])
             out += processor.handleInputRows((5,), iter([rows[:2], rows[2:]]), clock)
             newest = max(newest, *(t for t, _, _ in batch))
         else:
@@ -117,10 +117,26 @@ def test_state_is_read_and_written_by_blocks_of_panes():
     processor = PaneWindows(SLIDE_US, 40)
     processor.init(handle)
     for seq in range(2):  # both batches touch the same 500 panes
-        rows = pd.DataFrame({"event_us": [i * SLIDE_US for i in range(1000, 1500)], "seq": seq, "partition": 0, "price": 7})
+        rows = pd.DataFrame({"event_us": [i * SLIDE_US for i in range(1000, 1500)], "seq": seq, "partition": 0, "topic": 0, "price": 7})
         assert not list(processor.handleInputRows((5,), iter([rows]), clock))
     assert len(reads) + len(writes) < 20
     clock.now_ms = 10**9
     windows = [r for frame in processor.handleExpiredTimer((5,), clock, None) for r in frame.itertuples(index=False) if r[0] == "window"]
     assert len(windows) == 500 + 39 and max(r[4] for r in windows) == 2 * 40
     assert not handle.map
+
+
+def test_records_read_twice_count_once_without_state_of_their_own():
+    """Copies come within a batch and in later ones; equal positions of other topics are no copies."""
+    handle, clock = _Handle(), _Clock()
+    processor = PaneWindows(SLIDE_US, 3)
+    processor.init(handle)
+    columns = ["event_us", "seq", "partition", "topic", "price"]
+    first = [(5_000_000, 1, 0, 8, 10), (5_000_000, 1, 0, 8, 10), (5_000_000, 1, 0, 9, 10)]
+    for batch in (first, [first[0], (5_100_000, 2, 0, 8, 40)], [first[2]]):
+        rows = pd.DataFrame(batch, columns=columns)
+        assert not list(processor.handleInputRows((5,), iter([rows[:1], rows[1:]]), clock))
+    assert len(handle.map) == 1
+    clock.now_ms = 10**6
+    found = [r for frame in processor.handleExpiredTimer((5,), clock, None) for r in frame.itertuples(index=False)]
+    assert [tuple(r)[3:] for r in found if r[0] == "window"] == [(60, 3, 40)] * 3
